@@ -30,11 +30,13 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .getOrCreate()
     )
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(checkpoints)
+    session.sparkContext.setLogLevel("ERROR")
     yield session
 
 
@@ -45,9 +47,12 @@ def sf001():
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")
-    ) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def sf0001():
+    return os.path.join(data_root(), "sf0.001")
 
 
 @pytest.fixture()

@@ -38,7 +38,7 @@ class Rule:
         params = json.dumps(dict(self.kwargs), sort_keys=True, default=str)
         predicate = self.predicate if isinstance(self.predicate, str) else repr(self.predicate)
         rid = "" if self.rule_id is None else str(self.rule_id)
-        return f"{rid}|{self.check}|{self.expectation_type}|{self.column or ''}|{params}|{predicate or ''}"
+        return f"{rid}|{self.check}|{self.expectation_type}|{self.column or ''}|{params}|{predicate or ''}|{self.mostly}"
 
 
 def rules_for_columns(expectation_type: str, columns: Sequence[str] | str | None, check: str, **kwargs) -> list[Rule]:
