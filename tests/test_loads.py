@@ -4,7 +4,7 @@ silver-to-gold publish."""
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_rows, normalise
+from comparison import duck_rows, normalise
 from tidemark.jobs import history, loads
 from tidemark.plans import journal as J
 from tidemark.sinks import parquet as P

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same
+from comparison import assert_same
 from tidemark.jobs import flow, gold, history, loads, operations, quality, silver
 
 JOBS = [

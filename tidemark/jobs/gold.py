@@ -73,7 +73,7 @@ def listing_counts_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def star_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     """Primary, unique, not-null and foreign key violations of the built star."""
-    return star_violations(L.build_gold(silver_rows(spark, root)))
+    return star_violations(L.build_gold(silver_rows(spark, root), persist=True))
 
 
 def property_postal_enrichment(spark: SparkSession, root: str) -> DataFrame:

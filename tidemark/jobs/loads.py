@@ -166,7 +166,7 @@ def publish_gold(spark: SparkSession, silver: DataFrame, gold_uri: str, events_r
     events = rule_events(silver, silver_listing_suite(), "listing_silver").persist()
     if events_root:
         write_events(events, events_root)
-    gold = L.build_gold(silver)
+    gold = L.build_gold(silver, persist=True)
     if block_on_violations:
         raise_on_violations(star_violations(gold))
     counts = []
@@ -174,6 +174,7 @@ def publish_gold(spark: SparkSession, silver: DataFrame, gold_uri: str, events_r
         path = f"{gold_uri.rstrip('/')}/{name}"
         gold[name].write.mode("overwrite").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
+    L.release(gold)
     events.unpersist()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

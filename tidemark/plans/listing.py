@@ -128,14 +128,25 @@ def price_history_rows(silver: DataFrame, properties: DataFrame, **kwargs) -> Da
     )
 
 
-def build_gold(silver: DataFrame, **kwargs) -> dict[str, DataFrame]:
+def build_gold(silver: DataFrame, persist: bool = False, **kwargs) -> dict[str, DataFrame]:
     """The five gold tables of one silver snapshot, each dimension built once and
-    reused by the fact."""
+    reused by the fact.
+
+    With ``persist`` the tables are kept (memory, spilling to disk) so that
+    several writes and checks share one computation; release them with
+    :func:`release`.  A lost cached block is recomputed from its lineage.
+    """
     transaction_types = transaction_type_dimension(silver, **kwargs)
     item_types = item_type_dimension(silver, **kwargs)
     item_sub_types = item_sub_type_dimension(silver, item_types, **kwargs)
+    if persist:
+        transaction_types, item_types, item_sub_types = (d.persist() for d in (transaction_types, item_types, item_sub_types))
     properties = property_fact(silver, transaction_types, item_types, item_sub_types, **kwargs)
+    if persist:
+        properties = properties.persist()
     history = price_history_rows(silver, properties, **kwargs)
+    if persist:
+        history = history.persist()
     return {
         "transaction_type": transaction_types,
         "item_type": item_types,
@@ -143,3 +154,9 @@ def build_gold(silver: DataFrame, **kwargs) -> dict[str, DataFrame]:
         "property": properties.drop("listing_id"),
         "historique_price": history,
     }
+
+
+def release(tables: dict[str, DataFrame]) -> None:
+    """Unpersist tables kept by :func:`build_gold`."""
+    for df in tables.values():
+        df.unpersist()
