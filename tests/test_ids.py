@@ -42,3 +42,30 @@ def test_expand_blocks_splits_big_blocks(spark):
     df = spark.createDataFrame([(1, 25), (26, 3)], "first bigint, size bigint")
     ids = [r[0] for r in expand_blocks(df, "first", "size", "id", chunk=4).collect()]
     assert sorted(ids) == list(range(1, 29))
+
+
+def test_file_row_ids_unique_and_stable(spark, odd):
+    from tidemark.operators.ids import file_row_ids
+    from tidemark.sources.tables import read_table_with_positions
+
+    raw = read_table_with_positions(spark, odd, "listing_raw")
+    a = file_row_ids(raw, "source_file", "source_row", "rid")
+    b = file_row_ids(raw.repartition(5), "source_file", "source_row", "rid")
+    assert a.select("rid").distinct().count() == raw.count()
+    assert sorted(r.rid for r in a.collect()) == sorted(r.rid for r in b.collect())
+
+
+def test_per_row_fact_ids_unique(spark, odd):
+    from tidemark.jobs import gold
+
+    facts = gold.property_fact_per_row(spark, odd)
+    n = spark.read.parquet(f"{odd}/listing_raw.parquet").where("listing_id > 0").count()
+    assert facts.count() == n and facts.select("id_property").distinct().count() == n
+    values = sorted((tuple(r)[1:] for r in facts.collect()), key=repr)
+    from tidemark.jobs.silver import silver_rows
+    from tidemark.plans import listing as L
+
+    silver = silver_rows(spark, odd)
+    dims = gold._dimensions(silver)
+    by_value = sorted((tuple(r)[1:] for r in L.property_fact_per_row(silver, *dims).collect()), key=repr)
+    assert values == by_value

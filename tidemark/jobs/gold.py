@@ -9,11 +9,11 @@ from tidemark.functions import iso_date, plain_decimal
 from tidemark.jobs.silver import silver_rows
 from tidemark.jobs.sql import CONFORMED_CTE, SILVER_CTE
 from tidemark.operators.enrichment import match_postal_area
-from tidemark.operators.ids import expand_blocks
+from tidemark.operators.ids import expand_blocks, file_row_ids
 from tidemark.operators.stats import exact_median
 from tidemark.plans import listing as L
 from tidemark.quality.constraints import star_violations
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, read_table_with_positions
 
 
 def _dimensions(silver: DataFrame):
@@ -53,16 +53,18 @@ def gold_price_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def property_fact_per_row(spark: SparkSession, root: str) -> DataFrame:
-    """The fact at one row per silver row, with a content-derived unique id."""
-    silver = silver_rows(spark, root)
-    return L.property_fact_per_row(silver, *_dimensions(silver))
+    """The fact at one row per silver row; the id of a row is derived from where it
+    is stored (file and position), so no row is shuffled to number it."""
+    raw = file_row_ids(read_table_with_positions(spark, root, "listing_raw"), "source_file", "source_row", "row_locator")
+    silver = L.to_silver(raw, None, keep=["row_locator"])
+    return L.property_fact_per_row(silver, *_dimensions(silver), locator="row_locator")
 
 
 def listing_counts_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Observation count and total price per transaction type and item type label."""
     silver = silver_rows(spark, root)
     transaction_types, item_types, item_sub_types = _dimensions(silver)
-    facts = L.property_fact_per_row(silver, transaction_types, item_types, item_sub_types)
+    facts = L.typed_fact_rows(silver, transaction_types, item_types, item_sub_types)
     return (
         facts.join(transaction_types, "id_transaction_type")
         .join(item_types, "id_item_type")

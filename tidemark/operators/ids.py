@@ -117,3 +117,25 @@ def expand_blocks(df: DataFrame, first: str, size: str, id_column: str, chunk: i
     lo = F.col(first) + F.col("__chunk") * chunk
     hi = F.least(F.col(first) + F.col(size) - 1, lo + chunk - 1)
     return chunks.withColumn(id_column, F.explode(F.sequence(lo, hi))).drop("__chunk", first, size)
+
+
+ROW_BITS = 40
+
+
+def file_row_ids(df: DataFrame, path: str, row_index: str, id_column: str) -> DataFrame:
+    """A unique bigint per row from where the row is stored: the rank of its file
+    path among the input's files, shifted left by 40 bits, plus its row index in
+    the file.  Nothing depends on partitioning, and only the small table of
+    distinct file paths is ranked, so no data row is shuffled.
+
+    ``path`` and ``row_index`` come from a file scan's hidden ``_metadata``
+    column (``_metadata.file_path``, ``_metadata.row_index``).
+    """
+    files = df.select(F.col(path)).distinct()
+    ranked = dense_ids(files, [path], "__file_rank", start=0)
+    from tidemark.operators.joins import broadcast_if_small
+
+    joined = df.join(broadcast_if_small(ranked), path)
+    return joined.withColumn(
+        id_column, F.shiftleft(F.col("__file_rank"), ROW_BITS) + F.col(row_index)
+    ).drop("__file_rank")

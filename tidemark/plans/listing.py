@@ -28,15 +28,16 @@ from tidemark.schemas import (
 GOLD_TABLES = ["transaction_type", "item_type", "item_sub_type", "property", "historique_price"]
 
 
-def to_silver(raw: DataFrame, load_date: str | None) -> DataFrame:
+def to_silver(raw: DataFrame, load_date: str | None, keep=()) -> DataFrame:
     """Silver rows of the raw feed: technical key from the raw values, NULL
     defaults, positive ids only, enum prefixes stripped, stamped with
-    ``eventdate = load_date``.  Repeated rows stay.
+    ``eventdate = load_date``.  Repeated rows stay.  Columns named in ``keep``
+    are carried along after the silver columns.
 
     The id filter runs first so it reaches the Parquet scan; a NULL id would
     be filled with -1 and dropped anyway.
     """
-    rows = keep_valid_ids(raw.select(*LISTING_TABLE_COLUMNS), "listing_id")
+    rows = keep_valid_ids(raw.select(*LISTING_TABLE_COLUMNS, *keep), "listing_id")
     keyed = add_technical_keys(rows, {"listing_tech_id": TECH_KEY_PARTS})
     filled = fill_nulls(keyed, LISTING_NULL_DEFAULTS)
     cleaned = clean_labels(filled, LABEL_COLUMNS, ENUM_PREFIXES)
@@ -101,11 +102,26 @@ def property_fact(silver: DataFrame, transaction_types, item_types, item_sub_typ
     return numbered.select("listing_id", *GOLD_PROPERTY_COLUMNS)
 
 
-def property_fact_per_row(silver: DataFrame, transaction_types, item_types, item_sub_types, **kwargs) -> DataFrame:
+def typed_fact_rows(silver: DataFrame, transaction_types, item_types, item_sub_types) -> DataFrame:
+    """Silver rows typed for gold with labels replaced by ids (inner lookups), no
+    row id: enough for aggregates over the per-row fact."""
+    return _with_label_ids(conform_types(silver), transaction_types, item_types, item_sub_types)
+
+
+def property_fact_per_row(silver: DataFrame, transaction_types, item_types, item_sub_types, locator: str | None = None,
+                          **kwargs) -> DataFrame:
     """The fact at one row per silver row: labels as ids through inner lookups and
-    a unique id per row that depends only on the row values."""
-    typed = _with_label_ids(conform_types(silver), transaction_types, item_types, item_sub_types)
+    a unique id per row that does not depend on partitioning.
+
+    With ``locator`` (a unique bigint per row, e.g. from
+    :func:`tidemark.operators.ids.file_row_ids`) that value is the id and no
+    row moves.  Without it, rows are numbered by their values, equal rows
+    getting consecutive ids, which needs a shuffle of all rows.
+    """
+    typed = typed_fact_rows(silver, transaction_types, item_types, item_sub_types)
     value_columns = [c for c in GOLD_PROPERTY_COLUMNS if c != "id_property"]
+    if locator is not None:
+        return typed.select(F.col(locator).cast("bigint").alias("id_property"), *value_columns)
     numbered = number_rows(typed.select("listing_tech_id", *value_columns), ["listing_tech_id", *value_columns], "id_property", **kwargs)
     return numbered.select(*GOLD_PROPERTY_COLUMNS)
 
