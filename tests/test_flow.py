@@ -75,3 +75,22 @@ def test_listing_flow_job(spark, odd):
     assert sum(r.silver_rows for r in report) == raw
     steps = flowjobs.function_step(spark, odd)
     assert steps.count() == raw and "feed_date" in steps.columns
+
+
+def test_multi_relation_check_reconciles(spark):
+    files = spark.createDataFrame([(1, 2), (2, 1)], "file_id int, declared int")
+    rows = spark.createDataFrame([(1,), (1,), (2,), (2,)], "file_id int")
+    flow = {
+        "steps": [
+            {"name": "files", "function": lambda s: files},
+            {"name": "rows", "function": lambda s: rows},
+        ],
+        "checks": [{
+            "name": "reconcile", "input": {"f": "files", "r": "rows"},
+            "sql": "SELECT f.file_id, f.declared, count(r.file_id) AS received FROM f LEFT JOIN r USING (file_id) "
+                   "GROUP BY f.file_id, f.declared",
+            "rules": [Rule("declared_matches_received", None, predicate="declared = received")],
+        }],
+    }
+    event = run_flow(spark, flow)["check:reconcile"].first()
+    assert (event.unexpected_count, event.success) == (1, False)

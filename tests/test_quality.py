@@ -152,3 +152,42 @@ def test_star_violations_block_publish(spark):
     with pytest.raises(ValueError):
         raise_on_violations(star_violations({"transaction_type": tt, "item_type": it, "item_sub_type": ist,
                                              "property": prop, "historique_price": hist}))
+
+
+def test_aggregate_rules(spark):
+    rows = [(i, "a" if i % 3 else "b", i % 4, float(i)) for i in range(1, 101)] + [(None, None, None, None)]
+    df = spark.createDataFrame(rows, "v int, s string, g int, d double")
+    rules = [
+        Rule("expect_column_min_to_be_between", "v", {"min_value": 1}),
+        Rule("expect_column_max_to_be_between", "v", {"max_value": 99}),
+        Rule("expect_column_mean_to_be_between", "v", {"min_value": 50, "max_value": 51}),
+        Rule("expect_column_sum_to_be_between", "v", {"min_value": 5050, "max_value": 5050}),
+        Rule("expect_column_stdev_to_be_between", "d", {"max_value": 30}),
+        Rule("expect_column_unique_value_count_to_be_between", "s", {"min_value": 2, "max_value": 2}),
+        Rule("expect_column_proportion_of_unique_values_to_be_between", "v", {"min_value": 1.0}),
+        Rule("expect_column_distinct_values_to_be_in_set", "s", {"value_set": ["a"]}),
+        Rule("expect_column_distinct_values_to_contain_set", "s", {"value_set": ["a"]}),
+        Rule("expect_column_distinct_values_to_equal_set", "s", {"value_set": ["a", "b"]}),
+        Rule("expect_column_median_to_be_between", "v", {"min_value": 50.5, "max_value": 50.5}),
+        Rule("expect_column_quantile_values_to_be_between", "v",
+             {"quantile_ranges": {"quantiles": [0.25, 0.75], "value_ranges": [[25, 25], [75, 75]]}}),
+        Rule("expect_column_values_to_be_increasing", "v", {"order_by": ["d"]}),
+        Rule("expect_column_values_to_be_decreasing", "v", {"order_by": ["d"], "partition_by": ["g"]}),
+        Rule("expect_column_kl_divergence_to_be_less_than", "s", {"weights": {"a": 0.67, "b": 0.33}, "threshold": 0.01}),
+    ]
+    got = {r.expectation_type + (r.column_name or ""): (r.success, r.observed_value) for r in rule_results(df, rules).collect()}
+    assert got["expect_column_min_to_be_betweenv"][0] is True
+    assert got["expect_column_max_to_be_betweenv"] == (False, "100")
+    assert got["expect_column_mean_to_be_betweenv"][0] is True
+    assert got["expect_column_sum_to_be_betweenv"][0] is True
+    assert got["expect_column_stdev_to_be_betweend"][0] is True
+    assert got["expect_column_unique_value_count_to_be_betweens"][0] is True
+    assert got["expect_column_proportion_of_unique_values_to_be_betweenv"][0] is True
+    assert got["expect_column_distinct_values_to_be_in_sets"][0] is False
+    assert got["expect_column_distinct_values_to_contain_sets"][0] is True
+    assert got["expect_column_distinct_values_to_equal_sets"][0] is True
+    assert got["expect_column_median_to_be_betweenv"] == (True, "50.5")
+    assert got["expect_column_quantile_values_to_be_betweenv"][0] is True
+    assert got["expect_column_values_to_be_increasingv"] == (True, "0")
+    assert got["expect_column_values_to_be_decreasingv"][0] is False
+    assert got["expect_column_kl_divergence_to_be_less_thans"][0] is True

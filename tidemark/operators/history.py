@@ -39,10 +39,9 @@ def with_neighbour(
         *[F.col(c).alias(f"{prefix}{c}") for c in carry],
     )
     joined = numbered.join(other, "__seq", "left")
-    same = None
+    same = F.lit(True)
     for e in entity:
-        cond = F.col(e).eqNullSafe(F.col(f"__n_{e}"))
-        same = cond if same is None else (same & cond)
+        same = same & F.col(e).eqNullSafe(F.col(f"__n_{e}"))
     out = joined.select(
         *[F.col(c) for c in df.columns],
         *[F.when(same, F.col(f"{prefix}{c}")).alias(f"{prefix}{c}") for c in carry],

@@ -4,7 +4,8 @@ A flow is a plain mapping::
 
     {
       "inputs":  [{"name", "uri", "format", "options", "schema", "columns", "filter_on"}],
-      "checks":  [{"name", "input", "dataset", "rules": [Rule, ...], "raise_on_failure", "events_root"}],
+      "checks":  [{"name", "input" (a name, or {alias: name} with "sql"), "dataset",
+                   "rules": [Rule, ...], "raise_on_failure", "events_root"}],
       "steps":   [{"name", "sql" | "function", "inputs", "parameters", "cache"}],
       "outputs": [{"name", "input", "uri", "format", "partition_by", "mode", "files_per_partition", "columns"}],
     }
@@ -81,9 +82,23 @@ def _resolve(relations: Mapping[str, DataFrame], spec):
     return {name: relations[name] for name in spec}
 
 
-def _run_check(check: Mapping, relations: Mapping[str, DataFrame]) -> DataFrame:
-    df = relations[check["input"]]
-    events = rule_events(df, check["rules"], check.get("dataset", check["input"])).persist()
+def _check_inputs(check: Mapping) -> list[str]:
+    spec = check["input"]
+    return [spec] if isinstance(spec, str) else list(spec.values())
+
+
+def _run_check(spark: SparkSession, check: Mapping, relations: Mapping[str, DataFrame]) -> DataFrame:
+    """Evaluate a check on one relation, or on several: with ``input`` a mapping
+    of aliases and ``sql`` a query over them (for instance joined counts to
+    reconcile), the rules apply to the query's result."""
+    spec = check["input"]
+    if isinstance(spec, str):
+        df = relations[spec]
+        dataset = check.get("dataset", spec)
+    else:
+        df = sql_step(spark, check["sql"], {alias: relations[name] for alias, name in spec.items()})
+        dataset = check.get("dataset", check["name"])
+    events = rule_events(df, check["rules"], dataset).persist()
     if check.get("events_root"):
         write_events(events, check["events_root"])
     if check.get("raise_on_failure"):
@@ -98,8 +113,8 @@ def run_flow(spark: SparkSession, flow: Mapping) -> dict[str, DataFrame]:
 
     def run_ready_checks():
         for check in list(pending_checks):
-            if check["input"] in relations:
-                relations[f"check:{check['name']}"] = _run_check(check, relations)
+            if all(name in relations for name in _check_inputs(check)):
+                relations[f"check:{check['name']}"] = _run_check(spark, check, relations)
                 pending_checks.remove(check)
 
     for source in flow.get("inputs", []):
@@ -126,7 +141,7 @@ def run_flow(spark: SparkSession, flow: Mapping) -> dict[str, DataFrame]:
         relations[step["name"]] = result
         run_ready_checks()
     if pending_checks:
-        missing = sorted({c["input"] for c in pending_checks})
+        missing = sorted({n for c in pending_checks for n in _check_inputs(c) if n not in relations})
         raise KeyError(f"checks name unknown relations: {missing}")
     for output in flow.get("outputs", []):
         df = relations[output["input"]]

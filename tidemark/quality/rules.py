@@ -182,7 +182,11 @@ TABLE_RULES = {
     "expect_column_values_to_be_of_type",
     "expect_column_values_to_be_in_type_list",
 }
-KNOWN_RULES = ROW_RULES | UNIQUE_RULES | TABLE_RULES
+
+def known_rules() -> set[str]:
+    from tidemark.quality.aggregates import AGGREGATE_RULES
+
+    return ROW_RULES | UNIQUE_RULES | TABLE_RULES | AGGREGATE_RULES
 
 
 def parse_kwargs(text: str | None) -> dict:
@@ -196,5 +200,5 @@ def parse_kwargs(text: str | None) -> dict:
 
 
 def validate_rule(rule: Rule) -> None:
-    if rule.predicate is None and rule.expectation_type not in KNOWN_RULES:
+    if rule.predicate is None and rule.expectation_type not in known_rules():
         raise ValueError(f"unknown rule: {rule.expectation_type}")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.quality import aggregates as A
 from tidemark.quality.rules import ROW_RULES, TABLE_RULES, UNIQUE_RULES, Rule, row_test, validate_rule
 from tidemark.schemas import EVENT_COLUMNS
 
@@ -58,14 +59,16 @@ def top_values(counts: DataFrame, group: str, value: str, count: str, k: int = S
     return ranked.where(F.col("rank") <= k)
 
 
-def _fused_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One aggregation over the table: the row count and, per row rule, evaluated
-    and unexpected counts.  A single row."""
+def _fused_counts(df: DataFrame, rules: Sequence[Rule], aggregate_rules: Sequence[Rule] = ()) -> DataFrame:
+    """One aggregation over the table: the row count, per row rule evaluated and
+    unexpected counts, and the statistics of aggregate rules.  A single row."""
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, r in enumerate(rules):
         t = row_test(r, df)
         aggs.append(F.count(F.when(t.evaluated, 1)).alias(f"__e{i}"))
         aggs.append(F.count(F.when(t.evaluated & t.unexpected, 1)).alias(f"__u{i}"))
+    for i, r in enumerate(aggregate_rules):
+        aggs.extend(A.fused_aggregates(r, i))
     return df.agg(*aggs)
 
 
@@ -129,7 +132,7 @@ def _type_name(dtype: T.DataType) -> str:
 def _missing_column(rule: Rule) -> bool:
     if rule.predicate is not None:
         return False
-    if rule.expectation_type in ROW_RULES:
+    if rule.expectation_type in ROW_RULES or rule.expectation_type in A.AGGREGATE_RULES:
         return rule.column is None
     if rule.expectation_type in UNIQUE_RULES:
         return rule.column is None and not rule.kwargs.get("column_list")
@@ -193,8 +196,10 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataF
     row_rules = [r for r in rules if not _missing_column(r) and (r.predicate is not None or r.expectation_type in ROW_RULES)]
     unique_rules = [r for r in rules if not _missing_column(r) and r.predicate is None and r.expectation_type in UNIQUE_RULES]
     table_rules = [r for r in rules if r.predicate is None and r.expectation_type in TABLE_RULES] + misconfigured
+    fused_rules = [r for r in rules if not _missing_column(r) and r.predicate is None and r.expectation_type in A.FUSED_RULES]
+    side_rules = [r for r in rules if not _missing_column(r) and r.predicate is None and r.expectation_type in A.SIDE_RULES]
 
-    one = _fused_counts(df, row_rules)
+    one = _fused_counts(df, row_rules, fused_rules)
     rows = F.col("__rows")
     none = F.lit(None)
     structs = [_metric(ROWS_KEY, rows, none, none, none, none)]
@@ -203,7 +208,20 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataF
     for r in table_rules:
         m = _table_metric(df, r, rows)
         structs.append(_metric(r.key, rows, none, none, m["o"], m["s"]))
+    for i, r in enumerate(fused_rules):
+        observed, ok = A.fused_result(r, i)
+        structs.append(_metric(r.key, rows, none, none, observed, ok))
     metrics = one.select(F.inline(F.array(*structs)))
+    for r in side_rules:
+        side = A.side_metric(df, r).select(
+            F.lit(r.key).alias("rule_key"),
+            F.lit(None).cast("bigint").alias("element_count"),
+            F.lit(None).cast("bigint").alias("evaluated_count"),
+            F.lit(None).cast("bigint").alias("unexpected_count"),
+            F.col("observed_value").cast("string"),
+            F.col("table_success").cast("boolean"),
+        )
+        metrics = metrics.unionByName(side)
 
     samples = []
     row_samples = _row_samples(df, row_rules) if row_rules else None
