@@ -121,3 +121,11 @@ def test_multi_channel_and_inferred_scans(spark, odd):
     assert counts == {"bulk": raw, "agency": agency}
     inferred = feeds.inferred_schema_csv_scan(spark, odd)
     assert "file_id" in inferred.columns and inferred.count() > 0
+
+
+def test_quarantine_summary_accounts_for_every_bad_record(spark, odd):
+    lines = spark.read.parquet(f"{odd}/listing_csv.parquet")
+    want, records = brute_force(lines.toPandas())
+    summary = feeds.csv_quarantine_summary(spark, odd).collect()
+    assert sum(r.records for r in summary) == records - len(want)
+    assert all(r.reason for r in summary)

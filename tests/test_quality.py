@@ -191,3 +191,13 @@ def test_aggregate_rules(spark):
     assert got["expect_column_values_to_be_increasingv"] == (True, "0")
     assert got["expect_column_values_to_be_decreasingv"][0] is False
     assert got["expect_column_kl_divergence_to_be_less_thans"][0] is True
+
+
+def test_silver_catalogue_suite_agrees_with_silver_checks(spark, odd):
+    from tidemark.jobs import quality as Q
+
+    catalogue = {(r.expectation_type, r.column_name): (r.unexpected_count, r.success)
+                 for r in Q.silver_rule_suite_from_catalogue(spark, odd).collect()}
+    checks = {(r.expectation_type, r.column_name): (r.unexpected_count, r.success)
+              for r in Q.silver_check_events(spark, odd).collect()}
+    assert catalogue == checks

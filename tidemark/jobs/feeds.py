@@ -76,3 +76,12 @@ def inferred_schema_csv_scan(spark: SparkSession, root: str, target: str | None
 def declared_schema_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """CSV files read with the declared listing schema; unparseable fields are NULL."""
     return scan(spark, folder, "csv", {"header": True, "multiLine": True}, schema=LISTING_TABLE_DDL)
+
+
+def csv_quarantine_summary(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Bad agency CSV records per file and reason, with the first offending line,
+    so a sender can be told what to fix."""
+    _, bad = ingest_csv_feed(spark, read_table(spark, root, "listing_csv"), target or work_folder(spark, "csv_feed"))
+    return bad.groupBy("file_id", "reason").agg(
+        F.count(F.lit(1)).alias("records"), F.min("line_no").alias("first_line_no")
+    )

@@ -17,10 +17,7 @@ from tidemark.sources.tables import read_table, read_table_with_positions
 
 
 def _dimensions(silver: DataFrame):
-    transaction_types = L.transaction_type_dimension(silver)
-    item_types = L.item_type_dimension(silver)
-    item_sub_types = L.item_sub_type_dimension(silver, item_types)
-    return transaction_types, item_types, item_sub_types
+    return L.label_dimensions(silver)
 
 
 def gold_transaction_type(spark: SparkSession, root: str) -> DataFrame:
@@ -35,8 +32,7 @@ def gold_item_type(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_item_sub_type(spark: SparkSession, root: str) -> DataFrame:
     """Item subtype dimension: one id per (subtype, item type) pair with the parent's id."""
-    silver = silver_rows(spark, root)
-    return L.item_sub_type_dimension(silver, L.item_type_dimension(silver))
+    return _dimensions(silver_rows(spark, root))[2]
 
 
 def gold_property(spark: SparkSession, root: str) -> DataFrame:

@@ -72,6 +72,17 @@ def rule_suite_from_catalogue(spark: SparkSession, root: str, events_root: str |
     )
 
 
+def silver_rule_suite_from_catalogue(spark: SparkSession, root: str, events_root: str | None = None) -> DataFrame:
+    """Every catalogue rule of the silver dataset evaluated on silver rows, one event per rule row."""
+    rules = catalogue_rules(read_table(spark, root, "check_rule"), "listing_silver")
+    target = events_root or work_folder(spark, "quality_events")
+    events = check_events(silver_rows(spark, root), rules, "listing_silver", target)
+    return events.select(
+        "rule_id", "check_name", "dataset", "success_overall", "expectation_type", "column_name", "success",
+        "unexpected_count", "unexpected_percent", "element_count", "partial_unexpected_list", "partial_unexpected_counts",
+    )
+
+
 def not_null_rule(spark: SparkSession, root: str) -> DataFrame:
     """Not-null counts of every raw column from one aggregation."""
     rules = [Rule("expect_column_values_to_not_be_null", c) for c in LISTING_TABLE_COLUMNS]

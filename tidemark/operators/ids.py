@@ -57,8 +57,9 @@ def dense_ids(
             before = F.coalesce(F.sum(w).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         else:
             before = F.row_number().over(window) - 1
-        out = kept.withColumn(id_column, (before + F.lit(start)).cast("bigint"))
-        return out
+        # Keep the numbered rows, not just the keys, so every later use reads the
+        # cached ids instead of running the window again.
+        return kept.withColumn(id_column, (before + F.lit(start)).cast("bigint")).persist()
     checkpoint_root(spark)
     n = partitions or max(default_partitions(spark), 1)
     ranged = (
@@ -133,9 +134,8 @@ def file_row_ids(df: DataFrame, path: str, row_index: str, id_column: str) -> Da
     """
     files = df.select(F.col(path)).distinct()
     ranked = dense_ids(files, [path], "__file_rank", start=0)
-    from tidemark.operators.joins import broadcast_if_small
-
-    joined = df.join(broadcast_if_small(ranked), path)
+    # One row per input file: AQE broadcasts it when its measured size allows.
+    joined = df.join(ranked, path)
     return joined.withColumn(
         id_column, F.shiftleft(F.col("__file_rank"), ROW_BITS) + F.col(row_index)
     ).drop("__file_rank")

@@ -68,6 +68,22 @@ def item_sub_type_dimension(silver: DataFrame, item_types: DataFrame, **kwargs)
     )
 
 
+def label_dimensions(silver: DataFrame, **kwargs):
+    """The three label dimensions from one pass over silver.
+
+    The distinct (transaction_type, item_type, item_subtype) combinations are
+    gathered once with a partial aggregation and cached (they are few), and
+    each dimension is numbered from that small table, so silver is scanned
+    once instead of three times.
+    """
+    labels = silver.select(*LABEL_COLUMNS).distinct().persist()
+    transaction_types = transaction_type_dimension(labels, **kwargs)
+    item_types = item_type_dimension(labels, **kwargs)
+    item_sub_types = item_sub_type_dimension(labels, item_types, **kwargs)
+    labels.unpersist()
+    return transaction_types, item_types, item_sub_types
+
+
 def _with_label_ids(rows: DataFrame, transaction_types, item_types, item_sub_types) -> DataFrame:
     return attach_ids(
         rows,
@@ -152,11 +168,7 @@ def build_gold(silver: DataFrame, persist: bool = False, **kwargs) -> dict[str,
     several writes and checks share one computation; release them with
     :func:`release`.  A lost cached block is recomputed from its lineage.
     """
-    transaction_types = transaction_type_dimension(silver, **kwargs)
-    item_types = item_type_dimension(silver, **kwargs)
-    item_sub_types = item_sub_type_dimension(silver, item_types, **kwargs)
-    if persist:
-        transaction_types, item_types, item_sub_types = (d.persist() for d in (transaction_types, item_types, item_sub_types))
+    transaction_types, item_types, item_sub_types = label_dimensions(silver, **kwargs)
     properties = property_fact(silver, transaction_types, item_types, item_sub_types, **kwargs)
     if persist:
         properties = properties.persist()
