@@ -63,11 +63,18 @@ def price_validity_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 def property_upsert_by_day(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Merge each feed day's silver rows into a persisted current-state table, in
-    feed-date order, and return the final state."""
-    silver = silver_rows(spark, root)
-    feeds = read_table(spark, root, "feed_file").select("file_id", "feed_date")
+    feed-date order, and return the final state.
+
+    Silver is first written partitioned by feed date, so each day's merge reads
+    only that day's partition instead of the whole feed.
+    """
+    from tidemark.jobs.loads import read_silver, write_silver_by_feed_date
+
     target = table or work_folder(spark, "listing_state")
-    state = upsert_days(spark, silver.join(feeds, "file_id"), target)
+    daily = f"{target}_silver_by_feed_date"
+    write_silver_by_feed_date(spark, root, daily)
+    rows = read_silver(spark, daily).withColumn("feed_date", F.to_date("eventdate")).drop("eventdate")
+    state = upsert_days(spark, rows, f"{target}/state", day_column="feed_date")
     return state.select("listing_id", "listing_tech_id", "change_date", "price", "city", "first_feed_date", "last_feed_date")
 
 

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.jobs.silver import raw_listings, silver_rows, today
+from tidemark.jobs.silver import raw_listings, today
 from tidemark.jobs.sql import SILVER_CTE
 from tidemark.plans import listing as L
 from tidemark.plans.journal import append_entries, pending_files, read_journal

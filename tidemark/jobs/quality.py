@@ -3,8 +3,6 @@ single-rule reports."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +10,9 @@ from tidemark.functions import iso_date
 from tidemark.jobs.silver import raw_listings, silver_rows
 from tidemark.operators.stats import exact_median
 from tidemark.quality.checks import catalogue_rules, raw_listing_suite, rule_results, silver_listing_suite
-from tidemark.quality.rules import Rule, is_json_object
+from tidemark.quality.rules import Rule
 from tidemark.quality.suite import events_only, rule_events, top_values
-from tidemark.schemas import EVENT_COLUMNS, LISTING_TABLE_COLUMNS, RAW_LISTING_COLUMNS
+from tidemark.schemas import LISTING_TABLE_COLUMNS, RAW_LISTING_COLUMNS
 from tidemark.session import work_folder
 from tidemark.sinks.events import read_events, write_events
 from tidemark.sources.tables import read_table

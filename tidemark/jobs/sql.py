@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect)."""
+"""SQL fragments shared by the reference SQL of the jobs (DuckDB dialect)."""
 
 # Silver rows of listing_raw, without the load date.
 SILVER_ROWS = r"""

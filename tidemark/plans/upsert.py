@@ -70,6 +70,7 @@ def upsert_days(spark: SparkSession, rows: DataFrame, target: str, day_column: s
     ``rows`` should be cheap to filter by day (for instance a table
     partitioned by it), since each day reads only its own rows.
     """
+    # One entry per calendar day present: a short work list, not data.
     days = [r[0] for r in rows.select(day_column).distinct().orderBy(day_column).collect()]
     for day in days:
         day_rows = rows.where(F.col(day_column) == F.lit(day))

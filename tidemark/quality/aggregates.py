@@ -8,7 +8,6 @@ Each rule yields an observed value (as text) and a success flag.
 
 from __future__ import annotations
 
-import json
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -160,7 +159,3 @@ def _distribution(df: DataFrame, rule: Rule) -> DataFrame:
         )
     threshold = float(kw.get("threshold", math.inf))
     return scored.select(stat.cast("string").alias("observed_value"), F.coalesce(stat < threshold, F.lit(False)).alias("table_success"))
-
-
-def describe(rule: Rule) -> str:
-    return json.dumps({"rule": rule.expectation_type, "column": rule.column, **dict(rule.kwargs)}, default=str)

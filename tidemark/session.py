@@ -50,16 +50,6 @@ def work_folder(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tidemark/{name}/{uuid.uuid4().hex}"
 
-
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with the local file system."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
 def path_exists(spark: SparkSession, uri: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -72,4 +62,4 @@ def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-__all__ = ["local_session", "checkpoint_root", "work_folder", "local_path", "path_exists", "default_partitions"]
+__all__ = ["local_session", "checkpoint_root", "work_folder", "path_exists", "default_partitions"]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def column_bounds(spark: SparkSession, url: str, table: str, column: str, properties: Mapping[str, str]) -> tuple[int, int]:
@@ -38,7 +37,3 @@ def read_partitioned(
         url, table, column=column, lowerBound=lower, upperBound=max(upper, lower + 1),
         numPartitions=num_partitions, properties=props,
     )
-
-
-def row_counts(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
