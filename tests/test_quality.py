@@ -201,3 +201,46 @@ def test_silver_catalogue_suite_agrees_with_silver_checks(spark, odd):
     checks = {(r.expectation_type, r.column_name): (r.unexpected_count, r.success)
               for r in Q.silver_check_events(spark, odd).collect()}
     assert catalogue == checks
+
+
+def _brute_force_events(raw):
+    import re as _re
+
+    from tidemark.quality.checks import REQUIRED_COLUMNS
+
+    n = len(raw)
+    out = {}
+    for c in REQUIRED_COLUMNS:
+        u = int(raw[c].isna().sum())
+        out[("expect_column_values_to_not_be_null", c)] = (u, 100.0 * u / n if n else None, u == 0, [])
+    ids = raw.listing_id.dropna().astype("int64").astype(str)
+    counts = ids.value_counts()
+    rep = counts[counts > 1]
+    u = int(rep.sum())
+    samples = sorted(rep.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    out[("expect_column_values_to_be_unique", "listing_id")] = (u, 100.0 * u / len(ids) if len(ids) else None, u == 0, samples)
+    z = raw.zipcode.dropna()
+    bad = z[[not _re.match(r"[0-9]{5}", v) for v in z]]
+    bc = bad.value_counts()
+    samples = sorted(bc.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    u = int(bc.sum())
+    out[("expect_column_values_to_match_regex", "zipcode")] = (u, 100.0 * u / len(z) if len(z) else None, u == 0, samples)
+    return out
+
+
+def test_raw_check_events_match_brute_force(spark, odd, scratch):
+    from tidemark.jobs import quality as Q
+
+    raw = spark.read.parquet(f"{odd}/listing_raw.parquet").toPandas()
+    want = _brute_force_events(raw)
+    events = Q.raw_check_events(spark, odd, events_root=scratch).collect()
+    assert len(events) == len(want) == 23
+    overall = {}
+    for e in events:
+        u, pct, ok, samples = want[(e.expectation_type, e.column_name)]
+        assert e.unexpected_count == u and e.success == ok and e.element_count == len(raw)
+        assert (e.unexpected_percent is None) == (pct is None) and (pct is None or abs(e.unexpected_percent - pct) < 1e-9)
+        assert [(c.value, c["count"]) for c in e.partial_unexpected_counts] == [(v, int(k)) for v, k in samples]
+        assert e.partial_unexpected_list == [v for v, _ in samples]
+        overall.setdefault(e.run_id, set()).add(e.success_overall)
+    assert len(overall) == 3 and all(len(v) == 1 for v in overall.values())

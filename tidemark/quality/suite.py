@@ -1,11 +1,11 @@
 """Evaluate a rule suite on a table and report one quality event per rule.
 
-All row rules of a table share one aggregation (one scan).  Uniqueness rules
-share one shuffle: the tested values are unpivoted into (rule, value) pairs
-and counted together.  Offending-value samples are bounded: bad rows are
-filtered before unpivoting, counted per (rule, value), and cut to the top 20
-per rule by a salted two-stage ranking, so no rule's values are gathered in a
-single task.
+All row rules, table rules and statistics of a table share one aggregation
+(one scan).  Uniqueness rules and the offending-value samples of row rules
+share one more scan and one shuffle: the needed values are unpivoted into
+(rule, value) pairs, after dropping rows no rule needs, and counted
+together.  Samples are bounded: they are cut to the top 20 per rule by a
+salted two-stage ranking, so no rule's values are gathered in a single task.
 """
 
 from __future__ import annotations
@@ -83,46 +83,40 @@ def _metric(key, element, evaluated, unexpected, observed, success) -> Column:
     )
 
 
-def _row_samples(df: DataFrame, rules: Sequence[Rule]) -> DataFrame | None:
-    sampled = [r for r in rules if row_test(r, df).samples and r.column is not None]
-    if not sampled:
-        return None
-    bad_any = None
+def _value_counts(df: DataFrame, row_rules: Sequence[Rule], unique_rules: Sequence[Rule]) -> DataFrame | None:
+    """Row counts per (rule, value text) for the offending values of row rules and
+    for every non-NULL value of uniqueness rules, from one scan and one
+    grouping.  Rows that neither rule kind needs are dropped before the
+    values are unpivoted, so a clean table with no uniqueness rule costs
+    almost nothing here."""
+    needed = None
     entries = []
-    for r in sampled:
+    for r in row_rules:
         t = row_test(r, df)
+        if not (t.samples and r.column is not None):
+            continue
         bad = t.evaluated & t.unexpected & F.col(r.column).isNotNull()
-        bad_any = bad if bad_any is None else (bad_any | bad)
+        needed = bad if needed is None else (needed | bad)
         entries.append(F.when(bad, F.struct(F.lit(r.key).alias("rule_key"), F.col(r.column).cast("string").alias("value"))))
-    offending = (
-        df.where(bad_any)
-        .select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("__e"))
-        .select("__e.*")
-    )
-    return offending.groupBy("rule_key", "value").agg(F.count(F.lit(1)).alias("count"))
-
-
-def _unique_metrics(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
-    """Counts and offending values of all uniqueness rules from one shuffle."""
-    entries = []
-    for r in rules:
+    for r in unique_rules:
         cols = _columns(r)
         if len(cols) == 1:
             text = F.col(cols[0]).cast("string")
-            present = F.col(cols[0]).isNotNull()
         else:
             text = F.to_json(F.struct(*[F.col(c) for c in cols]))
-            present = None
-            for c in cols:
-                present = F.col(c).isNotNull() if present is None else (present & F.col(c).isNotNull())
+        present = F.lit(True)
+        for c in cols:
+            present = present & F.col(c).isNotNull()
+        needed = present if needed is None else (needed | present)
         entries.append(F.when(present, F.struct(F.lit(r.key).alias("rule_key"), text.alias("value"))))
-    values = df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("__e")).select("__e.*")
-    counts = values.groupBy("rule_key", "value").agg(F.count(F.lit(1)).alias("count"))
-    per_rule = counts.groupBy("rule_key").agg(
-        F.sum("count").cast("bigint").alias("evaluated_count"),
-        F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).cast("bigint").alias("unexpected_count"),
+    if not entries:
+        return None
+    values = (
+        df.where(needed)
+        .select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("__e"))
+        .select("__e.*")
     )
-    return per_rule, counts.where(F.col("count") > 1)
+    return values.groupBy("rule_key", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
 def _type_name(dtype: T.DataType) -> str:
@@ -223,13 +217,14 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataF
         )
         metrics = metrics.unionByName(side)
 
-    samples = []
-    row_samples = _row_samples(df, row_rules) if row_rules else None
-    if row_samples is not None:
-        samples.append(row_samples)
+    counts = _value_counts(df, row_rules, unique_rules)
+    unique_keys = [r.key for r in unique_rules]
     if unique_rules:
-        per_rule, repeated = _unique_metrics(df, unique_rules)
-        keys = spark.createDataFrame([(r.key,) for r in unique_rules], "rule_key string")
+        per_rule = counts.where(F.col("rule_key").isin(unique_keys)).groupBy("rule_key").agg(
+            F.sum("count").cast("bigint").alias("evaluated_count"),
+            F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).cast("bigint").alias("unexpected_count"),
+        )
+        keys = spark.createDataFrame([(k,) for k in unique_keys], "rule_key string")
         filled = keys.join(per_rule, "rule_key", "left").select(
             "rule_key",
             F.lit(None).cast("bigint").alias("element_count"),
@@ -239,19 +234,16 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataF
             F.lit(None).cast("boolean").alias("table_success"),
         )
         metrics = metrics.unionByName(filled)
-        samples.append(repeated)
     # The metrics table has one row per rule, so a window over all of it is small.
     total = F.max("element_count").over(Window.partitionBy())
     metrics = metrics.withColumn("element_count", F.coalesce("element_count", total)).where(
         F.col("rule_key") != ROWS_KEY
     )
-    if samples:
-        sample_rows = samples[0]
-        for extra in samples[1:]:
-            sample_rows = sample_rows.unionByName(extra)
-    else:
-        sample_rows = spark.createDataFrame([], "rule_key string, value string, count bigint")
-    return metrics, sample_rows
+    if counts is None:
+        return metrics, spark.createDataFrame([], "rule_key string, value string, count bigint")
+    # Offending values: every counted value of a row rule, repeated values of a uniqueness rule.
+    offending = counts.where(~F.col("rule_key").isin(unique_keys) | (F.col("count") > 1)) if unique_keys else counts
+    return metrics, offending
 
 
 def rule_events(
