@@ -3,7 +3,7 @@
 import pytest
 
 from comparison import assert_same
-from tidemark.jobs import flow, gold, history, loads, operations, quality, silver
+from tidemark.jobs import feeds, flow, gold, history, loads, operations, quality, silver
 
 JOBS = [
     (silver, "listing_tech_key"), (silver, "listing_null_fill"), (silver, "valid_id_filter"),
@@ -23,7 +23,8 @@ JOBS = [
     (quality, "zipcode_reference_rule"), (quality, "value_domain_rules"), (quality, "format_rules"),
     (quality, "cross_column_rules"), (quality, "zip_city_pair_rule"), (quality, "statistic_rules"),
     (quality, "change_date_order_rule"), (quality, "item_type_distribution_rule"), (quality, "duplicate_row_rule"),
-    (flow, "sql_step"),
+    (flow, "sql_step"), (feeds, "feed_reconciliation"),
+    (history, "stable_dimension_ids"),
 ]
 
 

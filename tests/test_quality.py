@@ -244,3 +244,67 @@ def test_raw_check_events_match_brute_force(spark, odd, scratch):
         assert e.partial_unexpected_list == [v for v, _ in samples]
         overall.setdefault(e.run_id, set()).add(e.success_overall)
     assert len(overall) == 3 and all(len(v) == 1 for v in overall.values())
+
+
+def _catalogue_brute_force(raw, rule, column, kwargs, mostly):
+    import math
+    import re as _re
+    from datetime import date
+
+    n = len(raw)
+    if rule == "expect_table_row_count_to_be_between":
+        lo, hi = kwargs.get("min_value"), kwargs.get("max_value")
+        return None, (lo is None or n >= lo) and (hi is None or n <= hi)
+    values = raw[column]
+    present = values.dropna()
+    if rule == "expect_column_values_to_not_be_null":
+        evaluated, bad = n, int(values.isna().sum())
+    else:
+        evaluated = len(present)
+        if rule == "expect_column_values_to_be_unique":
+            counts = present.astype(str).value_counts()
+            bad = int(counts[counts > 1].sum())
+        elif rule == "expect_column_values_to_match_regex":
+            pattern = kwargs["regex"].replace("\\d", "[0-9]")
+            bad = sum(1 for v in present if not _re.search(pattern, v))
+        elif rule == "expect_column_values_to_be_between":
+            bad = sum(1 for v in present if float(v) < kwargs["min_value"] or float(v) > kwargs["max_value"])
+        elif rule == "expect_column_values_to_be_in_set":
+            bad = sum(1 for v in present if v not in kwargs["value_set"])
+        elif rule == "expect_column_values_to_match_strftime_format":
+            def ok(v):
+                if not _re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v):
+                    return False
+                try:
+                    date.fromisoformat(v)
+                    return True
+                except ValueError:
+                    return False
+            bad = sum(1 for v in present if not ok(v))
+        elif rule == "expect_column_value_lengths_to_be_between":
+            bad = sum(1 for v in present if not kwargs["min_value"] <= len(v) <= kwargs["max_value"])
+        else:
+            raise AssertionError(rule)
+    share = 1.0 if mostly is None or (isinstance(mostly, float) and math.isnan(mostly)) else mostly
+    success = evaluated == 0 or (evaluated - bad) >= share * evaluated
+    return bad, success
+
+
+def test_catalogue_suite_matches_brute_force(spark, sf001):
+    import json
+
+    from tidemark.jobs import quality as Q
+
+    raw = spark.read.parquet(f"{sf001}/listing_raw.parquet").toPandas()
+    rules = spark.read.parquet(f"{sf001}/check_rule.parquet").where("dataset = 'listing_raw'").toPandas()
+    events = {e.rule_id: e for e in Q.rule_suite_from_catalogue(spark, sf001).collect()}
+    assert set(events) == set(rules.rule_id)
+    by_check = {}
+    for r in rules.itertuples():
+        kwargs = json.loads(r.rule_kwargs) if r.rule_kwargs else {}
+        bad, success = _catalogue_brute_force(raw, r.rule, r.column_name, kwargs, r.mostly)
+        e = events[r.rule_id]
+        assert (e.unexpected_count, e.success) == (bad, success), r.rule_id
+        by_check.setdefault(r.check_name, []).append(success)
+    for e in events.values():
+        assert e.success_overall == all(by_check[e.check_name])

@@ -85,3 +85,22 @@ def csv_quarantine_summary(spark: SparkSession, root: str, target: str | None =
     return bad.groupBy("file_id", "reason").agg(
         F.count(F.lit(1)).alias("records"), F.min("line_no").alias("first_line_no")
     )
+
+
+FEED_RECONCILIATION_SQL = r"""
+WITH l AS (
+  SELECT file_id, line_no,
+    length(regexp_replace(line, '[^"]', '', 'g')) AS q
+  FROM listing_csv),
+p AS (
+  SELECT file_id, line_no,
+    coalesce(sum(q) OVER (PARTITION BY file_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) % 2 = 0
+      AS starts
+  FROM l),
+agency AS (SELECT file_id, count(*) FILTER (WHERE starts) - 1 AS n FROM p GROUP BY file_id),
+bulk AS (SELECT file_id, count(*) AS n FROM listing_raw GROUP BY file_id)
+SELECT f.file_id, f.channel, f.declared_rows,
+  CAST(coalesce(CASE WHEN f.channel = 'bulk' THEN b.n WHEN f.channel = 'agency' THEN a.n END, 0) AS BIGINT) AS actual_rows,
+  f.declared_rows = coalesce(CASE WHEN f.channel = 'bulk' THEN b.n WHEN f.channel = 'agency' THEN a.n END, 0) AS matches
+FROM feed_file f LEFT JOIN bulk b ON b.file_id = f.file_id LEFT JOIN agency a ON a.file_id = f.file_id
+"""

@@ -147,3 +147,19 @@ r AS (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY cd IS NULL,
   max(feed_date) OVER (PARTITION BY listing_id) AS last_feed_date FROM j)
 SELECT listing_id, listing_tech_id, change_date, price, city, first_feed_date, last_feed_date FROM r WHERE rn = 1
 """
+
+STABLE_DIMENSION_IDS_SQL = f"""
+WITH {SILVER_CTE},
+first_load AS (
+  SELECT DISTINCT s.item_subtype, s.item_type FROM silver s JOIN feed_file f ON f.file_id = s.file_id
+  WHERE year(f.feed_date) = 2024),
+d1 AS (SELECT CAST(row_number() OVER (ORDER BY item_subtype, item_type) AS INTEGER) AS id, item_subtype, item_type FROM first_load),
+fresh AS (SELECT DISTINCT item_subtype, item_type FROM silver EXCEPT SELECT item_subtype, item_type FROM first_load),
+d2 AS (SELECT CAST((SELECT coalesce(max(id), 0) FROM d1) + row_number() OVER (ORDER BY item_subtype, item_type) AS INTEGER) AS id,
+  item_subtype, item_type FROM fresh),
+it AS (SELECT CAST(row_number() OVER (ORDER BY item_type) AS INTEGER) AS id_item_type, item_type
+  FROM (SELECT DISTINCT item_type FROM silver)),
+d AS (SELECT id, item_subtype, item_type, 1 AS first_load FROM d1 UNION ALL SELECT id, item_subtype, item_type, 2 FROM d2)
+SELECT d.id AS id_item_sub_type, d.item_subtype AS libelle_item_sub_type, d.item_type, it.id_item_type, d.first_load
+FROM d LEFT JOIN it ON it.item_type = d.item_type
+"""
