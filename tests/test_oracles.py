@@ -24,7 +24,7 @@ JOBS = [
     (quality, "cross_column_rules"), (quality, "zip_city_pair_rule"), (quality, "statistic_rules"),
     (quality, "change_date_order_rule"), (quality, "item_type_distribution_rule"), (quality, "duplicate_row_rule"),
     (flow, "sql_step"), (feeds, "feed_reconciliation"),
-    (history, "stable_dimension_ids"),
+    (history, "stable_dimension_ids"), (quality, "repeated_rows_by_feed_month"),
 ]
 
 

@@ -81,6 +81,24 @@ def silver_rule_suite_from_catalogue(spark: SparkSession, root: str, events_root
     )
 
 
+def repeated_rows_by_feed_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed month of the delivered bulk files: rows received, rows that repeat
+    an earlier row of the same file exactly, and their share, to see whether
+    re-sending is getting better or worse."""
+    raw = raw_listings(spark, root)
+    copies = raw.groupBy(*LISTING_TABLE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    per_file = copies.groupBy("file_id").agg(
+        F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("repeated_rows")
+    )
+    feeds = read_table(spark, root, "feed_file").select("file_id", F.date_format("feed_date", "yyyy-MM").alias("feed_month"))
+    monthly = per_file.join(feeds, "file_id", "left").groupBy("feed_month").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("repeated_rows").cast("bigint").alias("repeated_rows"),
+    )
+    return monthly.withColumn("repeated_share", F.col("repeated_rows") / F.col("rows"))
+
+
 def not_null_rule(spark: SparkSession, root: str) -> DataFrame:
     """Not-null counts of every raw column from one aggregation."""
     rules = [Rule("expect_column_values_to_not_be_null", c) for c in LISTING_TABLE_COLUMNS]
@@ -660,3 +678,11 @@ SELECT file_id, count(*) AS copy_groups, sum(n - 1) AS repeated_rows FROM (
   SELECT {', '.join(LISTING_TABLE_COLUMNS)}, count(*) AS n FROM listing_raw
   GROUP BY {', '.join(LISTING_TABLE_COLUMNS)} HAVING count(*) > 1) GROUP BY file_id
 """
+
+REPEATED_ROWS_BY_FEED_MONTH_SQL = f"""
+WITH c AS (SELECT file_id, count(*) AS n FROM listing_raw GROUP BY {", ".join(LISTING_TABLE_COLUMNS)}),
+f AS (SELECT file_id, sum(n) AS rows, sum(n - 1) AS repeated_rows FROM c GROUP BY file_id)
+SELECT strftime(ff.feed_date, '%Y-%m') AS feed_month, count(*) AS files, CAST(sum(rows) AS BIGINT) AS rows,
+  CAST(sum(repeated_rows) AS BIGINT) AS repeated_rows, sum(repeated_rows) / sum(rows) AS repeated_share
+FROM f LEFT JOIN feed_file ff ON ff.file_id = f.file_id GROUP BY 1
+"""
