@@ -55,12 +55,13 @@ def catalogue_rules(catalogue: DataFrame, dataset: str) -> list[Rule]:
 def rule_results(df: DataFrame, rules: Sequence[Rule], names: Sequence[str] | None = None) -> DataFrame:
     """Per rule (in a column ``name``, default the column name): element, evaluated
     and unexpected counts, the percentage over evaluated rows and success."""
+    rules = list(rules)
     metrics, _ = rule_metrics(df, rules)
     spark = df.sparkSession
     labels = names or [r.column for r in rules]
     info = spark.createDataFrame(
-        [(r.key, label, r.expectation_type, r.column, float(r.mostly or 1.0)) for r, label in zip(rules, labels)],
-        "rule_key string, name string, expectation_type string, column_name string, mostly double",
+        [(i, label, r.expectation_type, r.column, float(r.mostly or 1.0)) for i, (r, label) in enumerate(zip(rules, labels))],
+        "rule_key int, name string, expectation_type string, column_name string, mostly double",
     )
     e, u = F.col("evaluated_count"), F.col("unexpected_count")
     return info.join(metrics, "rule_key").select(

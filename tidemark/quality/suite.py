@@ -27,7 +27,7 @@ SALT_BUCKETS = 32
 
 METRIC_SCHEMA = T.StructType(
     [
-        T.StructField("rule_key", T.StringType()),
+        T.StructField("rule_key", T.IntegerType()),
         T.StructField("element_count", T.LongType()),
         T.StructField("evaluated_count", T.LongType()),
         T.StructField("unexpected_count", T.LongType()),
@@ -72,6 +72,15 @@ def _fused_counts(df: DataFrame, rules: Sequence[Rule], aggregate_rules: Sequenc
     return df.agg(*aggs)
 
 
+def _row_metric(key: int, element: str, evaluated: str, unexpected: str) -> Column:
+    """A metric struct from column names, as one SQL expression (one call to build)."""
+    return F.expr(
+        f"named_struct('rule_key', {key}, 'element_count', CAST({element} AS BIGINT), "
+        f"'evaluated_count', CAST({evaluated} AS BIGINT), 'unexpected_count', CAST({unexpected} AS BIGINT), "
+        "'observed_value', CAST(NULL AS STRING), 'table_success', CAST(NULL AS BOOLEAN))"
+    )
+
+
 def _metric(key, element, evaluated, unexpected, observed, success) -> Column:
     return F.struct(
         F.lit(key).alias("rule_key"),
@@ -83,7 +92,7 @@ def _metric(key, element, evaluated, unexpected, observed, success) -> Column:
     )
 
 
-def _value_counts(df: DataFrame, row_rules: Sequence[Rule], unique_rules: Sequence[Rule]) -> DataFrame | None:
+def _value_counts(df: DataFrame, row_rules: Sequence[Rule], unique_rules: Sequence[Rule], pos) -> DataFrame | None:
     """Row counts per (rule, value text) for the offending values of row rules and
     for every non-NULL value of uniqueness rules, from one scan and one
     grouping.  Rows that neither rule kind needs are dropped before the
@@ -97,7 +106,7 @@ def _value_counts(df: DataFrame, row_rules: Sequence[Rule], unique_rules: Sequen
             continue
         bad = t.evaluated & t.unexpected & F.col(r.column).isNotNull()
         needed = bad if needed is None else (needed | bad)
-        entries.append(F.when(bad, F.struct(F.lit(r.key).alias("rule_key"), F.col(r.column).cast("string").alias("value"))))
+        entries.append(F.when(bad, F.struct(F.lit(pos[id(r)]).alias("rule_key"), F.col(r.column).cast("string").alias("value"))))
     for r in unique_rules:
         cols = _columns(r)
         if len(cols) == 1:
@@ -108,7 +117,7 @@ def _value_counts(df: DataFrame, row_rules: Sequence[Rule], unique_rules: Sequen
         for c in cols:
             present = present & F.col(c).isNotNull()
         needed = present if needed is None else (needed | present)
-        entries.append(F.when(present, F.struct(F.lit(r.key).alias("rule_key"), text.alias("value"))))
+        entries.append(F.when(present, F.struct(F.lit(pos[id(r)]).alias("rule_key"), text.alias("value"))))
     if not entries:
         return None
     values = (
@@ -171,7 +180,7 @@ def _table_metric(df: DataFrame, rule: Rule, row_count: Column) -> Column:
     raise ValueError(f"unknown table rule: {name}")
 
 
-ROWS_KEY = "__rows"
+ROWS_KEY = -1
 
 
 def rule_metrics(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
@@ -181,8 +190,13 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataF
     The row rules, table rules and the row count come from one aggregation;
     uniqueness rules add one shuffle for all of them together.
     """
+    rules = list(rules)
     for r in rules:
         validate_rule(r)
+    # Rules are identified by their position in ``rules``.
+    pos = {}
+    for i, r in enumerate(rules):
+        pos.setdefault(id(r), i)
     spark = df.sparkSession
     # A column rule configured without a column cannot be evaluated; it is
     # reported as a failed rule instead of stopping the whole suite.
@@ -196,19 +210,19 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataF
     one = _fused_counts(df, row_rules, fused_rules)
     rows = F.col("__rows")
     none = F.lit(None)
-    structs = [_metric(ROWS_KEY, rows, none, none, none, none)]
+    structs = [_row_metric(ROWS_KEY, "__rows", "NULL", "NULL")]
     for i, r in enumerate(row_rules):
-        structs.append(_metric(r.key, rows, F.col(f"__e{i}"), F.col(f"__u{i}"), none, none))
+        structs.append(_row_metric(pos[id(r)], "__rows", f"__e{i}", f"__u{i}"))
     for r in table_rules:
         m = _table_metric(df, r, rows)
-        structs.append(_metric(r.key, rows, none, none, m["o"], m["s"]))
+        structs.append(_metric(pos[id(r)], rows, none, none, m["o"], m["s"]))
     for i, r in enumerate(fused_rules):
         observed, ok = A.fused_result(r, i)
-        structs.append(_metric(r.key, rows, none, none, observed, ok))
+        structs.append(_metric(pos[id(r)], rows, none, none, observed, ok))
     metrics = one.select(F.inline(F.array(*structs)))
     for r in side_rules:
         side = A.side_metric(df, r).select(
-            F.lit(r.key).alias("rule_key"),
+            F.lit(pos[id(r)]).alias("rule_key"),
             F.lit(None).cast("bigint").alias("element_count"),
             F.lit(None).cast("bigint").alias("evaluated_count"),
             F.lit(None).cast("bigint").alias("unexpected_count"),
@@ -217,14 +231,14 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataF
         )
         metrics = metrics.unionByName(side)
 
-    counts = _value_counts(df, row_rules, unique_rules)
-    unique_keys = [r.key for r in unique_rules]
+    counts = _value_counts(df, row_rules, unique_rules, pos)
+    unique_keys = [pos[id(r)] for r in unique_rules]
     if unique_rules:
         per_rule = counts.where(F.col("rule_key").isin(unique_keys)).groupBy("rule_key").agg(
             F.sum("count").cast("bigint").alias("evaluated_count"),
             F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).cast("bigint").alias("unexpected_count"),
         )
-        keys = spark.createDataFrame([(k,) for k in unique_keys], "rule_key string")
+        keys = spark.createDataFrame([(k,) for k in unique_keys], "rule_key int")
         filled = keys.join(per_rule, "rule_key", "left").select(
             "rule_key",
             F.lit(None).cast("bigint").alias("element_count"),
@@ -240,7 +254,7 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataF
         F.col("rule_key") != ROWS_KEY
     )
     if counts is None:
-        return metrics, spark.createDataFrame([], "rule_key string, value string, count bigint")
+        return metrics, spark.createDataFrame([], "rule_key int, value string, count bigint")
     # Offending values: every counted value of a row rule, repeated values of a uniqueness rule.
     offending = counts.where(~F.col("rule_key").isin(unique_keys) | (F.col("count") > 1)) if unique_keys else counts
     return metrics, offending
@@ -270,10 +284,11 @@ def rule_events(
         times = {c: checked_at.get(c, now) for c in checks}
     else:
         times = {c: checked_at or now for c in checks}
+    rules = list(rules)
     info = spark.createDataFrame(
         [
             (
-                r.key,
+                i,
                 r.rule_id,
                 r.check,
                 r.expectation_type,
@@ -283,9 +298,9 @@ def rule_events(
                 run_ids[r.check],
                 times[r.check],
             )
-            for r in rules
+            for i, r in enumerate(rules)
         ],
-        "rule_key string, rule_id int, check_name string, expectation_type string, column_name string, "
+        "rule_key int, rule_id int, check_name string, expectation_type string, column_name string, "
         "mostly double, empty_lists boolean, run_id string, checked_at timestamp",
     )
     metrics, sample_rows = rule_metrics(df, rules)
