@@ -53,8 +53,10 @@ def start_null_counts(spark: SparkSession, landing: str, target: str, checkpoint
                       interval: str | None = None) -> StreamingQuery:
     """Running row and NULL counts per listing column, kept in the query's state.
 
-    Every batch rewrites the complete counts to ``target``; rewriting the same
-    batch after a restart writes the same counts, so the sink is idempotent."""
+    Every batch writes the complete counts to its own folder
+    ``target/batch=<id>``; a batch replayed after a restart rewrites only its
+    own folder with the same counts, so readers, which take the newest
+    complete folder, never see a half-written result."""
     stream = listing_stream(spark, landing)
     counts = stream.agg(
         F.count(F.lit(1)).alias("element_count"),
@@ -62,15 +64,30 @@ def start_null_counts(spark: SparkSession, landing: str, target: str, checkpoint
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={batch_id:012d}")
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, once, interval).start()
 
 
+def latest_batch(spark: SparkSession, target: str) -> str:
+    """The newest batch folder under ``target`` that finished writing."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(name)
+    if not done:
+        raise FileNotFoundError(f"no complete batch under {target}")
+    return f"{target.rstrip('/')}/{max(done)}"
+
+
 def null_counts_result(spark: SparkSession, target: str) -> DataFrame:
-    """The published counts as one not-null rule result per column."""
-    counts = spark.read.parquet(target)
+    """The newest published counts as one not-null rule result per column."""
+    counts = spark.read.parquet(latest_batch(spark, target))
     rows = counts.select(
         F.col("element_count"),
         F.inline(
