@@ -3,11 +3,12 @@ quality events: restart work lists, stalled runs, lateness and quality trends.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import iso_date
 from tidemark.jobs.silver import raw_listings
+from tidemark.operators.history import with_neighbour
 from tidemark.sources.tables import read_table
 
 EVENT_KEY = ["run_id", "expectation_type", "column_name"]
@@ -115,9 +116,13 @@ def quality_trend_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_status_flips(spark: SparkSession, root: str) -> DataFrame:
     """Events whose success differs from the previous event of the same rule and column."""
-    events = distinct_events(spark, root)
-    group = Window.partitionBy("dataset", "expectation_type", "column_name").orderBy("checked_at", "run_id")
-    marked = events.withColumn("previous_success", F.lag("success").over(group))
+    events = distinct_events(spark, root).select(
+        "dataset", "expectation_type", "column_name", "checked_at", "run_id", "success"
+    )
+    # The previous event of the same rule comes from a join on globally numbered
+    # events, so a rule with a long history is not sorted in a single task.
+    marked = with_neighbour(events, ["dataset", "expectation_type", "column_name"], ["checked_at", "run_id"], ["success"])
+    marked = marked.withColumnRenamed("prev_success", "previous_success")
     flips = marked.where(F.col("previous_success").isNotNull() & (F.col("previous_success") != F.col("success")))
     return flips.select(
         "dataset",
