@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,11 +170,17 @@ def publish_gold(spark: SparkSession, silver: DataFrame, gold_uri: str, events_r
     gold = L.build_gold(silver, persist=True)
     if block_on_violations:
         raise_on_violations(star_violations(gold))
-    counts = []
-    for name in L.GOLD_TABLES:
+    def publish(name: str) -> tuple[str, int]:
         path = f"{gold_uri.rstrip('/')}/{name}"
         gold[name].write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    written = {}
+    # Parents before children; tables of one phase do not reference each other.
+    for phase in L.PUBLISH_PHASES:
+        with ThreadPoolExecutor(max_workers=len(phase)) as pool:
+            written.update(pool.map(publish, phase))
+    counts = [(name, written[name]) for name in L.GOLD_TABLES]
     L.release(gold)
     events.unpersist()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

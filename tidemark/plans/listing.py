@@ -26,6 +26,8 @@ from tidemark.schemas import (
 )
 
 GOLD_TABLES = ["transaction_type", "item_type", "item_sub_type", "property", "historique_price"]
+# Publish order: each phase only references tables of earlier phases.
+PUBLISH_PHASES = [["transaction_type", "item_type"], ["item_sub_type"], ["property"], ["historique_price"]]
 
 
 def to_silver(raw: DataFrame, load_date: str | None, keep=()) -> DataFrame:
