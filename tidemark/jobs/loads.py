@@ -128,16 +128,16 @@ def load_pending_files(spark: SparkSession, raw: DataFrame, files: DataFrame, jo
     file_ids = sorted(r["file_id"] for r in todo.collect())
     if not file_ids:
         return []
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     append_entries(spark, journal_uri, run, file_ids, "silver", "running", started, None)
     try:
         rows = L.to_silver(raw.where(F.col("file_id").isin(file_ids)), load_date)
         write_partitioned(rows, silver_uri, ["eventdate", "file_id"])
     except Exception:
-        finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        finished = dt.datetime.now(dt.timezone.utc)
         append_entries(spark, journal_uri, run, file_ids, "silver", "failed", started, finished)
         raise
-    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    finished = dt.datetime.now(dt.timezone.utc)
     append_entries(spark, journal_uri, run, file_ids, "silver", "ok", started, finished)
     return file_ids
 

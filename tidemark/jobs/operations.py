@@ -57,8 +57,9 @@ def stalled_load_runs(spark: SparkSession, root: str) -> DataFrame:
 def feed_arrival_lateness(spark: SparkSession, root: str, late_hours: float = 48.0) -> DataFrame:
     """Arrival delay after the feed date per channel and feed month."""
     files = read_table(spark, root, "feed_file")
-    start = F.to_timestamp(F.col("feed_date"))
-    delay = (F.unix_micros(F.col("received_at")) - F.unix_micros(start)) / F.lit(3_600_000_000.0)
+    # Midnight UTC of the feed date, in microseconds since the epoch: no session time zone involved.
+    start = F.unix_date(F.col("feed_date")).cast("bigint") * F.lit(86_400_000_000)
+    delay = (F.unix_micros(F.col("received_at")) - start) / F.lit(3_600_000_000.0)
     rows = files.select("channel", F.date_format("feed_date", "yyyy-MM").alias("feed_month"), delay.alias("delay"))
     return rows.groupBy("channel", "feed_month").agg(
         F.count(F.lit(1)).alias("files"),
@@ -105,7 +106,8 @@ def quality_latest_status(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_trend_daily(spark: SparkSession, root: str) -> DataFrame:
     """Runs, failed runs and mean and worst unexpected percentage per UTC day and rule."""
-    events = distinct_events(spark, root).withColumn("day", F.to_date("checked_at"))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("checked_at") / F.lit(86_400_000_000)).cast("int"))
+    events = distinct_events(spark, root).withColumn("day", utc_day)
     return events.groupBy("day", "dataset", "expectation_type", "column_name").agg(
         F.count_distinct("run_id").alias("runs"),
         F.count_distinct(F.when(~F.col("success"), F.col("run_id"))).alias("failed_runs"),

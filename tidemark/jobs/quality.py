@@ -34,10 +34,22 @@ def raw_check_events(spark: SparkSession, root: str, events_root: str | None = N
     return events_only(events)
 
 
-def silver_check_events(spark: SparkSession, root: str, events_root: str | None = None, run_ids=None, checked_at=None) -> DataFrame:
-    """The gold job's check suite on silver rows as quality events."""
-    target = events_root or work_folder(spark, "quality_events")
-    events = check_events(silver_rows(spark, root), silver_listing_suite(), "listing_silver", target, run_ids, checked_at)
+def silver_check_events(spark: SparkSession, root: str, events_root: str | None = None, run_ids=None, checked_at=None,
+                        load_date: str | None = None) -> DataFrame:
+    """The gold job's check suite as quality events, on one silver snapshot: the
+    silver rows of the whole feed are written as the ``load_date`` partition
+    (default today, UTC) and that partition is read back and checked."""
+    from tidemark.jobs.loads import read_snapshot
+    from tidemark.jobs.silver import today
+    from tidemark.plans.listing import to_silver
+    from tidemark.sinks.parquet import write_partitioned
+
+    day = load_date or today()
+    work = work_folder(spark, "silver_checks")
+    write_partitioned(to_silver(raw_listings(spark, root), day), f"{work}/silver", ["eventdate"])
+    snapshot = read_snapshot(spark, f"{work}/silver", day)
+    target = events_root or f"{work}/quality_events"
+    events = check_events(snapshot, silver_listing_suite(), "listing_silver", target, run_ids, checked_at)
     return events_only(events)
 
 

@@ -95,15 +95,25 @@ FROM listing_raw
 AUDIT_TIME = "2025-06-01 12:00:00"
 
 
-def audit_columns(spark: SparkSession, root: str, ingested_at: str = AUDIT_TIME) -> DataFrame:
-    """Raw rows with audit columns added in order: the ingestion time, then the
-    UTC load date computed from it."""
+def utc_day_text(column: str) -> str:
+    """SQL for the UTC calendar day of a timestamp as yyyy-MM-dd, whatever the
+    session time zone."""
+    return f"date_format(date_from_unix_date(CAST(floor(unix_micros({column}) / 86400000000) AS INT)), 'yyyy-MM-dd')"
+
+
+def audit_columns(spark: SparkSession, root: str, ingested_at: str | dt.datetime = AUDIT_TIME) -> DataFrame:
+    """Raw rows with audit columns added in order: the ingestion time (a UTC
+    instant), then the UTC load date computed from it."""
+    if isinstance(ingested_at, str):
+        ingested_at = dt.datetime.fromisoformat(ingested_at)
+    if ingested_at.tzinfo is None:
+        ingested_at = ingested_at.replace(tzinfo=dt.timezone.utc)
     raw = raw_listings(spark, root).select("listing_id", "file_id")
     return add_audit_columns(
         raw,
         {
-            "ingested_at": F.lit(ingested_at).cast("timestamp"),
-            "load_date": "date_format(ingested_at, 'yyyy-MM-dd')",
+            "ingested_at": F.lit(ingested_at),
+            "load_date": utc_day_text("ingested_at"),
         },
     )
 

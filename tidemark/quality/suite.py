@@ -275,7 +275,7 @@ def rule_events(
     time.  ``success_overall`` holds for a check when all its rules succeed.
     """
     spark = df.sparkSession
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     checks = sorted({r.check for r in rules})
     run_ids = dict(run_ids or {})
     for c in checks:
