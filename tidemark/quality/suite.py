@@ -52,7 +52,7 @@ def top_values(counts: DataFrame, group: str, value: str, count: str, k: int = S
     a group with many distinct values is spread over ``salt`` tasks.
     """
     order = [F.col(count).desc(), F.col(value).asc()]
-    bucketed = counts.withColumn("__salt", F.abs(F.xxhash64(F.col(value))) % salt)
+    bucketed = counts.withColumn("__salt", F.pmod(F.xxhash64(F.col(value)), F.lit(salt)))
     first = bucketed.withColumn("__r", F.row_number().over(Window.partitionBy(group, "__salt").orderBy(*order)))
     candidates = first.where(F.col("__r") <= k).drop("__r", "__salt")
     ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
