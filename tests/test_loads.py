@@ -82,3 +82,14 @@ def test_layout_write_round_trip(spark, odd):
     back = loads.silver_layout_write(spark, odd, load_date="2026-01-01")
     assert back.count() == spark.read.parquet(f"{odd}/listing_raw.parquet").where("listing_id > 0").count()
     assert back.columns == loads.LAYOUT_COLUMNS
+
+
+def test_failed_checks_block_only_when_asked(spark, odd, scratch):
+    rows = loads.raw_to_silver(spark, odd, load_date="2026-03-01", silver_uri=f"{scratch}/s1", events_root=f"{scratch}/e1")
+    assert rows.count() > 0
+    with pytest.raises(ValueError, match="quality checks failed"):
+        loads.raw_to_silver(spark, odd, load_date="2026-03-01", silver_uri=f"{scratch}/s2", events_root=f"{scratch}/e2",
+                            raise_on_failed_checks=True)
+    import os
+
+    assert not os.path.exists(f"{scratch}/s2")

@@ -51,12 +51,13 @@ def load_silver(spark: SparkSession, raw: DataFrame, silver_uri: str, load_date:
 
 
 def raw_to_silver(spark: SparkSession, root: str, load_date: str | None = None, silver_uri: str | None = None,
-                  events_root: str | None = None) -> DataFrame:
-    """The raw-to-silver job: checks with NDJSON events, then the load date's partition."""
+                  events_root: str | None = None, raise_on_failed_checks: bool = False) -> DataFrame:
+    """The raw-to-silver job: checks with NDJSON events (reporting only, unless
+    asked to raise), then the load date's partition."""
     day = load_date or today()
     target = silver_uri or work_folder(spark, "silver")
     events = events_root or work_folder(spark, "quality_events")
-    return load_silver(spark, raw_listings(spark, root), target, day, events)
+    return load_silver(spark, raw_listings(spark, root), target, day, events, raise_on_failed_checks)
 
 
 def silver_by_feed_date_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -186,14 +187,16 @@ def publish_gold(spark: SparkSession, silver: DataFrame, gold_uri: str, events_r
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def silver_to_gold(spark: SparkSession, root: str, load_date: str | None = None, gold_uri: str | None = None) -> DataFrame:
-    """The silver-to-gold job on one silver snapshot: checks, star, five writes."""
+def silver_to_gold(spark: SparkSession, root: str, load_date: str | None = None, gold_uri: str | None = None,
+                   block_on_violations: bool = False) -> DataFrame:
+    """The silver-to-gold job on one silver snapshot: checks, star, five writes;
+    with ``block_on_violations`` a broken key stops the publish."""
     day = load_date or today()
     work = work_folder(spark, "listing_job")
     silver_uri = f"{work}/silver"
     write_partitioned(L.to_silver(raw_listings(spark, root), day), silver_uri, ["eventdate"])
     snapshot = read_snapshot(spark, silver_uri, day)
-    return publish_gold(spark, snapshot, gold_uri or f"{work}/gold", f"{work}/quality_events")
+    return publish_gold(spark, snapshot, gold_uri or f"{work}/gold", f"{work}/quality_events", block_on_violations)
 
 
 def listing_daily_run(spark: SparkSession, root: str, load_date: str | None = None, work: str | None = None,
