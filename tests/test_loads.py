@@ -93,3 +93,12 @@ def test_failed_checks_block_only_when_asked(spark, odd, scratch):
     import os
 
     assert not os.path.exists(f"{scratch}/s2")
+
+
+def test_two_load_dates_coexist_and_rerun_is_idempotent(spark, odd, scratch):
+    uri, events = f"{scratch}/silver", f"{scratch}/events"
+    first = loads.raw_to_silver(spark, odd, "2026-04-01", uri, events).count()
+    loads.raw_to_silver(spark, odd, "2026-04-02", uri, events)
+    loads.raw_to_silver(spark, odd, "2026-04-01", uri, events)
+    by_day = {r.eventdate: r["count"] for r in loads.read_silver(spark, uri).groupBy("eventdate").count().collect()}
+    assert by_day == {"2026-04-01": first, "2026-04-02": first}
