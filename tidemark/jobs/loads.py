@@ -73,7 +73,7 @@ def write_silver_by_feed_date(spark: SparkSession, root: str, silver_uri: str, d
     rows = silver_by_feed_date_rows(spark, root)
     if day is not None:
         rows = rows.where(F.col("eventdate") == F.lit(day))
-    write_partitioned(rows, silver_uri, ["eventdate"], dynamic=dynamic)
+    write_partitioned(rows, silver_uri, ["eventdate"], dynamic=dynamic, rebalance=day is None)
 
 
 def silver_by_feed_date(spark: SparkSession, root: str, silver_uri: str | None = None) -> DataFrame:

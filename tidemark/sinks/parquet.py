@@ -21,6 +21,7 @@ def write_partitioned(
     dynamic: bool = True,
     files_per_partition: int | None = None,
     columns: Sequence[str] | None = None,
+    rebalance: bool = False,
 ) -> None:
     """Write ``df`` as Parquet under ``uri``, partitioned by ``partition_by`` (outer
     first).
@@ -30,6 +31,13 @@ def write_partitioned(
     in each partition directory: rows are spread over that many hash buckets
     per partition value, and each bucket is written by one task.  ``columns``
     selects the written columns (partition columns included).
+
+    ``rebalance`` asks AQE to regroup rows by the partition columns before the
+    write, splitting large partition values and merging small ones into
+    reasonably sized files.  Use it when rows of many partition values are
+    spread over the input tasks, where every task would otherwise write a
+    small file per value it holds; it costs one shuffle, so a write of a
+    single partition value (a daily load) goes without it.
     """
     out = df.select(*columns) if columns else df
     missing = [p for p in partition_by if p not in out.columns]
@@ -38,6 +46,8 @@ def write_partitioned(
     if files_per_partition:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in out.columns]), F.lit(files_per_partition))
         out = out.repartition(*[F.col(p) for p in partition_by], salt)
+    elif rebalance:
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
