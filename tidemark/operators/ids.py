@@ -47,6 +47,9 @@ def dense_ids(
     as if each row stood for that many rows.  NULLs sort first; strings compare
     by UTF-8 bytes.  The result does not depend on partitioning.
     """
+    reserved = {"__dense_part", "__dense_pos", "__dense_w", "__dense_offset", "__dense_size"}
+    if id_column in reserved or reserved & set(keys.columns):
+        raise ValueError(f"column names {sorted(reserved)} are used internally")
     w = F.col(weight) if weight else F.lit(1)
     spark = keys.sparkSession
     kept = keys.persist()
@@ -65,26 +68,26 @@ def dense_ids(
     ranged = (
         kept.repartitionByRange(n, *_order(order_by))
         .sortWithinPartitions(*_order(order_by))
-        .withColumn("__part", F.spark_partition_id())
-        .withColumn("__pos", F.monotonically_increasing_id())
-        .withColumn("__w", w.cast("bigint"))
+        .withColumn("__dense_part", F.spark_partition_id())
+        .withColumn("__dense_pos", F.monotonically_increasing_id())
+        .withColumn("__dense_w", w.cast("bigint"))
         .checkpoint(eager=True)
     )
     kept.unpersist()
-    per_part = ranged.groupBy("__part").agg(F.sum("__w").alias("__size"))
+    per_part = ranged.groupBy("__dense_part").agg(F.sum("__dense_w").alias("__dense_size"))
     offsets = per_part.withColumn(
-        "__offset",
-        F.coalesce(F.sum("__size").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("__part", "__offset")
+        "__dense_offset",
+        F.coalesce(F.sum("__dense_size").over(Window.orderBy("__dense_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("__dense_part", "__dense_offset")
     # One row per range partition: the size of this table is bounded by ``n``.
-    joined = ranged.join(F.broadcast(offsets), "__part")
+    joined = ranged.join(F.broadcast(offsets), "__dense_part")
     if weight:
-        local = Window.partitionBy("__part").orderBy("__pos").rowsBetween(Window.unboundedPreceding, -1)
-        before = F.coalesce(F.sum("__w").over(local), F.lit(0))
+        local = Window.partitionBy("__dense_part").orderBy("__dense_pos").rowsBetween(Window.unboundedPreceding, -1)
+        before = F.coalesce(F.sum("__dense_w").over(local), F.lit(0))
     else:
-        before = F.col("__pos") - F.shiftleft(F.col("__part").cast("bigint"), 33)
-    return joined.withColumn(id_column, (F.col("__offset") + before + F.lit(start)).cast("bigint")).drop(
-        "__part", "__pos", "__w", "__offset"
+        before = F.col("__dense_pos") - F.shiftleft(F.col("__dense_part").cast("bigint"), 33)
+    return joined.withColumn(id_column, (F.col("__dense_offset") + before + F.lit(start)).cast("bigint")).drop(
+        "__dense_part", "__dense_pos", "__dense_w", "__dense_offset"
     )
 
 

@@ -1,46 +1,57 @@
 """Exact order statistics computed as distributed aggregations.
 
-Values are first counted per (group, value) with a partial aggregation, so a
-group's work is proportional to its distinct values, not its rows.  A running
-sum over the sorted distinct values then finds the middle ranks.
+Values are first counted per (group, value) with a partial aggregation, so the
+work is proportional to distinct values, not rows.  The distinct (group,
+value) pairs are then numbered globally in sorted order with weighted dense
+ids, which never sorts a group in a single task; a value's rank within its
+group is its global position minus the group's first position.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.ids import dense_ids
 
-def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "median") -> DataFrame:
+
+def _ranked(df: DataFrame, groups: Sequence[str], value: str, **kwargs) -> DataFrame:
+    """Distinct (group, value) with ``__n`` rows, ``__start`` (1-based rank of the
+    value's first row within its group) and ``__total`` (the group's rows)."""
+    if not groups:
+        raise ValueError("at least one group column is needed; use a constant column for the whole table")
+    counted = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
+    numbered = dense_ids(counted, [*groups, value], "__pos", weight="__n", **kwargs)
+    firsts = numbered.groupBy(*groups).agg(F.min("__pos").alias("__first"), F.sum("__n").alias("__total"))
+    joined = numbered.join(firsts, [numbered[g].eqNullSafe(firsts[g]) for g in groups])
+    for g in groups:
+        joined = joined.drop(firsts[g])
+    return joined.withColumn("__start", F.col("__pos") - F.col("__first") + 1)
+
+
+def _value_at(rank: Column, value: str) -> Column:
+    """The value whose block of rows holds 1-based ``rank``."""
+    inside = (F.col("__start") <= rank) & (rank < F.col("__start") + F.col("__n"))
+    return F.max(F.when(inside, F.col(value)))
+
+
+def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "median", **kwargs) -> DataFrame:
     """Median of the non-NULL ``value`` per group, as double: the middle value, or
     the mean of the two middle values when the count is even.  Groups without
     a value are absent; join back with a left join to keep them as NULL."""
-    counted = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
-    by_group = Window.partitionBy(*groups)
-    ordered = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        counted.withColumn("__upto", F.sum("__n").over(ordered))
-        .withColumn("__total", F.sum("__n").over(by_group))
-        .withColumn("__lo", F.floor((F.col("__total") + 1) / 2))
-        .withColumn("__hi", F.floor(F.col("__total") / 2) + 1)
-    )
-    starts = F.col("__upto") - F.col("__n")
-    lo = F.max(F.when((starts < F.col("__lo")) & (F.col("__lo") <= F.col("__upto")), F.col(value)))
-    hi = F.max(F.when((starts < F.col("__hi")) & (F.col("__hi") <= F.col("__upto")), F.col(value)))
+    ranked = _ranked(df, groups, value, **kwargs)
+    lo = _value_at(F.floor((F.col("__total") + 1) / 2), value)
+    hi = _value_at(F.floor(F.col("__total") / 2) + 1, value)
     return ranked.groupBy(*groups).agg(((lo.cast("double") + hi.cast("double")) / 2).alias(out))
 
 
-def rank_within(df: DataFrame, groups: Sequence[str], value: str, ranks: dict[str, object]) -> DataFrame:
+def rank_within(df: DataFrame, groups: Sequence[str], value: str, ranks: Mapping[str, Column]) -> DataFrame:
     """The value at given 1-based ranks (column expressions over ``__total``, the
-    group's count) of the ascending non-NULL values per group."""
-    counted = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
-    by_group = Window.partitionBy(*groups)
-    ordered = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("__upto", F.sum("__n").over(ordered)).withColumn("__total", F.sum("__n").over(by_group))
-    starts = F.col("__upto") - F.col("__n")
+    group's count) of the ascending non-NULL values per group, plus ``__total``."""
+    ranked = _ranked(df, groups, value)
     aggs = [F.first("__total").alias("__total")]
     for name, rank in ranks.items():
-        aggs.append(F.max(F.when((starts < rank) & (rank <= F.col("__upto")), F.col(value))).alias(name))
+        aggs.append(_value_at(rank, value).alias(name))
     return ranked.groupBy(*groups).agg(*aggs)
