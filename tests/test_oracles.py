@@ -25,6 +25,7 @@ JOBS = [
     (quality, "change_date_order_rule"), (quality, "item_type_distribution_rule"), (quality, "duplicate_row_rule"),
     (flow, "sql_step"), (feeds, "feed_reconciliation"),
     (history, "stable_dimension_ids"), (quality, "repeated_rows_by_feed_month"),
+    (history, "suspected_price_typos"),
 ]
 
 

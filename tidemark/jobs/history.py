@@ -45,6 +45,18 @@ def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+TYPO_FACTOR = 50.0
+
+
+def suspected_price_typos(spark: SparkSession, root: str, factor: float = TYPO_FACTOR) -> DataFrame:
+    """Price changes by a factor of at least ``factor`` up or down (a misplaced
+    decimal point gives 100), for review before the history is published."""
+    changes = listing_price_changes(spark, root).where(F.col("previous_price") > 0)
+    ratio = F.col("price").cast("double") / F.col("previous_price").cast("double")
+    flagged = changes.withColumn("factor", ratio).where((F.col("factor") >= factor) | (F.col("factor") <= 1.0 / factor))
+    return flagged.select("listing_id", "change_date", "price", "previous_price", "factor")
+
+
 def price_validity_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Per listing, runs of days with the same price as validity intervals."""
     days = priced_observations(spark, root).groupBy("listing_id", "change_date").agg(F.min("price").alias("price"))
@@ -162,3 +174,11 @@ d AS (SELECT id, item_subtype, item_type, 1 AS first_load FROM d1 UNION ALL SELE
 SELECT d.id AS id_item_sub_type, d.item_subtype AS libelle_item_sub_type, d.item_type, it.id_item_type, d.first_load
 FROM d LEFT JOIN it ON it.item_type = d.item_type
 """
+
+SUSPECTED_PRICE_TYPOS_SQL = f"""
+WITH c AS ({LISTING_PRICE_CHANGES_SQL})
+SELECT listing_id, change_date, price, previous_price, CAST(price AS DOUBLE) / CAST(previous_price AS DOUBLE) AS factor
+FROM c WHERE previous_price > 0
+  AND (CAST(price AS DOUBLE) / CAST(previous_price AS DOUBLE) >= 50.0
+       OR CAST(price AS DOUBLE) / CAST(previous_price AS DOUBLE) <= 1.0 / 50.0)
+"""
