@@ -18,6 +18,7 @@ from tidemark.sources.tables import read_table
 
 
 def raw_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The raw listing feed, read with its declared schema."""
     return read_table(spark, root, "listing_raw")
 
 
