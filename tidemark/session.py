@@ -1,21 +1,20 @@
 """Session helpers: a local session for development and the shared work folder.
 
 Jobs that must cut lineage or persist intermediate tables write under the
-folder the cluster names in ``spark.checkpoint.dir``.  A session without that
-setting (a local run) gets a fresh folder of its own.
+folder the cluster names in ``spark.checkpoint.dir``.  Without that setting the
+caller names a folder with ``SparkContext.setCheckpointDir``.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tidemark") -> SparkSession:
-    """A local session with UTC time, AQE on and the web UI off."""
-    return (
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tidemark", work: str | None = None) -> SparkSession:
+    """A local session with UTC time, AQE on and the web UI off; ``work`` is the folder for stored tables."""
+    session = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -26,10 +25,13 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+    if work:
+        session.sparkContext.setCheckpointDir(work)
+    return session
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a new local folder when unset."""
+    """The session's checkpoint folder, which the driver and all executors share."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -38,11 +40,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="tidemark-checkpoints-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -50,6 +48,7 @@ def work_folder(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tidemark/{name}/{uuid.uuid4().hex}"
 
+
 def path_exists(spark: SparkSession, uri: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
