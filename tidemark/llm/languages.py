@@ -123,8 +123,9 @@ def fit(
         found[r["feature"] + 1] = r["n"]
     idf = np.log((1 + found[0]) / (1 + found[1:])) + 1
 
+    # One row per language, fewer than the model's centroids.
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    sample = rows.join(sizes, "lang").where(F.col("draw") * F.col("n") < SAMPLE_PER_LANGUAGE).select("lang", "text")
+    sample = rows.join(F.broadcast(sizes), "lang").where(F.col("draw") * F.col("n") < SAMPLE_PER_LANGUAGE).select("lang", "text")
 
     def cluster(texts: pd.DataFrame) -> pd.DataFrame:
         counts = [c for c in map(ngram_counts, texts["text"].sort_values()) if c.any()]
