@@ -87,10 +87,10 @@ def test_training_shards_round_trip(spark, scratch):
     assert sorted(r.slot for r in index) == list(range(len(whole)))
     read = list(training_order.read_slots(scratch, 0, len(whole), 64, 10))
     for r in index:
-        ids = whole[r.sequence_id]
-        assert (r.n_tokens, r.ids_crc32) == (len(ids) // 4, zlib.crc32(ids))
-        assert (r.shard, r.byte_offset) == (r.slot // 10, r.slot % 10 * 256)
-        assert read[r.slot].tobytes() == ids.ljust(256, b"\0")
+        ids = np.frombuffer(whole[r.sequence_id], "<u4").astype("<u2").tobytes()
+        assert (r.n_tokens, r.ids_crc32) == (len(ids) // 2, zlib.crc32(ids))
+        assert (r.shard, r.byte_offset) == (r.slot // 10, r.slot % 10 * 128)
+        assert read[r.slot].tobytes() == ids.ljust(128, b"\0")
     assert [x.tolist() for x in training_order.read_slots(scratch, 7, 9, 64, 10)] == [x.tolist() for x in read[7:16]]
     assert all(name.startswith("shard-") for name in os.listdir(scratch) if not name.startswith("."))
     pieces.unpersist()

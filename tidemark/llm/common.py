@@ -14,7 +14,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the session's shared work folder and read back, so
     that later steps neither recompute it nor depend on any executor."""
     folder = work_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

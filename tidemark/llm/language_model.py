@@ -32,7 +32,7 @@ PROBES = 4
 FILTER_BYTES = 256 << 20
 #: Words at least this share of all tokens are looked up on the workers; there can't be more than 2^23 of them.
 FREQUENT = 2.0**-23
-CHUNK_TOKENS = 1 << 20
+CHUNK_TOKENS = 1 << 19
 CACHED_WORDS = 1 << 19
 
 
@@ -193,13 +193,13 @@ def filter_parts(model: DataFrame) -> Iterator[Filter]:
         while end < len(sizes) and (end == start or held + sizes[end][1] <= FILTER_BYTES):
             held += sizes[end][1]
             end += 1
-        rows = model.where(F.col("bucket").between(sizes[start][0], sizes[end - 1][0])).select("bucket", "filter").collect()
-        starts, bits, data, at = np.zeros(sizes[0][2], np.int64), np.zeros(sizes[0][2], np.int64), [], 0
-        for bucket, part in rows:
+        rows = model.where(F.col("bucket").between(sizes[start][0], sizes[end - 1][0])).select("bucket", "filter")
+        starts, bits, data, at = np.zeros(sizes[0][2], np.int64), np.zeros(sizes[0][2], np.int64), np.empty(held, np.uint8), 0
+        for bucket, part in rows.toLocalIterator():  # the driver holds the part once, and a task's segments beside it
             starts[bucket], bits[bucket] = at, 8 * len(part)
-            data.append(np.frombuffer(part, np.uint8))
+            data[at : at + len(part)] = np.frombuffer(part, np.uint8)
             at += len(part)
-        yield Filter(np.concatenate(data), starts, bits)
+        yield Filter(data, starts, bits)
         start = end
 
 

@@ -4,7 +4,8 @@ Packed sequences are numbered 0 to n - 1.  A keyed Feistel permutation, walked
 until it lands below n, gives each sequence its slot in the shuffled order
 without sorting random numbers or keeping a table.  Slots are range-partitioned
 into shards of a fixed number of sequences of a fixed number of bytes, so a
-reader finds any slot by arithmetic and resumes anywhere.
+reader finds any slot by arithmetic and resumes anywhere.  Pieces travel
+compressed, as the ids are most of what moves.
 """
 
 from __future__ import annotations
@@ -14,18 +15,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import documents, stored
-from tidemark.llm.packing import ID_BYTES, pack
+from tidemark.llm.packing import pack
 from tidemark.session import work_folder
 
 SEQUENCE_TOKENS = 4096
 SHARD_SEQUENCES = 1024
 FEISTEL_ROUNDS = 4
 PAD_ID = 0
+#: Bytes of an id in the shards; 2 hold any vocabulary below 65,536.
+SHARD_ID_BYTES = 2
 
 
 def feistel_slots(index: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -49,16 +53,12 @@ def feistel_slots(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def slot_column(index: Column, n: int, key: int) -> Column:
-    """``feistel_slots`` as a column expression over sequence numbers."""
-
-    @F.pandas_udf("long")
-    def slot(values):
-        import pandas as pd
-
-        return pd.Series(feistel_slots(values.to_numpy(), n, key), index=values.index)
-
-    return slot(index)
+def narrow(ids: bytes) -> bytes:
+    """32-bit ids as 16-bit ones."""
+    wide = np.frombuffer(ids, "<u4")
+    if len(wide) and wide.max() > 0xFFFF:
+        raise ValueError("shards hold ids below 65,536")
+    return wide.astype("<u2").tobytes()
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -73,37 +73,45 @@ def write_in_training_order(
     sequence_tokens: int = SEQUENCE_TOKENS,
     shard_sequences: int = SHARD_SEQUENCES,
 ) -> DataFrame:
-    """Write packed pieces as shards of raw little-endian 32-bit ids in ``target``.
+    """Write packed pieces as shards of raw little-endian 16-bit ids in ``target``.
 
     Sequence ids must be dense from 0, as ``pack`` makes them.  Slot s lies in
     file ``shard-<s // shard_sequences>.bin`` at byte ``s % shard_sequences *
-    sequence_tokens * 4``; a short sequence is padded with ``PAD_ID``.  Returns
+    sequence_tokens * 2``; a short sequence is padded with ``PAD_ID``.  Returns
     the stored index: ``slot, sequence_id, shard, byte_offset, n_tokens,
-    ids_crc32`` (of the unpadded ids), one row per sequence.  Each shard is
-    written under a name of its own attempt and then moved into place, so a
+    ids_crc32`` (of the bytes before the padding), one row per sequence.  Each shard
+    is written under a name of its own attempt and then moved into place, so a
     repeated task leaves the same file.  An empty input writes nothing.
     """
     n = (pieces.agg(F.max("sequence_id")).first()[0] or 0) + 1
-    stride = sequence_tokens * ID_BYTES
-    placed = pieces.select("sequence_id", "offset", "ids", slot_column(F.col("sequence_id"), n, key).alias("slot"))
-    shards = -(-n // shard_sequences)
-    ordered = (
-        placed.withColumn("shard", F.floor(F.col("slot") / shard_sequences))
-        .repartitionByRange(max(1, shards), "shard")
-        .sortWithinPartitions("slot", "offset")
+    stride = sequence_tokens * SHARD_ID_BYTES
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            slots = feistel_slots(batch.column(0).to_numpy(), n, key)
+            ids = [packer.compress(narrow(x.as_py())) for x in batch.column(2)]
+            columns = [batch.column(0), batch.column(1), pa.array(slots), pa.array(slots // shard_sequences), pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["sequence_id", "offset", "slot", "shard", "ids"])
+
+    placed = pieces.select("sequence_id", F.col("offset").cast("long"), "ids").mapInArrow(
+        place, "sequence_id long, offset long, slot long, shard long, ids binary"
     )
+    shards = -(-n // shard_sequences)
+    ordered = placed.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot", "offset")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import uuid
 
         files, folder = open_folder(target)
+        unpack = zstandard.ZstdDecompressor().decompress
         out, shard, attempt, slot = None, None, "", None
         ids, sequence, index = [], None, []
 
         def end_sequence():
             blob = b"".join(ids)
-            out.write(blob + PAD_ID.to_bytes(ID_BYTES, "little") * ((stride - len(blob)) // ID_BYTES))
-            index.append((slot, sequence, shard, slot % shard_sequences * stride, len(blob) // ID_BYTES, zlib.crc32(blob)))
+            out.write(blob + PAD_ID.to_bytes(SHARD_ID_BYTES, "little") * ((stride - len(blob)) // SHARD_ID_BYTES))
+            index.append((slot, sequence, shard, slot % shard_sequences * stride, len(blob) // SHARD_ID_BYTES, zlib.crc32(blob)))
 
         def end_shard():
             out.close()
@@ -127,7 +135,7 @@ def write_in_training_order(
                         attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
                         out = files.open_output_stream(attempt)
                     slot, sequence, shard, ids = s, q, k, []
-                ids.append(blob)
+                ids.append(unpack(blob))
             if index:
                 yield rows()
         if slot is not None:
@@ -145,13 +153,13 @@ def read_slots(
     """The sequences of slots ``first`` to ``first + count - 1``, read sequentially from
     their shards; a training run resumes by naming the next slot."""
     files, folder = open_folder(target)
-    stride, slot, end = sequence_tokens * ID_BYTES, first, first + count
+    stride, slot, end = sequence_tokens * SHARD_ID_BYTES, first, first + count
     while slot < end:
         shard = slot // shard_sequences
         with files.open_input_file(f"{folder}/shard-{shard:08d}.bin") as f:
             f.seek(slot % shard_sequences * stride)
             while slot < min(end, (shard + 1) * shard_sequences):
-                yield np.frombuffer(f.read(stride), "<u4")
+                yield np.frombuffer(f.read(stride), "<u2")
                 slot += 1
 
 
