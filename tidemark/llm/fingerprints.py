@@ -13,7 +13,7 @@ import base64
 import hashlib
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -81,17 +81,17 @@ def piece_counts(data: bytes) -> np.ndarray:
 def fingerprint(text: str | Column) -> Column:
     """The fingerprint of each whole text, as text."""
 
-    def made(texts: pd.Series) -> pd.Series:
-        return pd.Series([str(Fingerprint(t)) for t in texts], index=texts.index, dtype=object)
+    def made(texts: pa.Array) -> pa.Array:
+        return pa.array([str(Fingerprint(t.as_py())) for t in texts], pa.string())
 
-    return F.pandas_udf(made, "string")(text)
+    return F.arrow_udf(made, "string")(text)
 
 
 def likeness(left: str | Column, right: str | Column) -> Column:
     """How much text two fingerprinted documents share, from 0 to 1."""
 
-    def compared(a: pd.Series, b: pd.Series) -> pd.Series:
+    def compared(a: pa.Array, b: pa.Array) -> pa.Array:
         parse = Fingerprint.parse
-        return pd.Series([parse(x).likeness(parse(y)) for x, y in zip(a, b)], index=a.index, dtype=float)
+        return pa.array([parse(x.as_py()).likeness(parse(y.as_py())) for x, y in zip(a, b)], pa.float64())
 
-    return F.pandas_udf(compared, "double")(left, right)
+    return F.arrow_udf(compared, "double")(left, right)
