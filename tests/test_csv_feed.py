@@ -72,7 +72,7 @@ def test_small_dirty_files(spark):
     file2 = [HEADER.replace(",", ";"), ";".join(base + ["w"])]
     rows = [(1, i + 1, line) for i, line in enumerate(file1)] + [(2, i + 1, line) for i, line in enumerate(file2)]
     lines = spark.createDataFrame(rows, "file_id bigint, line_no int, line string")
-    classified = classify_records(assemble_records(lines)).persist()
+    classified = classify_records(assemble_records(lines), lines).persist()
     good = good_records(classified).collect()
     bad = quarantine(classified).collect()
     assert len(good) == 1

@@ -16,7 +16,7 @@ def test_distributed_ids_equal_global_row_number(spark):
     keys = _keys(spark)
     want = keys.withColumn("want", F.row_number().over(Window.orderBy(F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first())))
     small = dense_ids(keys, ["a", "b"], "id")
-    big = dense_ids(keys.repartition(7), ["a", "b"], "id", small_limit=0, partitions=5)
+    big = dense_ids(keys.repartition(7), ["a", "b"], "id", partitions=5)
     for got in (small, big):
         joined = got.join(want, [got.a.eqNullSafe(want.a), got.b.eqNullSafe(want.b)])
         assert joined.where(F.col("id") != F.col("want")).count() == 0
@@ -25,15 +25,15 @@ def test_distributed_ids_equal_global_row_number(spark):
 
 def test_ids_independent_of_partitioning(spark):
     keys = _keys(spark)
-    a = dense_ids(keys.repartition(3), ["a", "b"], "id", small_limit=0, partitions=4).collect()
-    b = dense_ids(keys.repartition(11, "b"), ["a", "b"], "id", small_limit=0, partitions=9).collect()
+    a = dense_ids(keys.repartition(3), ["a", "b"], "id", partitions=4).collect()
+    b = dense_ids(keys.repartition(11, "b"), ["a", "b"], "id", partitions=9).collect()
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
 
 
 def test_weighted_ids_and_expansion(spark):
     df = spark.createDataFrame([("x",)] * 5 + [("y",)] * 2 + [("w",)], "k string")
-    for limit in (200_000, 0):
-        rows = number_rows(df, ["k"], "id", small_limit=limit, partitions=3).orderBy("id").collect()
+    for parts in (1, 3):
+        rows = number_rows(df, ["k"], "id", partitions=parts).orderBy("id").collect()
         assert [r["id"] for r in rows] == list(range(1, 9))
         assert [r["k"] for r in rows] == ["w"] + ["x"] * 5 + ["y"] * 2
 
@@ -44,28 +44,19 @@ def test_expand_blocks_splits_big_blocks(spark):
     assert sorted(ids) == list(range(1, 29))
 
 
-def test_file_row_ids_unique_and_stable(spark, odd):
-    from tidemark.operators.ids import file_row_ids
-    from tidemark.sources.tables import read_table_with_positions
+def test_equal_firsts_are_spread(spark):
+    df = spark.createDataFrame([(1, 3, i) for i in range(400)], "first bigint, size bigint, k bigint")
+    parts = expand_blocks(df, "first", "size", "id").groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 8 and max(r["count"] for r in parts) < 300
 
-    raw = read_table_with_positions(spark, odd, "listing_raw")
-    a = file_row_ids(raw, "source_file", "source_row", "rid")
-    b = file_row_ids(raw.repartition(5), "source_file", "source_row", "rid")
-    assert a.select("rid").distinct().count() == raw.count()
-    assert sorted(r.rid for r in a.collect()) == sorted(r.rid for r in b.collect())
 
-
-def test_per_row_fact_ids_unique(spark, odd):
+def test_per_row_fact_ids_do_not_depend_on_files(spark, odd, scratch):
+    """The same rows in one file and in several give the same ids."""
     from tidemark.jobs import gold
 
-    facts = gold.property_fact_per_row(spark, odd)
-    n = spark.read.parquet(f"{odd}/listing_raw.parquet").where("listing_id > 0").count()
-    assert facts.count() == n and facts.select("id_property").distinct().count() == n
-    values = sorted((tuple(r)[1:] for r in facts.collect()), key=repr)
-    from tidemark.jobs.silver import silver_rows
-    from tidemark.plans import listing as L
-
-    silver = silver_rows(spark, odd)
-    dims = gold._dimensions(silver)
-    by_value = sorted((tuple(r)[1:] for r in L.property_fact_per_row(silver, *dims).collect()), key=repr)
-    assert values == by_value
+    raw = spark.read.parquet(f"{odd}/listing_raw.parquet")
+    raw.coalesce(1).write.parquet(f"{scratch}/one/listing_raw.parquet")
+    raw.repartition(7).write.parquet(f"{scratch}/many/listing_raw.parquet")
+    one, many = (gold.property_fact_per_row(spark, f"{scratch}/{d}").collect() for d in ("one", "many"))
+    assert sorted(map(repr, one)) == sorted(map(repr, many))
+    assert len({r.id_property for r in one}) == len(one) == raw.where("listing_id > 0").count()

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparison import duck_rows, normalise
-from tidemark.jobs import history, loads
+from tidemark.jobs import history, loads, operations
 from tidemark.plans import journal as J
 from tidemark.sinks import parquet as P
 
@@ -30,7 +30,8 @@ def test_restart_after_failure_loses_and_repeats_nothing(spark, odd, scratch, mo
                                     silver_uri, "2026-01-01", "run-2")
     again = loads.load_pending_files(spark, raw, files, given.unionByName(J.read_journal(spark, journal_uri)), journal_uri,
                                      silver_uri, "2026-01-01", "run-3")
-    assert done and again == []
+    done = [r.file_id for r in done.collect()]
+    assert done and again.isEmpty()
     written = spark.read.parquet(silver_uri)
     expected = raw.where(F.col("file_id").isin(done) & (F.col("listing_id") > 0)).count()
     assert written.count() == expected
@@ -84,6 +85,44 @@ def test_layout_write_round_trip(spark, odd):
     assert back.columns == loads.LAYOUT_COLUMNS
 
 
+def test_layout_write_keeps_blank_labels(spark, odd, scratch):
+    raw = spark.read.parquet(f"{odd}/listing_raw.parquet")
+    raw = raw.withColumn("transaction_type", F.when(F.col("listing_id") % 2 == 0, "").otherwise(F.col("transaction_type")))
+    raw.write.parquet(f"{scratch}/listing_raw.parquet")
+    back = loads.silver_layout_write(spark, scratch, load_date="2026-01-01", uri=f"{scratch}/layout")
+    silver = loads.L.to_silver(loads.raw_listings(spark, scratch), "2026-01-01").select(*loads.LAYOUT_COLUMNS)
+    assert back.where("transaction_type = ''").count() > 0
+    assert normalise(back.collect()) == normalise(silver.collect())
+
+
+def test_retry_on_a_later_day_after_a_stop_before_the_journal(spark, odd, scratch, monkeypatch):
+    """The run dies after its rows are committed; the next day's run repeats nothing,
+    and the journal jobs agree with what was loaded."""
+    for name in ("listing_raw", "feed_file"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    spark.createDataFrame([], J.JOURNAL_DDL).write.parquet(f"{scratch}/load_journal.parquet")
+    state, end = f"{scratch}/state", loads.end_attempts
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(loads, "end_attempts", stop)
+    with pytest.raises(KeyboardInterrupt):
+        loads.file_restart_load(spark, scratch, "2026-01-01", state)
+    monkeypatch.setattr(loads, "end_attempts", end)
+    rows = loads.file_restart_load(spark, scratch, "2026-01-02", state)
+    bulk = spark.read.parquet(f"{odd}/feed_file.parquet").where("channel = 'bulk'").select("file_id").distinct()
+    expected = spark.read.parquet(f"{odd}/listing_raw.parquet").where("listing_id > 0").join(bulk, "file_id", "left_semi").count()
+    assert rows.count() == expected and {r[0] for r in rows.select("eventdate").distinct().collect()} == {"2026-01-01"}
+
+    J.read_journal(spark, f"{state}/journal").write.parquet(f"{scratch}/after/load_journal.parquet")
+    spark.read.parquet(f"{odd}/feed_file.parquet").write.parquet(f"{scratch}/after/feed_file.parquet")
+    spark.read.parquet(f"{odd}/listing_raw.parquet").write.parquet(f"{scratch}/after/listing_raw.parquet")
+    assert operations.pending_file_loads(spark, f"{scratch}/after").where("channel = 'bulk'").isEmpty()
+    assert operations.stalled_load_runs(spark, f"{scratch}/after").isEmpty()
+    assert loads.file_restart_load(spark, f"{scratch}/after", "2026-01-03").isEmpty()
+
+
 def test_failed_checks_block_only_when_asked(spark, odd, scratch):
     rows = loads.raw_to_silver(spark, odd, load_date="2026-03-01", silver_uri=f"{scratch}/s1", events_root=f"{scratch}/e1")
     assert rows.count() > 0

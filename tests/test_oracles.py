@@ -38,10 +38,6 @@ def test_job_matches_reference_sql(spark, request, folder, module, name):
     assert_same(job(spark, root), sql, root)
 
 
-def test_history_start_city_pairs(spark, sf0001):
-    assert_same(gold.price_history_start_city(spark, sf0001), gold.PRICE_HISTORY_START_CITY_SQL, sf0001)
-
-
 @pytest.mark.parametrize("job, sql", [(loads.raw_to_silver, loads.RAW_TO_SILVER_SQL), (loads.file_restart_load, loads.FILE_RESTART_LOAD_SQL)])
 def test_dated_loads(spark, odd, job, sql):
     assert_same(job(spark, odd, load_date="2026-02-03"), sql.replace("{load_date}", "2026-02-03"), odd)

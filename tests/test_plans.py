@@ -88,11 +88,11 @@ def test_hot_key_results_stay_whole(spark):
     latest = latest_per_key(df, "listing_id", latest_first(F.to_date("day")), ["day", "price"])
     assert latest.count() == 1121
     assert latest.where("listing_id = 1").first()["day"] == "2024-01-28"
-    numbered = number_rows(df, ["listing_id", "day", "price"], "id", small_limit=0, partitions=6)
+    numbered = number_rows(df, ["listing_id", "day", "price"], "id", partitions=6)
     assert numbered.count() == len(hot) + len(cold)
     assert numbered.select("id").distinct().count() == len(hot) + len(cold)
     distinct = df.distinct()
-    paired = with_neighbour(distinct, ["listing_id"], ["day"], ["price"], small_limit=0, partitions=6)
+    paired = with_neighbour(distinct, ["listing_id"], ["day"], ["price"], partitions=6)
     first_hot = paired.where("listing_id = 1 AND day = '2024-01-01'").first()
     assert first_hot["prev_price"] is None
     assert paired.where("listing_id = 1 AND day = '2024-01-02'").first()["prev_price"] == 10

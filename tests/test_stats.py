@@ -13,7 +13,7 @@ def test_exact_median_matches_pandas(spark, limit):
     rows += [(f"g{i % 7}", float(i)) for i in range(1800)]
     rows += [(None, 5.0), (None, 7.0), ("empty", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.median for r in exact_median(df, ["g"], "v", small_limit=limit, partitions=5).collect()}
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", partitions=5).collect()}
     frame = pd.DataFrame(rows, columns=["g", "v"])
     want = frame.dropna(subset=["v"]).groupby(frame.g.fillna("<null>")).v.median().to_dict()
     want = {None if k == "<null>" else k: v for k, v in want.items()}

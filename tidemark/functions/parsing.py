@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-PLAIN_DECIMAL_PATTERN = r"^ *-?[0-9]+(\.[0-9]+)? *$"
+PLAIN_DECIMAL_PATTERN = r"^ *-?[0-9]+(\.[0-9]+)? *\z"
 
 
 def _col(c) -> Column:

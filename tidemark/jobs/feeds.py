@@ -17,7 +17,7 @@ from tidemark.sources.tables import read_table
 def ingest_csv_feed(spark: SparkSession, lines: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
     """Parse CSV lines into good typed rows and a quarantine, written in one pass
     under ``target`` (``status=good`` and ``status=bad``), and read back."""
-    classified = classify_records(assemble_records(lines))
+    classified = classify_records(assemble_records(lines), lines)
     status = F.when(F.col("reason").isNull(), "good").otherwise("bad")
     classified.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(target)
     stored = spark.read.parquet(target)

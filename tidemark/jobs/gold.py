@@ -9,11 +9,10 @@ from tidemark.functions import iso_date, plain_decimal
 from tidemark.jobs.silver import silver_rows
 from tidemark.jobs.sql import CONFORMED_CTE, SILVER_CTE
 from tidemark.operators.enrichment import match_postal_area
-from tidemark.operators.ids import expand_blocks, file_row_ids
 from tidemark.operators.stats import exact_median
 from tidemark.plans import listing as L
 from tidemark.quality.constraints import star_violations
-from tidemark.sources.tables import read_table, read_table_with_positions
+from tidemark.sources.tables import read_table
 
 
 def _dimensions(silver: DataFrame):
@@ -49,11 +48,10 @@ def gold_price_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def property_fact_per_row(spark: SparkSession, root: str) -> DataFrame:
-    """The fact at one row per silver row; the id of a row is derived from where it
-    is stored (file and position), so no row is shuffled to number it."""
-    raw = file_row_ids(read_table_with_positions(spark, root, "listing_raw"), "source_file", "source_row", "row_locator")
-    silver = L.to_silver(raw, None, keep=["row_locator"])
-    return L.property_fact_per_row(silver, *_dimensions(silver), locator="row_locator")
+    """The fact at one row per silver row, numbered by the rows' values, so the ids
+    don't depend on how the feed is stored."""
+    silver = silver_rows(spark, root)
+    return L.property_fact_per_row(silver, *_dimensions(silver))
 
 
 def listing_counts_by_type(spark: SparkSession, root: str) -> DataFrame:
@@ -101,26 +99,6 @@ def department_market_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def price_history_start_city(spark: SparkSession, root: str) -> DataFrame:
-    """The price history shape that pairs each observation with every listing sharing
-    its start date and city (equal text, 'unknown' included).
-
-    Both sides are reduced to distinct values with counts before the equi-join,
-    and the pairs are generated from those counts in bounded chunks, so no
-    (start_date, city) group is ever gathered in one task.  The output still
-    grows with the square of the group sizes.
-    """
-    silver = silver_rows(spark, root)
-    keys = ["start_date", "city"]
-    observed = silver.groupBy(*keys, "change_date", "price").agg(F.count(F.lit(1)).alias("__r"))
-    partners = silver.groupBy(*keys, "listing_id").agg(F.count(F.lit(1)).alias("__p"))
-    pairs = observed.join(partners, keys).withColumn("__n", F.col("__r") * F.col("__p")).withColumn("__first", F.lit(1))
-    expanded = expand_blocks(pairs, "__first", "__n", "__k")
-    return expanded.select(
-        F.col("listing_id").alias("property_listing_id"), "change_date", F.col("price").alias("change_price")
-    )
-
-
 def price_per_sqm_by_city_month(spark: SparkSession, root: str) -> DataFrame:
     """Median sale price per square metre per city (trimmed, upper-cased) and month."""
     silver = silver_rows(spark, root)
@@ -229,11 +207,6 @@ SELECT department_code, count(*) AS properties,
 FROM enriched e JOIN tt ON tt.id_transaction_type = e.id_transaction_type
 GROUP BY department_code
 """
-PRICE_HISTORY_START_CITY_SQL = f"""
-WITH {SILVER_CTE}
-SELECT p.listing_id AS property_listing_id, r.change_date, r.price AS change_price
-FROM silver r JOIN silver p ON r.start_date = p.start_date AND r.city = p.city
-"""
 PRICE_PER_SQM_BY_CITY_MONTH_SQL = f"""
 WITH {SILVER_CTE}, {CONFORMED_CTE}
 SELECT upper(trim(city)) AS city, strftime(change_day, '%Y-%m') AS month, count(*) AS observations,

@@ -3,7 +3,6 @@ loads, and the silver-to-gold publish."""
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,13 +12,13 @@ from pyspark.sql import functions as F
 from tidemark.jobs.silver import raw_listings, today
 from tidemark.jobs.sql import SILVER_CTE
 from tidemark.plans import listing as L
-from tidemark.plans.journal import append_entries, pending_files, read_journal
+from tidemark.plans.journal import begin_attempts, end_attempts, pending_files, read_journal
 from tidemark.plans.runner import Job, run_jobs
 from tidemark.quality.checks import raw_listing_suite, silver_listing_suite
 from tidemark.quality.constraints import raise_on_violations, star_violations
 from tidemark.quality.suite import raise_on_failure, rule_events
 from tidemark.schemas import SILVER_COLUMNS, SILVER_DDL
-from tidemark.session import work_folder
+from tidemark.session import checkpoint_root, path_exists, work_folder
 from tidemark.sinks.events import write_events
 from tidemark.sinks.parquet import write_partitioned
 from tidemark.sources.tables import read_table
@@ -101,46 +100,49 @@ LAYOUT_COLUMNS = ["listing_tech_id", "listing_id", "city", "price", "transaction
 
 
 def silver_layout_write(spark: SparkSession, root: str, load_date: str | None = None, uri: str | None = None,
-                        files_per_partition: int = 2, mode: str = "overwrite") -> DataFrame:
+                        files_per_partition: int | None = None, mode: str = "overwrite") -> DataFrame:
     """Silver written with a column subset, partitioned by transaction_type then
-    eventdate, at most ``files_per_partition`` files each; read back."""
+    eventdate, at most ``files_per_partition`` files each if given; read back."""
     day = load_date or today()
     target = uri or work_folder(spark, "silver_layout")
     silver = L.to_silver(raw_listings(spark, root), day)
     write_partitioned(silver, target, ["transaction_type", "eventdate"], mode=mode,
-                      files_per_partition=files_per_partition, columns=LAYOUT_COLUMNS)
+                      files_per_partition=files_per_partition, columns=LAYOUT_COLUMNS, rebalance=True)
     back = spark.read.schema(
         "listing_tech_id string, listing_id bigint, city string, price decimal(14,2), transaction_type string, eventdate string"
     ).parquet(target)
-    return back.select(*LAYOUT_COLUMNS)
+    # A directory can't be named by a blank label, so it comes back as NULL; silver labels are never NULL.
+    return back.withColumn("transaction_type", F.coalesce("transaction_type", F.lit(""))).select(*LAYOUT_COLUMNS)
 
 
 def load_pending_files(spark: SparkSession, raw: DataFrame, files: DataFrame, journal: DataFrame, journal_uri: str,
-                       silver_uri: str, load_date: str, run_id: str | None = None) -> list[int]:
-    """Load the bulk files that have no successful silver load yet.
+                       silver_uri: str, load_date: str, run_id: str | None = None) -> DataFrame:
+    """Load the bulk files that have no successful silver load yet; returns their ids.
 
-    A 'running' entry per file is appended before the write and an 'ok' entry
-    only after the rows are committed; on error a 'failed' entry is appended
-    and the error propagates.  Rows go to partitions (eventdate, file_id), so
-    retrying a file replaces its rows instead of adding them again.
+    Each file's attempt is journaled as running before the write and as ok only
+    after the rows are committed; on error it is journaled as failed and the error
+    propagates.  Rows go to partitions (eventdate, file_id), and a file whose rows a
+    stopped run left in silver keeps that load date, so a retry replaces them.
     """
-    run = run_id or str(uuid.uuid4())
     todo = pending_files(files.where(F.col("channel") == "bulk").select("file_id"), journal, "silver")
-    file_ids = sorted(r["file_id"] for r in todo.collect())
-    if not file_ids:
-        return []
-    started = dt.datetime.now(dt.timezone.utc)
-    append_entries(spark, journal_uri, run, file_ids, "silver", "running", started, None)
+    entries = begin_attempts(todo, journal_uri, run_id or str(uuid.uuid4()), "silver")
+    ids = entries.select("file_id")
+    if ids.isEmpty():
+        return ids
     try:
-        rows = L.to_silver(raw.where(F.col("file_id").isin(file_ids)), load_date)
+        rows = L.to_silver(raw.join(ids, "file_id", "left_semi"), load_date)
+        if path_exists(spark, silver_uri):
+            checkpoint_root(spark)
+            dates = read_silver(spark, silver_uri).groupBy("file_id").agg(F.min("eventdate").alias("kept_date"))
+            dates = dates.join(ids, "file_id", "left_semi").checkpoint()
+            kept = F.coalesce("kept_date", "eventdate")
+            rows = rows.join(dates, "file_id", "left").withColumn("eventdate", kept).select(*SILVER_COLUMNS)
         write_partitioned(rows, silver_uri, ["eventdate", "file_id"])
     except Exception:
-        finished = dt.datetime.now(dt.timezone.utc)
-        append_entries(spark, journal_uri, run, file_ids, "silver", "failed", started, finished)
+        end_attempts(entries, journal_uri, "failed")
         raise
-    finished = dt.datetime.now(dt.timezone.utc)
-    append_entries(spark, journal_uri, run, file_ids, "silver", "ok", started, finished)
-    return file_ids
+    end_attempts(entries, journal_uri, "ok")
+    return ids
 
 
 def file_restart_load(spark: SparkSession, root: str, load_date: str | None = None, state_uri: str | None = None) -> DataFrame:
@@ -155,8 +157,9 @@ def file_restart_load(spark: SparkSession, root: str, load_date: str | None = No
     pending_at_start = pending_files(files.where(F.col("channel") == "bulk").select("file_id"), given, "silver")
     journal = given.unionByName(read_journal(spark, journal_uri))
     load_pending_files(spark, raw_listings(spark, root), files, journal, journal_uri, silver_uri, day)
-    written = spark.read.schema(SILVER_DDL).parquet(silver_uri).where(F.col("eventdate") == F.lit(day))
-    return written.join(pending_at_start, "file_id", "left_semi").select(*SILVER_COLUMNS)
+    if not path_exists(spark, silver_uri):
+        return spark.createDataFrame([], SILVER_DDL).select(*SILVER_COLUMNS)
+    return read_silver(spark, silver_uri).join(pending_at_start, "file_id", "left_semi").select(*SILVER_COLUMNS)
 
 
 def publish_gold(spark: SparkSession, silver: DataFrame, gold_uri: str, events_root: str | None = None,

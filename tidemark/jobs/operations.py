@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import iso_date
 from tidemark.jobs.silver import raw_listings
 from tidemark.operators.history import with_neighbour
+from tidemark.plans.journal import attempts
 from tidemark.sources.tables import read_table
 
 EVENT_KEY = ["run_id", "expectation_type", "column_name"]
@@ -23,13 +24,13 @@ def distinct_events(spark: SparkSession, root: str) -> DataFrame:
 def pending_file_loads(spark: SparkSession, root: str) -> DataFrame:
     """Delivered files without a successful silver load, with their last attempt."""
     files = read_table(spark, root, "feed_file").select("file_id", "channel", "feed_date")
-    journal = read_table(spark, root, "load_journal").where(F.col("layer") == "silver").dropDuplicates(["run_id"])
-    attempts = journal.groupBy("file_id").agg(
+    journal = attempts(read_table(spark, root, "load_journal").where(F.col("layer") == "silver"))
+    by_file = journal.groupBy("file_id").agg(
         F.count_distinct("run_id").alias("attempts"),
         F.max(F.struct("started_at", "run_id", "status")).alias("__last"),
         F.max((F.col("status") == "ok").cast("int")).alias("__ok"),
     )
-    joined = files.join(attempts, "file_id", "left").where(F.coalesce(F.col("__ok"), F.lit(0)) == 0)
+    joined = files.join(by_file, "file_id", "left").where(F.coalesce(F.col("__ok"), F.lit(0)) == 0)
     return joined.select(
         "file_id",
         "channel",
@@ -43,10 +44,10 @@ def pending_file_loads(spark: SparkSession, root: str) -> DataFrame:
 def stalled_load_runs(spark: SparkSession, root: str) -> DataFrame:
     """Attempts left running and never followed by a later successful load of the
     same file and layer."""
-    journal = read_table(spark, root, "load_journal")
+    journal = attempts(read_table(spark, root, "load_journal"))
     running = journal.where((F.col("status") == "running") & F.col("finished_at").isNull()).select(
         "run_id", "file_id", "layer", "started_at"
-    ).dropDuplicates(["run_id"])
+    )
     last_ok = journal.where(F.col("status") == "ok").groupBy("file_id", "layer").agg(F.max("started_at").alias("__ok"))
     joined = running.join(last_ok, ["file_id", "layer"], "left")
     return joined.where(F.col("__ok").isNull() | (F.col("__ok") <= F.col("started_at"))).select(

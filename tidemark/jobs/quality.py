@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import iso_date
+from tidemark.jobs import feeds
 from tidemark.jobs.loads import read_snapshot
 from tidemark.jobs.silver import raw_listings, silver_rows, today
 from tidemark.plans.listing import to_silver
 from tidemark.sinks.parquet import write_partitioned
 from tidemark.operators.stats import exact_median
 from tidemark.quality.checks import catalogue_rules, raw_listing_suite, rule_results, silver_listing_suite
-from tidemark.quality.rules import Rule
+from tidemark.quality.aggregates import most_common
+from tidemark.quality.rules import Rule, has_json_structure
 from tidemark.quality.suite import events_only, rule_events, top_values
 from tidemark.schemas import LISTING_TABLE_COLUMNS, RAW_LISTING_COLUMNS
 from tidemark.session import work_folder
@@ -109,6 +111,64 @@ def repeated_rows_by_feed_month(spark: SparkSession, root: str) -> DataFrame:
     return monthly.withColumn("repeated_share", F.col("repeated_rows") / F.col("rows"))
 
 
+def repeated_rows_by_sender(spark: SparkSession, root: str) -> DataFrame:
+    """Per sender of the bulk files: rows, rows that repeat an earlier row of the same
+    file exactly, and their share.  Files without a known sender count together."""
+    copies = raw_listings(spark, root).groupBy(*LISTING_TABLE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    per_file = copies.groupBy("file_id").agg(F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("repeated"))
+    by_sender = per_file.join(read_table(spark, root, "feed_sender").dropDuplicates(["file_id"]), "file_id", "left").groupBy("sender")
+    totals = by_sender.agg(F.sum("rows").alias("total_rows"), F.sum("repeated").alias("repeated_rows"))
+    return totals.withColumn("repeated_share", F.col("repeated_rows") / F.col("total_rows"))
+
+
+def multi_column_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rules over several columns: declared against received rows in both channels, and
+    areas, type pairs and labels of silver rows."""
+    counts = feeds.feed_reconciliation(spark, root)
+    pair = lambda name, a, b, **kw: Rule(name, None, {"column_A": a, "column_B": b, **kw})
+    results = [
+        rule_results(counts.where("channel = 'bulk'"), [pair("expect_column_pair_values_to_be_equal", "declared_rows", "actual_rows")]),
+        rule_results(counts.where("channel = 'agency'"), [Rule("expect_multicolumn_sum_to_equal", None, {
+            "column_list": ["actual_rows"], "sum_total": "declared_rows"})]),
+        rule_results(silver_rows(spark, root), [
+            pair("expect_column_pair_values_A_to_be_greater_than_B", "site_area", "terrace_area"),
+            pair("expect_column_pair_values_to_be_in_set", "transaction_type", "is_furnished", value_pairs_set=[
+                ("SELL", "false"), ("RENT", "true"), ("RENT", "false"), ("LIFE_ANNUITY", "false")]),
+            Rule("expect_select_column_values_to_be_unique_within_record", None, {
+                "column_list": ["transaction_type", "item_type", "item_subtype"]}),
+        ]),
+    ]
+    columns = ["expectation_type", "evaluated_count", "unexpected_count", "unexpected_percent", "success"]
+    return results[0].unionByName(results[1]).unionByName(results[2]).select(*columns)
+
+
+USUAL_VALUES = {
+    "transaction_type": ["TRANSACTION_TYPE.SELL", "TRANSACTION_TYPE.RENT"],
+    "item_type": ["ITEM_TYPE.APARTMENT", "ITEM_TYPE.HOUSE"],
+    "has_garden": ["true", "false"],
+}
+
+
+def mode_in_set_rule(spark: SparkSession, root: str) -> DataFrame:
+    """The most common raw label or flag of three columns against the usual ones."""
+    raw = raw_listings(spark, root)
+    found = [most_common(raw, c, usual).select(F.lit(c).alias("column_name"), "*") for c, usual in USUAL_VALUES.items()]
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+PARAMETER_STRUCTURE = {
+    "min_value": "number", "max_value": "number", "regex": "string", "strftime_format": "string", "value_set": "strings",
+}
+
+
+def json_struct_rule(spark: SparkSession, root: str) -> DataFrame:
+    """Per rule of the catalogue: parameter texts that aren't a JSON object of the declared structure."""
+    given = read_table(spark, root, "check_rule").where(F.col("rule_kwargs").isNotNull())
+    bad = F.count_if(~has_json_structure(F.col("rule_kwargs"), PARAMETER_STRUCTURE))
+    rows = given.groupBy("rule").agg(F.count(F.lit(1)).alias("evaluated_count"), bad.alias("unexpected_count"))
+    return rows.withColumn("success", F.col("unexpected_count") == 0)
+
+
 def not_null_rule(spark: SparkSession, root: str) -> DataFrame:
     """Not-null counts of every raw column from one aggregation."""
     rules = [Rule("expect_column_values_to_not_be_null", c) for c in LISTING_TABLE_COLUMNS]
@@ -149,7 +209,7 @@ def zipcode_regex_rule(spark: SparkSession, root: str) -> DataFrame:
 def offending_value_samples(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The most frequent zipcodes failing the strict five-digit pattern, at most ``k``."""
     raw = raw_listings(spark, root)
-    bad = raw.where(F.col("zipcode").isNotNull() & ~F.col("zipcode").rlike(r"^\d{5}$"))
+    bad = raw.where(F.col("zipcode").isNotNull() & ~F.col("zipcode").rlike(r"^\d{5}\z"))
     counts = bad.groupBy(F.lit("zipcode").alias("rule"), F.col("zipcode").alias("value")).agg(
         F.count(F.lit(1)).alias("value_count")
     )

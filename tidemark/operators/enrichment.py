@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import broadcast_if_small
-
 
 def match_postal_area(properties: DataFrame, postal: DataFrame, zipcode: str = "zipcode", city: str = "city") -> DataFrame:
     """Attach the postal area whose zipcode equals the trimmed property zipcode and
@@ -14,8 +12,7 @@ def match_postal_area(properties: DataFrame, postal: DataFrame, zipcode: str = "
     matches the smallest area_id wins, with none the postal fields are NULL.
 
     The reference table is reduced to one row per match key first, so the
-    join is a left join with at most one partner per property.  The reduced
-    reference is broadcast when a count shows it is small.
+    join is a left join with at most one partner per property.
     """
     best = (
         postal.groupBy(F.col("zipcode").alias("__zip"), F.lower(F.col("city")).alias("__city"))
@@ -23,4 +20,4 @@ def match_postal_area(properties: DataFrame, postal: DataFrame, zipcode: str = "
         .select("__zip", "__city", "__a.*")
     )
     keyed = properties.withColumn("__zip", F.trim(F.col(zipcode))).withColumn("__city", F.lower(F.trim(F.col(city))))
-    return keyed.join(broadcast_if_small(best), ["__zip", "__city"], "left").drop("__zip", "__city")
+    return keyed.join(best, ["__zip", "__city"], "left").drop("__zip", "__city")

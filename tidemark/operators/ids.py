@@ -3,15 +3,11 @@
 ``row_number()`` over an unpartitioned window sends every row to one task.  At
 scale we instead range-partition the distinct keys (Spark samples the keys to
 balance the ranges), number rows inside each range with
-``monotonically_increasing_id``, cut the lineage with a reliable checkpoint so
+``monotonically_increasing_id``, store them in the shared work folder so that
 the numbering is computed exactly once, and add each range's offset from a
 table with one row per range.  Repeated keys are first reduced to one row with
 a multiplicity, so a hot key costs one row, and expanded again in bounded
 chunks when the caller needs one id per input row.
-
-Small inputs, where the distinct key count is checked to be below
-``small_limit``, take a single-partition window instead: the bound is proven by
-the count, and it saves the checkpoint round trip.
 """
 
 from __future__ import annotations
@@ -21,9 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root, default_partitions
+from tidemark.session import default_partitions, work_folder
 
-SMALL_LIMIT = 200_000
 EXPAND_CHUNK = 100_000
 
 
@@ -37,7 +32,6 @@ def dense_ids(
     id_column: str,
     weight: str | None = None,
     start: int = 1,
-    small_limit: int = SMALL_LIMIT,
     partitions: int | None = None,
 ) -> DataFrame:
     """Number the rows of ``keys`` (distinct in ``order_by``) in ascending order.
@@ -51,35 +45,23 @@ def dense_ids(
     if id_column in reserved or reserved & set(keys.columns):
         raise ValueError(f"column names {sorted(reserved)} are used internally")
     w = F.col(weight) if weight else F.lit(1)
-    spark = keys.sparkSession
-    kept = keys.persist()
-    total = kept.count()
-    if total <= small_limit:
-        window = Window.orderBy(*_order(order_by))
-        if weight:
-            before = F.coalesce(F.sum(w).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        else:
-            before = F.row_number().over(window) - 1
-        # Keep the numbered rows, not just the keys, so every later use reads the
-        # cached ids instead of running the window again.
-        return kept.withColumn(id_column, (before + F.lit(start)).cast("bigint")).persist()
-    checkpoint_root(spark)
-    n = partitions or max(default_partitions(spark), 1)
+    ranges = [partitions] if partitions else []
     ranged = (
-        kept.repartitionByRange(n, *_order(order_by))
+        keys.repartitionByRange(*ranges, *_order(order_by))
         .sortWithinPartitions(*_order(order_by))
         .withColumn("__dense_part", F.spark_partition_id())
         .withColumn("__dense_pos", F.monotonically_increasing_id())
         .withColumn("__dense_w", w.cast("bigint"))
-        .checkpoint(eager=True)
     )
-    kept.unpersist()
+    folder = work_folder(keys.sparkSession, "dense_ids")
+    ranged.write.parquet(folder)
+    ranged = keys.sparkSession.read.schema(ranged.schema).parquet(folder)
     per_part = ranged.groupBy("__dense_part").agg(F.sum("__dense_w").alias("__dense_size"))
     offsets = per_part.withColumn(
         "__dense_offset",
         F.coalesce(F.sum("__dense_size").over(Window.orderBy("__dense_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("__dense_part", "__dense_offset")
-    # One row per range partition: the size of this table is bounded by ``n``.
+    # One row per range partition.
     joined = ranged.join(F.broadcast(offsets), "__dense_part")
     if weight:
         local = Window.partitionBy("__dense_part").orderBy("__dense_pos").rowsBetween(Window.unboundedPreceding, -1)
@@ -115,30 +97,7 @@ def expand_blocks(df: DataFrame, first: str, size: str, id_column: str, chunk: i
     chunks = df.withColumn(
         "__chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(size) - 1) / chunk).cast("bigint")))
     )
-    big = df.where(F.col(size) > chunk).limit(1).count() > 0
-    if big:
-        chunks = chunks.repartition(default_partitions(df.sparkSession), first, "__chunk")
+    chunks = chunks.repartition(default_partitions(df.sparkSession), *df.columns, "__chunk")
     lo = F.col(first) + F.col("__chunk") * chunk
     hi = F.least(F.col(first) + F.col(size) - 1, lo + chunk - 1)
     return chunks.withColumn(id_column, F.explode(F.sequence(lo, hi))).drop("__chunk", first, size)
-
-
-ROW_BITS = 40
-
-
-def file_row_ids(df: DataFrame, path: str, row_index: str, id_column: str) -> DataFrame:
-    """A unique bigint per row from where the row is stored: the rank of its file
-    path among the input's files, shifted left by 40 bits, plus its row index in
-    the file.  Nothing depends on partitioning, and only the small table of
-    distinct file paths is ranked, so no data row is shuffled.
-
-    ``path`` and ``row_index`` come from a file scan's hidden ``_metadata``
-    column (``_metadata.file_path``, ``_metadata.row_index``).
-    """
-    files = df.select(F.col(path)).distinct()
-    ranked = dense_ids(files, [path], "__file_rank", start=0)
-    # One row per input file: AQE broadcasts it when its measured size allows.
-    joined = df.join(ranked, path)
-    return joined.withColumn(
-        id_column, F.shiftleft(F.col("__file_rank"), ROW_BITS) + F.col(row_index)
-    ).drop("__file_rank")

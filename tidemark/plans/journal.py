@@ -13,12 +13,30 @@ JOURNAL_DDL = (
 )
 
 
-def append_entries(spark: SparkSession, journal_uri: str, run_id: str, file_ids, layer: str, status: str,
-                   started_at: dt.datetime, finished_at: dt.datetime | None) -> None:
-    """Append one journal row per file (the file list is a driver-side work list)."""
-    rows = [(run_id, int(f), layer, status, started_at, finished_at) for f in file_ids]
-    if rows:
-        spark.createDataFrame(rows, JOURNAL_DDL).coalesce(1).write.mode("append").parquet(journal_uri)
+def begin_attempts(files: DataFrame, journal_uri: str, run: str, layer: str) -> DataFrame:
+    """Append a running attempt per file and return those entries as written: the
+    work list of this run, whatever the journal says later."""
+    entries = files.select(
+        F.concat(F.lit(f"{run}-"), F.col("file_id")).alias("run_id"), "file_id", F.lit(layer).alias("layer"),
+        F.lit("running").alias("status"), F.lit(dt.datetime.now(dt.timezone.utc)).alias("started_at"),
+        F.lit(None).cast("timestamp").alias("finished_at"),
+    )
+    entries.write.mode("append").parquet(journal_uri)
+    written = read_journal(files.sparkSession, journal_uri)
+    return written.where(F.col("run_id").startswith(f"{run}-") & (F.col("status") == "running"))
+
+
+def end_attempts(entries: DataFrame, journal_uri: str, status: str) -> None:
+    """Append the end of each attempt under its own run id."""
+    ended = entries.withColumn("status", F.lit(status)).withColumn("finished_at", F.lit(dt.datetime.now(dt.timezone.utc)))
+    ended.write.mode("append").parquet(journal_uri)
+
+
+def attempts(journal: DataFrame) -> DataFrame:
+    """One row per attempt (run id): its end where the journal has one, else its start."""
+    names = [c.split()[0] for c in JOURNAL_DDL.split(", ")]
+    last = F.max(F.struct("finished_at", *[c for c in names if c not in ("finished_at", "run_id")])).alias("last")
+    return journal.groupBy("run_id").agg(last).select(*[F.col(c if c == "run_id" else f"last.{c}") for c in names])
 
 
 def read_journal(spark: SparkSession, journal_uri: str) -> DataFrame:

@@ -126,20 +126,11 @@ def typed_fact_rows(silver: DataFrame, transaction_types, item_types, item_sub_t
     return _with_label_ids(conform_types(silver), transaction_types, item_types, item_sub_types)
 
 
-def property_fact_per_row(silver: DataFrame, transaction_types, item_types, item_sub_types, locator: str | None = None,
-                          **kwargs) -> DataFrame:
-    """The fact at one row per silver row: labels as ids through inner lookups and
-    a unique id per row that does not depend on partitioning.
-
-    With ``locator`` (a unique bigint per row, e.g. from
-    :func:`tidemark.operators.ids.file_row_ids`) that value is the id and no
-    row moves.  Without it, rows are numbered by their values, equal rows
-    getting consecutive ids, which needs a shuffle of all rows.
-    """
+def property_fact_per_row(silver: DataFrame, transaction_types, item_types, item_sub_types, **kwargs) -> DataFrame:
+    """The fact at one row per silver row: labels as ids through inner lookups, rows
+    numbered by their values, equal rows getting consecutive ids."""
     typed = typed_fact_rows(silver, transaction_types, item_types, item_sub_types)
     value_columns = [c for c in GOLD_PROPERTY_COLUMNS if c != "id_property"]
-    if locator is not None:
-        return typed.select(F.col(locator).cast("bigint").alias("id_property"), *value_columns)
     numbered = number_rows(typed.select("listing_tech_id", *value_columns), ["listing_tech_id", *value_columns], "id_property", **kwargs)
     return numbered.select(*GOLD_PROPERTY_COLUMNS)
 
@@ -171,17 +162,18 @@ def build_gold(silver: DataFrame, persist: bool = False, **kwargs) -> dict[str,
     :func:`release`.  A lost cached block is recomputed from its lineage.
     """
     transaction_types, item_types, item_sub_types = label_dimensions(silver, **kwargs)
-    properties = property_fact(silver, transaction_types, item_types, item_sub_types, **kwargs)
+    with_listing = property_fact(silver, transaction_types, item_types, item_sub_types, **kwargs)
+    history = price_history_rows(silver, with_listing, **kwargs)
+    properties = with_listing.drop("listing_id")
     if persist:
         properties = properties.persist()
-    history = price_history_rows(silver, properties, **kwargs)
     if persist:
         history = history.persist()
     return {
         "transaction_type": transaction_types,
         "item_type": item_types,
         "item_sub_type": item_sub_types,
-        "property": properties.drop("listing_id"),
+        "property": properties,
         "historique_price": history,
     }
 

@@ -52,13 +52,14 @@ def merge(state: DataFrame | None, day_rows: DataFrame, buckets: int) -> DataFra
     )
 
 
-def upsert_day(spark: SparkSession, day_rows: DataFrame, target: str, buckets: int = 16) -> None:
-    """Merge one day's rows into the state table at ``target``."""
+def upsert_day(spark: SparkSession, day_rows: DataFrame, target: str, buckets: int = 16, files: int = 8) -> None:
+    """Merge one day's rows into the state table at ``target``; each bucket is written
+    by up to ``files`` tasks.  A table keeps the number of buckets it began with."""
     state = spark.read.parquet(target) if path_exists(spark, target) else None
     merged = merge(state, day_rows, buckets)
     checkpoint_root(spark)
     merged = merged.checkpoint(eager=True)
-    merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    merged.repartition("bucket", F.pmod(F.xxhash64(F.lit(1), KEY), F.lit(files))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "bucket"
     ).parquet(target)
 

@@ -37,7 +37,8 @@ RANKED = {"expect_column_median_to_be_between", "expect_column_quantile_values_t
 ORDERED = {"expect_column_values_to_be_increasing", "expect_column_values_to_be_decreasing"}
 DISTRIBUTION = {"expect_column_kl_divergence_to_be_less_than", "expect_column_chisquare_to_be_less_than"}
 FUSED_RULES = set(STATISTICS) | SETS
-SIDE_RULES = RANKED | ORDERED | DISTRIBUTION
+MODE = {"expect_column_most_common_value_to_be_in_set"}
+SIDE_RULES = RANKED | ORDERED | DISTRIBUTION | MODE
 AGGREGATE_RULES = FUSED_RULES | SIDE_RULES
 
 
@@ -83,9 +84,26 @@ def side_metric(df: DataFrame, rule: Rule) -> DataFrame:
         return _quantiles(df, rule, qs)
     if name in ORDERED:
         return _ordered(df, rule)
+    if name in MODE:
+        found = most_common(df, rule.column, kw["value_set"])
+        return found.select(F.to_json("observed_values").alias("observed_value"), F.col("success").alias("table_success"))
     return _distribution(df, rule)
 
 
+def most_common(df: DataFrame, column: str, value_set) -> DataFrame:
+    """One row: the most common values of ``column`` (all that tie, in byte order), the
+    rows that hold each, and whether all are in ``value_set``.  NULLs are ignored."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("value")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    top = counts.agg(F.max("n").alias("n"))
+    return counts.join(F.broadcast(top), "n").agg(
+        F.array_sort(F.collect_list("value")).alias("observed_values"),
+        F.coalesce(F.max("n"), F.lit(0)).alias("value_count"),
+        F.coalesce(F.min(F.col("value").isin([str(v) for v in value_set])), F.lit(True)).alias("success"),
+    )
+
+
 def _quantiles(df: DataFrame, rule: Rule, qs) -> DataFrame:
     """Exact quantiles (nearest rank; the median averages the two middle values)."""
     total = F.col("__total")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.quality.rules import Rule, parse_kwargs, rules_for_columns
+from tidemark.quality.rules import Rule, enough_pass, parse_kwargs, rules_for_columns
 from tidemark.quality.suite import rule_metrics
 from tidemark.schemas import RAW_LISTING_COLUMNS
 
@@ -60,7 +60,7 @@ def rule_results(df: DataFrame, rules: Sequence[Rule], names: Sequence[str] | No
     spark = df.sparkSession
     labels = names or [r.column for r in rules]
     info = spark.createDataFrame(
-        [(i, label, r.expectation_type, r.column, float(r.mostly or 1.0)) for i, (r, label) in enumerate(zip(rules, labels))],
+        [(i, label, r.expectation_type, r.column, r.share) for i, (r, label) in enumerate(zip(rules, labels))],
         "rule_key int, name string, expectation_type string, column_name string, mostly double",
     )
     e, u = F.col("evaluated_count"), F.col("unexpected_count")
@@ -72,6 +72,6 @@ def rule_results(df: DataFrame, rules: Sequence[Rule], names: Sequence[str] | No
         "evaluated_count",
         "unexpected_count",
         F.when(e > 0, 100.0 * u / e).alias("unexpected_percent"),
-        F.coalesce(F.col("table_success"), (e == 0) | ((e - u).cast("double") >= F.col("mostly") * e)).alias("success"),
+        F.coalesce(F.col("table_success"), enough_pass(e, u, F.col("mostly"))).alias("success"),
         "observed_value",
     )

@@ -32,6 +32,12 @@ class Rule:
     # For custom rules: a SQL predicate or a function of the table returning a Column.
     predicate: str | Callable[[DataFrame], Column] | None = None
 
+    @property
+    def share(self) -> float:
+        """The share of evaluated rows that must pass: ``mostly``, also if given with the parameters, else all."""
+        given = self.mostly if self.mostly is not None else self.kwargs.get("mostly")
+        return 1.0 if given is None else float(given)
+
     @property
     def key(self) -> str:
         """Identity of the rule application within a suite."""
@@ -49,6 +55,16 @@ def rules_for_columns(expectation_type: str, columns: Sequence[str] | str | None
     return [Rule(expectation_type, c, kwargs, check=check) for c in names]
 
 
+def enough_pass(evaluated: Column, unexpected: Column, share: Column) -> Column:
+    """Whether the share of evaluated rows that pass reaches ``share``; nothing evaluated passes."""
+    return (evaluated == 0) | ((evaluated - unexpected) / evaluated >= share)
+
+
+def to_the_end(regex: str) -> str:
+    """``regex`` with a closing '$' that accepts nothing after it, not even a line break."""
+    return re.sub(r"(?<!\\)\$$", r"\\z", str(regex))
+
+
 @dataclass(frozen=True)
 class RowTest:
     """Row predicates of a row rule; ``samples`` tells whether offending values are listed."""
@@ -89,6 +105,60 @@ def is_json_object(col: Column) -> Column:
     return F.coalesce(F.schema_of_variant(F.try_parse_json(col)).startswith("OBJECT"), F.lit(False))
 
 
+#: Structure name -> pattern of the JSON types that fit it; NULL always does.
+JSON_TYPES = {"number": r"BIGINT|DOUBLE|DECIMAL.*", "string": "STRING", "strings": r"ARRAY<(STRING|VOID)>"}
+
+
+def has_json_structure(col: Column, structure: Mapping[str, str]) -> Column:
+    """True for one JSON object whose fields, where present, have the types that
+    ``structure`` names (number, string or strings); other fields are free."""
+    value = F.try_parse_json(col)
+    # The parser ignores what follows the first value; inside a list and an object nothing may.
+    listed = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    alone = alone & F.try_parse_json(F.concat(F.lit('{"v":'), col, F.lit("}"))).isNotNull()
+    fits = is_json_object(col) & alone
+    for field_name, kind in structure.items():
+        found = F.schema_of_variant(F.try_variant_get(value, f"$.{field_name}", "variant"))
+        fits = fits & (found.isNull() | found.rlike(rf"^(VOID|{JSON_TYPES[kind]})\z"))
+    return fits
+
+
+SEVERAL_COLUMNS = {
+    "expect_column_pair_values_to_be_equal",
+    "expect_column_pair_values_A_to_be_greater_than_B",
+    "expect_column_pair_values_to_be_in_set",
+    "expect_multicolumn_sum_to_equal",
+    "expect_select_column_values_to_be_unique_within_record",
+}
+
+
+def several_columns_test(name: str, kw: Mapping[str, object]) -> RowTest:
+    """Predicates of a rule over several columns: ``column_A`` and ``column_B``, or
+    ``column_list``.  Rows with a NULL in a tested column aren't evaluated."""
+    names = list(kw["column_list"]) if "column_list" in kw else [kw["column_A"], kw["column_B"]]
+    columns = [F.col(c) for c in names]
+    if name == "expect_column_pair_values_to_be_equal":
+        bad = columns[0] != columns[1]
+    elif name == "expect_column_pair_values_A_to_be_greater_than_B":
+        bad = columns[0] < columns[1] if kw.get("or_equal") else columns[0] <= columns[1]
+    elif name == "expect_column_pair_values_to_be_in_set":
+        bad = F.lit(True)
+        for a, b in kw["value_pairs_set"]:
+            bad = bad & ~((columns[0] == F.lit(a)) & (columns[1] == F.lit(b)))
+    elif name == "expect_multicolumn_sum_to_equal":
+        # The total is a number, or the name of the column that holds it.
+        total = kw["sum_total"]
+        bad = sum(columns[1:], columns[0]) != (F.col(total) if isinstance(total, str) else F.lit(total))
+        columns = [*columns, F.col(total)] if isinstance(total, str) else columns
+    else:
+        bad = F.size(F.array_distinct(F.array(*columns))) < len(columns)
+    evaluated = F.lit(True)
+    for c in columns:
+        evaluated = evaluated & c.isNotNull()
+    return RowTest(evaluated, bad, samples=False)
+
+
 def _bounds(col: Column, kwargs: Mapping[str, object]) -> Column:
     """True when ``col`` lies outside the rule's bounds (a missing bound is open)."""
     lo, hi = kwargs.get("min_value"), kwargs.get("max_value")
@@ -109,6 +179,8 @@ def row_test(rule: Rule, df: DataFrame) -> RowTest | None:
         target = F.col(rule.column) if rule.column else None
         evaluated = pred.isNotNull() if target is None else (target.isNotNull() & pred.isNotNull())
         return RowTest(evaluated, ~pred, samples=target is not None)
+    if name in SEVERAL_COLUMNS:
+        return several_columns_test(name, kw)
     if rule.column is None:
         return None
     c = F.col(rule.column)
@@ -118,11 +190,11 @@ def row_test(rule: Rule, df: DataFrame) -> RowTest | None:
     if name == "expect_column_values_to_be_null":
         return RowTest(F.lit(True), c.isNotNull())
     if name == "expect_column_values_to_match_regex":
-        return RowTest(present, ~c.cast("string").rlike(str(kw["regex"])))
+        return RowTest(present, ~c.cast("string").rlike(to_the_end(kw["regex"])))
     if name == "expect_column_values_to_not_match_regex":
-        return RowTest(present, c.cast("string").rlike(str(kw["regex"])))
+        return RowTest(present, c.cast("string").rlike(to_the_end(kw["regex"])))
     if name == "expect_column_values_to_match_regex_list":
-        tests = [c.cast("string").rlike(str(r)) for r in kw["regex_list"]]
+        tests = [c.cast("string").rlike(to_the_end(r)) for r in kw["regex_list"]]
         combined = tests[0]
         for t in tests[1:]:
             combined = (combined & t) if kw.get("match_on", "any") == "all" else (combined | t)
@@ -130,7 +202,7 @@ def row_test(rule: Rule, df: DataFrame) -> RowTest | None:
     if name == "expect_column_values_to_not_match_regex_list":
         combined = F.lit(False)
         for r in kw["regex_list"]:
-            combined = combined | c.cast("string").rlike(str(r))
+            combined = combined | c.cast("string").rlike(to_the_end(r))
         return RowTest(present, combined)
     if name == "expect_column_values_to_be_between":
         return RowTest(present, _bounds(c, kw))
@@ -148,12 +220,15 @@ def row_test(rule: Rule, df: DataFrame) -> RowTest | None:
         return RowTest(present, F.try_parse_json(c.cast("string")).isNull())
     if name == "expect_column_values_to_be_json_object":
         return RowTest(present, ~is_json_object(c.cast("string")))
+    if name == "expect_column_values_to_be_json_with_structure":
+        return RowTest(present, ~has_json_structure(c.cast("string"), kw["structure"]))
     if name == "expect_column_values_to_be_dateutil_parseable":
         return RowTest(present, F.try_to_timestamp(c.cast("string")).isNull())
     return None
 
 
-ROW_RULES = {
+ROW_RULES = SEVERAL_COLUMNS | {
+    "expect_column_values_to_be_json_with_structure",
     "expect_column_values_to_not_be_null",
     "expect_column_values_to_be_null",
     "expect_column_values_to_match_regex",

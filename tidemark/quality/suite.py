@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.quality import aggregates as A
-from tidemark.quality.rules import ROW_RULES, TABLE_RULES, UNIQUE_RULES, Rule, row_test, validate_rule
+from tidemark.quality.rules import ROW_RULES, SEVERAL_COLUMNS, TABLE_RULES, UNIQUE_RULES, Rule, enough_pass, row_test, validate_rule
 from tidemark.schemas import EVENT_COLUMNS
 
 SAMPLE_SIZE = 20
@@ -133,7 +133,7 @@ def _type_name(dtype: T.DataType) -> str:
 
 
 def _missing_column(rule: Rule) -> bool:
-    if rule.predicate is not None:
+    if rule.predicate is not None or rule.expectation_type in SEVERAL_COLUMNS:
         return False
     if rule.expectation_type in ROW_RULES or rule.expectation_type in A.AGGREGATE_RULES:
         return rule.column is None
@@ -293,7 +293,7 @@ def rule_events(
                 r.check,
                 r.expectation_type,
                 r.column,
-                float(r.mostly) if r.mostly is not None else 1.0,
+                r.share,
                 r.expectation_type == "expect_column_values_to_not_be_null" and r.predicate is None,
                 run_ids[r.check],
                 times[r.check],
@@ -315,7 +315,7 @@ def rule_events(
         ),
     )
     e, u = F.col("evaluated_count"), F.col("unexpected_count")
-    row_success = (e == 0) | ((e - u).cast("double") >= F.col("mostly") * e.cast("double"))
+    row_success = enough_pass(e, u, F.col("mostly"))
     success = F.coalesce(F.col("table_success"), row_success)
     is_table = F.col("table_success").isNotNull()
     empty = F.array().cast("array<string>")

@@ -11,7 +11,8 @@ spread over many tasks.
 Records are then parsed with the declared listing schema (never inferred):
 a record is good when it has exactly 23 fields and every non-empty field
 converts to its column type; other records go to a quarantine with their file,
-first line, raw text and the reason.
+first line, raw text and the reason.  A quote that never closes runs to the end of
+its file; such a record is never put together, its lines go to quarantine one by one.
 """
 
 from __future__ import annotations
@@ -22,9 +23,6 @@ from pyspark.sql import functions as F
 from tidemark.schemas import RAW_LISTING_COLUMNS, RAW_LISTING_FIELDS
 
 CHUNK = 4096
-# Records longer than this many lines can only come from an unbalanced quote;
-# they are quarantined without assembling their text.
-MAX_RECORD_LINES = 100_000
 HEADER = ",".join(RAW_LISTING_COLUMNS)
 QUOTED = r'"[^"]*(?:""[^"]*)*"'
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
@@ -33,13 +31,14 @@ CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Drop one trailing carriage return per line and a byte-order mark at the
     start of a file's first line."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.expr("if(endswith(line, '\r'), left(line, length(line) - 1), line)")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     return lines.select("file_id", "line_no", text.alias("line"))
 
 
 def number_records(lines: DataFrame, chunk: int = CHUNK) -> DataFrame:
-    """Add ``record_no`` (1-based within the file) to each cleaned line."""
+    """Add ``record_no`` (1-based within the file) and ``closed`` to each cleaned line;
+    only the last record of a file with an odd number of quotes isn't closed."""
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
     rows = lines.withColumn("__q", quotes).withColumn("__chunk", F.floor((F.col("line_no") - 1) / chunk))
     in_chunk = Window.partitionBy("file_id", "__chunk").orderBy("line_no")
@@ -60,54 +59,48 @@ def number_records(lines: DataFrame, chunk: int = CHUNK) -> DataFrame:
     chunks = chunks.withColumn("__inpar", F.coalesce(F.sum("__parity").over(earlier), F.lit(0)) % 2)
     chunks = chunks.withColumn("__starts", F.when(F.col("__inpar") == 0, F.col("__se")).otherwise(F.col("__so")))
     chunks = chunks.withColumn("__inrec", F.coalesce(F.sum("__starts").over(earlier), F.lit(0)))
-    joined = rows.join(chunks.select("file_id", "__chunk", "__inpar", "__inrec"), ["file_id", "__chunk"])
+    file = Window.partitionBy("file_id")
+    chunks = chunks.withColumn("__open", F.when(F.sum("__parity").over(file) % 2 == 1, F.sum("__starts").over(file)))
+    joined = rows.join(chunks.select("file_id", "__chunk", "__inpar", "__inrec", "__open"), ["file_id", "__chunk"])
     record = F.col("__inrec") + F.when(F.col("__inpar") == 0, F.col("__ce")).otherwise(F.col("__co"))
-    return joined.select("file_id", "line_no", "line", record.alias("record_no"))
+    closed = F.col("__open").isNull() | (record != F.col("__open"))
+    return joined.select("file_id", "line_no", "line", record.alias("record_no"), closed.alias("closed"))
 
 
-def assemble_records(lines: DataFrame, chunk: int = CHUNK, max_lines: int = MAX_RECORD_LINES) -> DataFrame:
-    """One row per record: file_id, record_no, first line_no, line count and text
-    (its lines joined by line feeds)."""
+def assemble_records(lines: DataFrame, chunk: int = CHUNK) -> DataFrame:
+    """One row per closed record: file_id, record_no, first line_no and text (its
+    lines joined by line feeds).  A record that isn't closed has a row per line."""
     numbered = number_records(clean_lines(lines), chunk)
-    sizes = numbered.groupBy("file_id", "record_no").agg(F.count(F.lit(1)).alias("lines"))
-    sized = numbered.join(sizes, ["file_id", "record_no"])
-    normal = sized.where(F.col("lines") <= max_lines)
-    texts = normal.groupBy("file_id", "record_no").agg(
+    alone = F.when(F.col("closed"), F.lit(0)).otherwise(F.col("line_no"))
+    return numbered.groupBy("file_id", "record_no", "closed", alone.alias("__line")).agg(
         F.min("line_no").alias("line_no"),
-        F.first("lines").alias("lines"),
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n"
         ).alias("text"),
-    )
-    long = sized.where(F.col("lines") > max_lines).groupBy("file_id", "record_no").agg(
-        F.min("line_no").alias("line_no"), F.first("lines").alias("lines"), F.lit(None).cast("string").alias("text")
-    )
-    return texts.unionByName(long)
+    ).drop("__line")
 
 
 def _converts(value, kind: str):
     """True when a non-empty text converts to the declared type."""
     if kind in ("bigint", "int"):
-        return value.rlike(r"^-?[0-9]+$") & value.try_cast(kind).isNotNull()
+        return value.rlike(r"^-?[0-9]+\z") & value.try_cast(kind).isNotNull()
     if kind.startswith("decimal"):
         scale = int(kind.split(",")[1].rstrip(")"))
-        pattern = r"^-?[0-9]+$" if scale == 0 else rf"^-?[0-9]+(\.[0-9]{{1,{scale}}})?$"
+        pattern = r"^-?[0-9]+\z" if scale == 0 else rf"^-?[0-9]+(\.[0-9]{{1,{scale}}})?\z"
         return value.rlike(pattern) & value.try_cast(kind).isNotNull()
     return F.lit(True)
 
 
-def classify_records(records: DataFrame) -> DataFrame:
-    """Parse records with the declared schema and mark each good or bad.
+def classify_records(records: DataFrame, lines: DataFrame) -> DataFrame:
+    """Parse the records of ``lines`` with the declared schema and mark each good or bad.
 
     Output: file_id, line_no, text, reason (NULL when good) and the 23 typed
     columns.  The file's first record is its header and is dropped; when the
-    header is not the 23 names joined by ',', all the file's records are bad.
+    first line is not the 23 names joined by ',', all the file's records are bad.
     """
-    headers = records.where(F.col("record_no") == 1).select(
-        "file_id", (F.coalesce(F.col("text"), F.lit("")) == HEADER).alias("__header_ok")
-    )
+    headers = clean_lines(lines.where(F.col("line_no") == 1)).select("file_id", (F.col("line") == HEADER).alias("__header_ok"))
     data = records.where(F.col("record_no") > 1).join(headers, "file_id", "left")
-    outside = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), QUOTED, "")
+    outside = F.regexp_replace(F.col("text"), QUOTED, "")
     fields = F.length(outside) - F.length(F.regexp_replace(outside, ",", "")) + 1
     text_schema = ", ".join(f"`{c}` string" for c in RAW_LISTING_COLUMNS)
     parsed = data.withColumn("__n", fields).withColumn("__f", F.from_csv(F.col("text"), text_schema, CSV_OPTIONS))
@@ -116,7 +109,7 @@ def classify_records(records: DataFrame) -> DataFrame:
         value = F.col(f"__f.`{name}`")
         problems.append(F.when(value.isNotNull() & ~_converts(value, kind), F.lit(f"bad {kind} in {name}")))
     reason = (
-        F.when(F.col("text").isNull(), F.concat(F.lit("unterminated quote over "), F.col("lines").cast("string"), F.lit(" lines")))
+        F.when(~F.col("closed"), F.lit("unterminated quote"))
         .when(~F.coalesce(F.col("__header_ok"), F.lit(False)), F.lit("header mismatch"))
         .when(F.col("__n") != len(RAW_LISTING_COLUMNS), F.concat(F.lit("expected 23 fields, found "), F.col("__n").cast("string")))
         .otherwise(F.coalesce(*problems))
@@ -137,4 +130,6 @@ def quarantine(classified: DataFrame) -> DataFrame:
 
 def records_per_file(records: DataFrame) -> DataFrame:
     """Data records (header excluded) per file, good and bad together."""
-    return records.where(F.col("record_no") > 1).groupBy("file_id").agg(F.count(F.lit(1)).alias("records"))
+    return records.where(F.col("record_no") > 1).groupBy("file_id").agg(
+        (F.count_if("closed") + F.max((~F.col("closed")).cast("int"))).alias("records")
+    )

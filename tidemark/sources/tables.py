@@ -21,14 +21,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in DECLARED:
         reader = reader.schema(DECLARED[name])
     return reader.parquet(table_path(root, name))
-
-
-def read_table_with_positions(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, plus each row's file path (``source_file``) and row
-    index in that file (``source_row``) from the scan's hidden metadata."""
-    df = read_table(spark, root, name)
-    return df.select(
-        "*",
-        df["_metadata.file_path"].alias("source_file"),
-        df["_metadata.row_index"].alias("source_row"),
-    )
