@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import documents
+from tidemark.llm.common import documents, stored
 from tidemark.llm.encode import encoded_lengths
 
 BLOCK = 4096
@@ -28,7 +28,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     task sees more than the blocks or one block's lengths.
     """
     counts = lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents"))
-    counts = counts.withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
+    # Read twice below; stored, so that the texts are encoded once.
+    counts = stored(counts.withColumn("block", F.floor(F.col("n_tokens") / BLOCK)), "lengths")
     blocks = counts.groupBy("block").agg(
         F.sum("documents").alias("d"), F.sum(F.col("documents") * F.col("n_tokens")).alias("t")
     )
