@@ -94,3 +94,14 @@ def test_multi_relation_check_reconciles(spark):
     }
     event = run_flow(spark, flow)["check:reconcile"].first()
     assert (event.unexpected_count, event.success) == (1, False)
+
+
+def test_cached_steps_are_released(spark):
+    flow = {
+        "steps": [{"name": "once", "function": lambda s: s.range(5), "cache": True},
+                  {"name": "twice", "inputs": {"o": "once"}, "sql": "SELECT id * 2 AS id FROM o", "cache": True}],
+        "checks": [{"name": "ids", "input": "twice", "rules": [Rule("expect_column_values_to_not_be_null", "id")]}],
+    }
+    relations = run_flow(spark, flow)
+    assert not any(r.storageLevel.useMemory for r in relations.values())
+    assert relations["twice"].count() == 5 and relations["check:ids"].first().success

@@ -63,8 +63,10 @@ def test_upsert_is_idempotent(spark, odd, scratch):
 def test_silver_to_gold_publishes_consistent_star(spark, odd, scratch):
     gold_uri = f"{scratch}/gold"
     silver = loads.L.to_silver(spark.read.parquet(f"{odd}/listing_raw.parquet"), None)
+    spark.catalog.clearCache()
     counts = {r.table_name: r.row_count for r in loads.publish_gold(spark, silver, gold_uri, block_on_violations=True).collect()}
     again = {r.table_name: r.row_count for r in loads.publish_gold(spark, silver, gold_uri).collect()}
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
     assert counts == again and list(counts) == loads.L.GOLD_TABLES
     assert counts["property"] == silver.select("listing_id").distinct().count()
 

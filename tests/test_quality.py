@@ -308,3 +308,29 @@ def test_catalogue_suite_matches_brute_force(spark, sf001):
         by_check.setdefault(r.check_name, []).append(success)
     for e in events.values():
         assert e.success_overall == all(by_check[e.check_name])
+
+
+def test_unlisted_values_fail_set_and_distribution_rules(spark):
+    df = spark.createDataFrame([("a",)] * 60 + [("b",)] * 40 + [(f"x{i}",) for i in range(3)] + [(None,)], "s string")
+    weights = {"a": 0.6, "b": 0.4}
+    rules = [
+        Rule("expect_column_distinct_values_to_be_in_set", "s", {"value_set": ["a", "b", "c"]}),
+        Rule("expect_column_distinct_values_to_equal_set", "s", {"value_set": ["a", "b"]}),
+        Rule("expect_column_kl_divergence_to_be_less_than", "s", {"weights": weights, "threshold": 0.1}),
+        Rule("expect_column_chisquare_to_be_less_than", "s", {"weights": weights, "threshold": 10}),
+    ]
+    got = [(r.success, r.observed_value) for r in rule_results(df, rules).orderBy("expectation_type").collect()]
+    assert got == [(False, None), (False, '["a","b","x0"]'), (False, '["a","b","x0"]'), (False, None)]
+    listed = rule_results(df.where("s is null or s in ('a', 'b')"), rules).collect()
+    assert all(r.success for r in listed)
+
+
+def test_events_read_the_table_twice(spark, sf0001):
+    """Once for all counts, once for repeated and offending values together."""
+    from tidemark.quality.checks import raw_listing_suite
+    from tidemark.quality.suite import rule_events
+
+    events = rule_events(spark.read.parquet(f"{sf0001}/listing_raw.parquet"), raw_listing_suite(), "listing_raw")
+    events.collect()
+    plan = events._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 2

@@ -69,7 +69,13 @@ def listing_counts_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def star_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     """Primary, unique, not-null and foreign key violations of the built star."""
-    return star_violations(L.build_gold(silver_rows(spark, root), persist=True))
+    gold = L.build_gold(silver_rows(spark, root), persist=True)
+    try:
+        # One row per constraint.
+        violations = star_violations(gold)
+        return spark.createDataFrame(violations.collect(), violations.schema)
+    finally:
+        L.release(gold)
 
 
 def property_postal_enrichment(spark: SparkSession, root: str) -> DataFrame:

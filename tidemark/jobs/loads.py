@@ -172,21 +172,24 @@ def publish_gold(spark: SparkSession, silver: DataFrame, gold_uri: str, events_r
     if events_root:
         write_events(events, events_root)
     gold = L.build_gold(silver, persist=True)
-    if block_on_violations:
-        raise_on_violations(star_violations(gold))
+
     def publish(name: str) -> tuple[str, int]:
         path = f"{gold_uri.rstrip('/')}/{name}"
         gold[name].write.mode("overwrite").parquet(path)
         return name, spark.read.parquet(path).count()
 
     written = {}
-    # Parents before children; tables of one phase do not reference each other.
-    for phase in L.PUBLISH_PHASES:
-        with ThreadPoolExecutor(max_workers=len(phase)) as pool:
-            written.update(pool.map(publish, phase))
+    try:
+        if block_on_violations:
+            raise_on_violations(star_violations(gold))
+        # Parents before children; tables of one phase do not reference each other.
+        for phase in L.PUBLISH_PHASES:
+            with ThreadPoolExecutor(max_workers=len(phase)) as pool:
+                written.update(pool.map(publish, phase))
+    finally:
+        L.release(gold)
+        events.unpersist()
     counts = [(name, written[name]) for name in L.GOLD_TABLES]
-    L.release(gold)
-    events.unpersist()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -16,7 +16,7 @@ from tidemark.operators.stats import exact_median
 from tidemark.quality.checks import catalogue_rules, raw_listing_suite, rule_results, silver_listing_suite
 from tidemark.quality.aggregates import most_common
 from tidemark.quality.rules import Rule, has_json_structure
-from tidemark.quality.suite import events_only, rule_events, top_values
+from tidemark.quality.suite import evaluated, events_only, rule_events, top_values
 from tidemark.schemas import LISTING_TABLE_COLUMNS, RAW_LISTING_COLUMNS
 from tidemark.session import work_folder
 from tidemark.sinks.events import read_events, write_events
@@ -26,7 +26,7 @@ from tidemark.sources.tables import read_table
 def check_events(df, rules, dataset, root=None, run_ids=None, checked_at=None, spark=None):
     """Evaluate ``rules``, write each check's events as NDJSON under ``root`` (when
     given) and return the events with their check names."""
-    events = rule_events(df, rules, dataset, run_ids=run_ids, checked_at=checked_at).persist()
+    events = evaluated(rule_events(df, rules, dataset, run_ids=run_ids, checked_at=checked_at))
     if root is not None:
         write_events(events, root)
     return events
@@ -56,7 +56,7 @@ def silver_check_events(spark: SparkSession, root: str, events_root: str | None
 def event_ndjson_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Raw check events written as NDJSON and read back with the event schema."""
     target = work_folder(spark, "quality_events")
-    events = rule_events(raw_listings(spark, root), raw_listing_suite(), "listing_raw").persist()
+    events = evaluated(rule_events(raw_listings(spark, root), raw_listing_suite(), "listing_raw"))
     paths = write_events(events, target)
     return read_events(spark, paths)
 

@@ -24,7 +24,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.quality.suite import raise_on_failure, rule_events
+from tidemark.quality.suite import evaluated, raise_on_failure, rule_events
 from tidemark.sinks.events import write_events
 from tidemark.sinks.parquet import write_partitioned
 from tidemark.sources.scan import scan
@@ -98,7 +98,7 @@ def _run_check(spark: SparkSession, check: Mapping, relations: Mapping[str, Data
     else:
         df = sql_step(spark, check["sql"], {alias: relations[name] for alias, name in spec.items()})
         dataset = check.get("dataset", check["name"])
-    events = rule_events(df, check["rules"], dataset).persist()
+    events = evaluated(rule_events(df, check["rules"], dataset))
     if check.get("events_root"):
         write_events(events, check["events_root"])
     if check.get("raise_on_failure"):
@@ -107,7 +107,19 @@ def _run_check(spark: SparkSession, check: Mapping, relations: Mapping[str, Data
 
 
 def run_flow(spark: SparkSession, flow: Mapping) -> dict[str, DataFrame]:
-    """Run a flow and return its named relations (check events under ``check:<name>``)."""
+    """Run a flow and return its named relations (check events under ``check:<name>``).
+
+    Cached steps are released when the outputs are written, or the flow fails; the
+    returned relations stay usable and are computed again when read."""
+    cached: list[DataFrame] = []
+    try:
+        return _run_steps(spark, flow, cached)
+    finally:
+        for df in cached:
+            df.unpersist()
+
+
+def _run_steps(spark: SparkSession, flow: Mapping, cached: list[DataFrame]) -> dict[str, DataFrame]:
     relations: dict[str, DataFrame] = {}
     pending_checks = list(flow.get("checks", []))
 
@@ -131,13 +143,13 @@ def run_flow(spark: SparkSession, flow: Mapping) -> dict[str, DataFrame]:
     for step in flow.get("steps", []):
         inputs = _resolve(relations, step.get("inputs"))
         if "sql" in step:
-            result = sql_step(spark, step["sql"], inputs, step.get("cache", False))
+            result = sql_step(spark, step["sql"], inputs)
         else:
             single = inputs is not None and isinstance(step.get("inputs"), str)
             args = next(iter(inputs.values())) if single else inputs
             result = function_step(spark, step["function"], args, step.get("parameters"))
-            if step.get("cache"):
-                result = result.persist()
+        if step.get("cache"):
+            cached.append(result.persist())
         relations[step["name"]] = result
         run_ready_checks()
     if pending_checks:

@@ -57,23 +57,31 @@ def fused_aggregates(rule: Rule, i: int) -> list[Column]:
     c = F.col(rule.column)
     if rule.expectation_type in STATISTICS:
         return [STATISTICS[rule.expectation_type](c).alias(f"__a{i}")]
-    return [F.array_sort(F.collect_set(c.cast("string"))).alias(f"__a{i}")]
+    # The values of the set that occur, and one value that isn't in it: bounded by the rule, not by the column.
+    text, wanted = c.cast("string"), [str(v) for v in rule.kwargs.get("value_set", [])]
+    listed = text.isin(wanted)
+    return [
+        F.array_sort(F.collect_set(F.when(listed, text))).alias(f"__a{i}"),
+        F.min(F.when(~listed, text)).alias(f"__o{i}"),
+    ]
 
 
 def fused_result(rule: Rule, i: int) -> tuple[Column, Column]:
-    """(observed text, success) from the aggregation row."""
+    """(observed text, success) from the aggregation row.  Set rules observe the values
+    of their set that occur, and the smallest other value if there is one."""
     v = F.col(f"__a{i}")
     name, kw = rule.expectation_type, rule.kwargs
     if name in STATISTICS:
         return v.cast("string"), _within(v, kw)
-    wanted = F.array(*[F.lit(str(x)) for x in kw.get("value_set", [])]).cast("array<string>")
+    none_other = F.col(f"__o{i}").isNull()
+    all_found = F.size(v) == len({str(x) for x in kw.get("value_set", [])})
     if name == "expect_column_distinct_values_to_be_in_set":
-        ok = F.size(F.array_except(v, wanted)) == 0
+        ok = none_other
     elif name == "expect_column_distinct_values_to_contain_set":
-        ok = F.size(F.array_except(wanted, v)) == 0
+        ok = all_found
     else:
-        ok = (F.size(F.array_except(v, wanted)) == 0) & (F.size(F.array_except(wanted, v)) == 0)
-    return F.to_json(v), ok
+        ok = none_other & all_found
+    return F.to_json(F.concat(v, F.array_compact(F.array(f"__o{i}")))), ok
 
 
 def side_metric(df: DataFrame, rule: Rule) -> DataFrame:
@@ -152,17 +160,19 @@ def _ordered(df: DataFrame, rule: Rule) -> DataFrame:
 
 def _distribution(df: DataFrame, rule: Rule) -> DataFrame:
     """KL divergence or chi-square of a column's value mix against expected weights;
-    values not listed fall into ``other_bucket`` when it is given."""
+    values not listed, and NULLs, fall into ``other_bucket`` when it is given.  Without it
+    NULLs are ignored and any other value fails the rule.  There are at most as many
+    buckets as weights, and one more."""
     kw = rule.kwargs
     weights = dict(kw["weights"])
     other = kw.get("other_bucket")
     named = [k for k in weights if k != other]
     col = F.col(rule.column).cast("string")
-    bucket = F.when(col.isin(named), col).otherwise(F.lit(other)) if other else col
-    counts = df.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("o"))
+    rows = df if other else df.where(col.isNotNull())
+    counts = rows.groupBy(F.when(col.isin(named), col).otherwise(F.lit(other)).alias("bucket")).agg(F.count(F.lit(1)).alias("o"))
     spark = df.sparkSession
     expected = spark.createDataFrame([(k, float(v)) for k, v in weights.items()], "bucket string, weight double")
-    both = expected.join(counts.where(F.col("bucket").isNotNull()), "bucket", "full")
+    both = expected.join(counts, "bucket", "full")
     both = both.withColumn("o", F.coalesce("o", F.lit(0)))
     scored = both.agg(F.collect_list(F.struct("bucket", "weight", "o")).alias("b"))
     n = F.aggregate("b", F.lit(0).cast("bigint"), lambda acc, x: acc + x["o"])

@@ -72,7 +72,7 @@ def _fused_counts(df: DataFrame, rules: Sequence[Rule], aggregate_rules: Sequenc
     return df.agg(*aggs)
 
 
-def _row_metric(key: int, element: str, evaluated: str, unexpected: str) -> Column:
+def _row_metric(key: int | str, element: str, evaluated: str, unexpected: str) -> Column:
     """A metric struct from column names, as one SQL expression (one call to build)."""
     return F.expr(
         f"named_struct('rule_key', {key}, 'element_count', CAST({element} AS BIGINT), "
@@ -180,7 +180,9 @@ def _table_metric(df: DataFrame, rule: Rule, row_count: Column) -> Column:
     raise ValueError(f"unknown table rule: {name}")
 
 
-ROWS_KEY = -1
+#: The key of the row count, which no rule has.  Joins drop NULL keys anyway, so no filter sets the plans of
+#: repeated values and of offending values apart, and Spark computes them once.
+ROWS_KEY = "CAST(NULL AS INT)"
 
 
 def rule_metrics(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
@@ -234,7 +236,8 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataF
     counts = _value_counts(df, row_rules, unique_rules, pos)
     unique_keys = [pos[id(r)] for r in unique_rules]
     if unique_rules:
-        per_rule = counts.where(F.col("rule_key").isin(unique_keys)).groupBy("rule_key").agg(
+        # Not filtered by rule: the filter would move below the grouping, and the values be counted twice.
+        per_rule = counts.groupBy("rule_key").agg(
             F.sum("count").cast("bigint").alias("evaluated_count"),
             F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).cast("bigint").alias("unexpected_count"),
         )
@@ -250,9 +253,7 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataF
         metrics = metrics.unionByName(filled)
     # The metrics table has one row per rule, so a window over all of it is small.
     total = F.max("element_count").over(Window.partitionBy())
-    metrics = metrics.withColumn("element_count", F.coalesce("element_count", total)).where(
-        F.col("rule_key") != ROWS_KEY
-    )
+    metrics = metrics.withColumn("element_count", F.coalesce("element_count", total)).where(F.col("rule_key").isNotNull())
     if counts is None:
         return metrics, spark.createDataFrame([], "rule_key int, value string, count bigint")
     # Offending values: every counted value of a row rule, repeated values of a uniqueness rule.
@@ -346,6 +347,12 @@ def rule_events(
     return events.withColumn("success_overall", overall).select(*EVENT_COLUMNS, "rule_id", "check_name", "evaluated_count", "observed_value")
 
 
+def evaluated(events: DataFrame) -> DataFrame:
+    """The events as values, so that writing and reading them runs the suite once and
+    leaves nothing cached.  There is one row per rule, with at most ``SAMPLE_SIZE`` samples."""
+    return events.sparkSession.createDataFrame(events.collect(), events.schema)
+
+
 def events_only(events: DataFrame) -> DataFrame:
     """The 12 event fields, without the rule id and check name."""
     return events.select(*EVENT_COLUMNS)
