@@ -26,6 +26,9 @@ def check(spark, vectors, k, recall, monkeypatch=None):
         assert [r for r, _, _ in got] == list(range(1, len(want) + 1))
         assert all(abs(s - scores[i]) < 1e-12 for _, i, s in got)
         assert [(-s, i) for _, i, s in got] == sorted((-s, i) for _, i, s in got)
+        for (_, i, s), (_, j, t) in zip(got, got[1:]):
+            if (exact[i] == exact[j]).all():
+                assert s == t and i < j
         hits += len({i for _, i, _ in got} & {i for _, i in want})
     assert hits >= recall * sum(map(len, found.values()))
 

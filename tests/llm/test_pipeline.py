@@ -24,6 +24,12 @@ def test_clean_documents_stay(spark):
     assert kept.where("doc_id < 900").count() == 60
 
 
+def test_texts_that_share_an_id_stay(spark):
+    twice = [corpus.row(4000, corpus.prose(1, 200)), corpus.row(4000, corpus.prose(2, 200)), corpus.row(4000, corpus.prose(2, 200))]
+    kept = corpus_pipeline.one_of_each_group(spark, corpus.documents(spark, extra=twice), "")
+    assert kept.where("doc_id = 4000").count() == 2
+
+
 def test_no_documents(spark):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, corpus.empty(spark), "").count() == 0

@@ -84,7 +84,8 @@ class Block:
                     wider.append(q)
                     continue
                 rows = rows[self.ids[rows] != query_ids[q]]
-                scores = self.vectors[rows] @ queries[q]
+                # Unlike a matrix product, this adds up every row alike, so equal vectors tie exactly.
+                scores = np.einsum("ij,j->i", self.vectors[rows], queries[q])
                 best = np.lexsort((self.ids[rows], -scores))[:k]
                 found[q] = self.ids[rows][best], scores[best]
             left, radius = np.array(wider, int), radius * WIDENING
