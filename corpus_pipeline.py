@@ -35,7 +35,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Documents as often as the mix takes them; rows that share an id are taken alike."""
     copies = mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("mix_copies"))
     copies = copies.where("mix_copies > 0").withColumnRenamed("doc_id", "mix_id")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mix_id")))
+    # The copies grow with the corpus, so they are joined by a shuffle at every size.
+    taken = docs.join(copies.hint("merge"), F.col("doc_id").eqNullSafe(F.col("mix_id")))
     return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*docs.columns)
 
 
