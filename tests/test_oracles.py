@@ -3,7 +3,7 @@
 import pytest
 
 from comparison import assert_same
-from tidemark.jobs import feeds, flow, gold, history, loads, operations, quality, silver
+from tidemark.jobs import feeds, flow, gold, history, loads, market, operations, quality, silver
 
 JOBS = [
     (silver, "listing_tech_key"), (silver, "listing_null_fill"), (silver, "valid_id_filter"),
@@ -25,7 +25,9 @@ JOBS = [
     (quality, "change_date_order_rule"), (quality, "item_type_distribution_rule"), (quality, "duplicate_row_rule"),
     (flow, "sql_step"), (feeds, "feed_reconciliation"),
     (history, "stable_dimension_ids"), (quality, "repeated_rows_by_feed_month"),
-    (history, "suspected_price_typos"),
+    (history, "suspected_price_typos"), (operations, "load_recovery_times"),
+    (market, "relisted_homes"), (market, "repeat_price_index"), (market, "nearby_sale_prices"),
+    (market, "listing_address_repair"), (market, "gold_change_set"),
 ]
 
 

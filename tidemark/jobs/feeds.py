@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import iso_date
 from tidemark.jobs.silver import raw_listings
 from tidemark.schemas import LISTING_TABLE_COLUMNS, LISTING_TABLE_DDL
 from tidemark.session import work_folder
@@ -87,6 +88,28 @@ def csv_quarantine_summary(spark: SparkSession, root: str, target: str | None =
     )
 
 
+def price_conflicts(rows: DataFrame) -> DataFrame:
+    """Listings of ``rows`` (both channels) whose current prices differ between the channels.
+
+    A channel's current price is the one of its latest change date, the smallest if there are several."""
+    priced = rows.where((F.col("listing_id") > 0) & F.col("price").isNotNull()).select(
+        "listing_id", "channel", iso_date("change_date").alias("day"), (-F.col("price")).alias("minus_price")
+    )
+    current = lambda channel: F.max(F.when(F.col("channel") == channel, F.struct("day", "minus_price"))).alias(channel)
+    both = priced.where("day is not null").groupBy("listing_id").agg(current("bulk"), current("agency"))
+    price = lambda channel: (-F.col(f"{channel}.minus_price")).cast("decimal(14,2)")
+    gap = F.when(price("bulk") != 0, price("agency").cast("double") / price("bulk").cast("double") - 1)
+    return both.where(price("bulk") != price("agency")).select(
+        "listing_id", F.col("bulk.day").alias("bulk_date"), price("bulk").alias("bulk_price"),
+        F.col("agency.day").alias("agency_date"), price("agency").alias("agency_price"), gap.alias("price_gap"),
+    )
+
+
+def channel_price_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Listings delivered in bulk and by agencies whose current prices disagree."""
+    return price_conflicts(multi_channel_scan(spark, root))
+
+
 FEED_RECONCILIATION_SQL = r"""
 WITH l AS (
   SELECT file_id, line_no,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import iso_date
 from tidemark.jobs.silver import raw_listings
 from tidemark.operators.history import with_neighbour
+from tidemark.operators.stats import exact_median
 from tidemark.plans.journal import attempts
 from tidemark.sources.tables import read_table
 
@@ -148,6 +149,27 @@ def offending_value_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def load_recovery_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long files wait for a successful load after their first failed or stopped one,
+    per layer and UTC month in which the wait begins."""
+    journal = attempts(read_table(spark, root, "load_journal"))
+    begun = journal.where(F.col("status").isin("failed", "running")).groupBy("file_id", "layer").agg(F.min("started_at").alias("begin"))
+    ok = journal.where(F.col("status") == "ok").select("file_id", "layer", F.col("started_at").alias("ok_at"))
+    waits = begun.join(ok, ["file_id", "layer"], "left").groupBy("file_id", "layer", "begin").agg(
+        F.min(F.when(F.col("ok_at") > F.col("begin"), F.col("ok_at"))).alias("end")
+    )
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("begin") / F.lit(86_400_000_000)).cast("int"))
+    hours = (F.unix_micros("end") - F.unix_micros("begin")) / F.lit(3_600_000_000.0)
+    waits = waits.select("layer", F.date_format(utc_day, "yyyy-MM").alias("month"), hours.alias("hours"))
+    counts = waits.groupBy("layer", "month").agg(
+        F.count(F.lit(1)).alias("incidents"), F.count("hours").alias("recovered"), F.max("hours").alias("max_hours")
+    )
+    medians = exact_median(waits, ["layer", "month"], "hours", "median_hours")
+    return counts.join(medians, ["layer", "month"], "left").select(
+        "layer", "month", "incidents", "recovered", "median_hours", "max_hours"
+    )
+
+
 DISTINCT_EVENTS_CTE = """
 ev AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, expectation_type, column_name) AS rn
                       FROM quality_event) WHERE rn = 1)"""
@@ -212,3 +234,13 @@ e AS (SELECT dataset, column_name, run_id, unnest(partial_unexpected_counts) AS
 SELECT dataset, column_name, x.value AS value, sum(x.count) AS total_count, count(DISTINCT run_id) AS runs
 FROM e GROUP BY 1, 2, 3
 """
+
+LOAD_RECOVERY_TIMES_SQL = """
+WITH b AS (SELECT file_id, layer, min(started_at) AS t FROM load_journal WHERE status IN ('failed', 'running') GROUP BY 1, 2),
+w AS (
+  SELECT b.layer, strftime(b.t, '%Y-%m') AS month, (epoch_us(min(o.started_at)) - epoch_us(b.t)) / 3600000000.0 AS hours
+  FROM b LEFT JOIN load_journal o ON o.file_id = b.file_id AND o.layer = b.layer AND o.status = 'ok' AND o.started_at > b.t
+  GROUP BY b.file_id, b.layer, b.t)
+SELECT layer, month, count(*) AS incidents, count(hours) AS recovered, median(hours) AS median_hours, max(hours) AS max_hours
+FROM w GROUP BY 1, 2
+"""
