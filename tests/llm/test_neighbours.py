@@ -1,6 +1,7 @@
 """Nearest neighbours: recall against brute force, exact scores, odd vectors."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import neighbours
@@ -42,6 +43,12 @@ def test_recall_with_several_blocks(spark, monkeypatch):
     check(spark, vectors, 20, 0.9)
 
 
+@pytest.mark.parametrize("n", [500, 2000])
+def test_recall_in_many_dimensions(spark, n):
+    vectors = np.random.default_rng(3).standard_normal((n, 64))
+    check(spark, vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 20, 0.97)
+
+
 def test_fewer_rows_than_asked_for(spark):
     check(spark, np.random.default_rng(2).standard_normal((7, 8)), 20, 1)
 

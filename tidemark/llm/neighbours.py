@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 ROWS_PER_BLOCK = 1 << 13
 QUERIES_PER_BLOCK = 1 << 10
 PROJECTIONS = 64
-#: Share of the windows a candidate lies in, and of a block's rows that must qualify before widening stops.
+#: Share of the windows a candidate lies in.
 COLLISIONS = 0.7
+#: Rows of a block that must qualify before widening stops: a share of them, and no fewer than this many,
+#: since in many dimensions the nearest few of a small block hardly stand out in single projections.
 ENOUGH = 0.1
+ENOUGH_ROWS = 1000
 FIRST_RADIUS = 1.0
 WIDENING = 1.15
 SEED = 7
@@ -66,7 +69,7 @@ class Block:
         scaled = queries * (self.length / np.linalg.norm(queries, axis=1, keepdims=True))
         places = scaled @ self.directions[:-1]
         need = int(np.ceil(COLLISIONS * PROJECTIONS))
-        enough = min(len(self.ids), k + 1 + int(ENOUGH * len(self.ids)))
+        enough = min(len(self.ids), k + 1 + max(ENOUGH_ROWS, int(ENOUGH * len(self.ids))))
         found: list = [None] * len(queries)
         left, radius = np.arange(len(queries)), FIRST_RADIUS * self.unit
         shifted, inside = np.empty_like(self.ranks), np.empty(self.ranks.shape, bool)
