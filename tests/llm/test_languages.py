@@ -33,6 +33,18 @@ def test_held_out_accuracy(spark):
     assert far.lang_rejected and far.lang_pred in SPEECH
 
 
+def test_unlabelled_language_is_rejected_and_short_texts_stay(spark, monkeypatch):
+    monkeypatch.setitem(SPEECH, "dd", ["tion", "ing", "ost", "und", "il", "am"])  # shares syllables with "aa"
+    rows = [corpus.row(i, spoken(lang, i, 1 + i % 120), lang) for i in range(600) for lang in [sorted(SPEECH)[i % 4]]]
+    docs = spark.createDataFrame(rows, corpus.SCHEMA)
+    short = spark.createDataFrame([corpus.row(i, spoken("ab"[i % 2] * 2, 5000 + i, 2 + i % 4)) for i in range(200)], corpus.SCHEMA)
+    model = languages.fit(docs, F.col("lang") != "dd")
+    other = [r.lang_rejected for r in languages.identify(docs.where("lang = 'dd'"), model).collect()]
+    assert sum(other) >= 0.95 * len(other)
+    known = languages.identify(docs.where("lang <> 'dd'").unionByName(short), model)
+    assert known.where("lang_rejected").count() <= 0.01 * known.count()
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([corpus.row(1, "some text", None)], corpus.SCHEMA)
     model = languages.fit(docs, F.lit(True))

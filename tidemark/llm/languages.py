@@ -4,8 +4,9 @@ A text becomes a normalised TF-IDF vector of its letter n-grams (one to three
 letters, hashed into a fixed number of features).  Each language has several
 centroids, clustered from a bounded sample of labelled texts, so that one language
 may have several kinds of text.  A text gets the language of the centroid with the
-largest cosine, and is rejected where it lies farther away than texts of that
-centroid ever do.
+largest cosine, and is rejected where it lies farther away than labelled texts of
+that language and about that length do.  Short texts lie farther from any centroid, so
+the labelled ones are also measured cut to every length.
 """
 
 from __future__ import annotations
@@ -26,8 +27,11 @@ FEATURES = 1 << 12
 #: Labelled texts per language that clustering sees, on average; the only sample taken.
 SAMPLE_PER_LANGUAGE = 600
 CENTROIDS = 4
-#: A text is rejected below this part of the smallest cosine seen in its centroid's sample.
-MARGIN = 0.3
+#: A text is rejected below this part of the cosine that all but LOWEST of its language's sample reach at its length.
+MARGIN = 0.6
+LOWEST = 0.01
+#: Length classes: each has texts with up to twice as many different n-grams as the one before.
+LENGTHS = FEATURES.bit_length()
 UNDETERMINED = "und"
 SEGMENT = 1 << 20
 
@@ -69,9 +73,14 @@ def vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-12)
 
 
+def length_class(counts: np.ndarray) -> np.ndarray:
+    """The length class of each row of n-gram counts, by its different n-grams: repetition adds no likeness."""
+    return np.log2(np.maximum(np.count_nonzero(counts, axis=1), 1)).astype(int).clip(0, LENGTHS - 1)
+
+
 @dataclass(frozen=True)
 class Model:
-    """Fixed-size model: feature weights, and a language, direction and radius per centroid."""
+    """Fixed-size model: feature weights, and per centroid a language, a direction and the least cosine of each length class."""
 
     idf: np.ndarray
     languages: list[str]
@@ -79,18 +88,35 @@ class Model:
     least: np.ndarray
 
 
-def clustered(rows: np.ndarray, k: int, rounds: int = 8) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means from evenly spread starting rows: centroids, and the smallest cosine in each."""
+def clustered(rows: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
+    """The centroids of spherical k-means from evenly spread starting rows."""
     centres = rows[np.linspace(0, len(rows) - 1, min(k, len(rows))).astype(int)]
     for _ in range(rounds):
         nearest = (rows @ centres.T).argmax(axis=1)
         sums = np.stack([rows[nearest == i].sum(axis=0) for i in range(len(centres))])
         kept = np.linalg.norm(sums, axis=1) > 0
         centres = sums[kept] / np.linalg.norm(sums[kept], axis=1, keepdims=True)
-    cosines = rows @ centres.T
-    nearest = cosines.argmax(axis=1)
-    used = np.unique(nearest)
-    return centres[used], np.array([cosines[nearest == i, i].min() for i in used])
+    return centres[np.unique((rows @ centres.T).argmax(axis=1))]
+
+
+def least_cosines(texts: list[str], whole: list[np.ndarray], centres: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """For each length class the cosine that nearly all texts reach, cut to lengths all over the class.
+
+    ``whole`` has the n-gram counts of the uncut texts.  A class that fewer than half of the texts are
+    long enough for takes the value of the one before."""
+    classes, cosines = [], []
+    for i, text in enumerate(texts):
+        ends = (2 ** (np.arange(LENGTHS + 2) + i / len(texts))).astype(int)
+        counts = np.stack([ngram_counts(text[:end]) for end in ends[ends < len(text)]] + [whole[i]])
+        counts = counts[counts.any(axis=1)]
+        classes.append(length_class(counts))
+        cosines.append((vectors(counts, idf) @ centres.T).max(axis=1))
+    classes, cosines = np.concatenate(classes), np.concatenate(cosines)
+    least = np.zeros(LENGTHS)
+    for c in range(LENGTHS):
+        seen = cosines[classes == c]
+        least[c] = np.quantile(seen, LOWEST) if 2 * len(seen) >= len(texts) else least[max(c - 1, 0)]
+    return least
 
 
 def fit(
@@ -128,16 +154,18 @@ def fit(
     sample = rows.join(F.broadcast(sizes), "lang").where(F.col("draw") * F.col("n") < SAMPLE_PER_LANGUAGE).select("lang", "text")
 
     def cluster(texts: pd.DataFrame) -> pd.DataFrame:
-        counts = [c for c in map(ngram_counts, texts["text"].sort_values()) if c.any()]
-        if not counts:
+        counted = [(t, c) for t in texts["text"].sort_values() if (c := ngram_counts(t)).any()]
+        if not counted:
             return pd.DataFrame({"lang": [], "centroid": [], "least": []})
-        centres, least = clustered(vectors(np.stack(counts), idf), CENTROIDS)
-        return pd.DataFrame({"lang": texts["lang"].iloc[0], "centroid": [c.tolist() for c in centres], "least": least})
+        lettered, counts = zip(*counted)
+        centres = clustered(vectors(np.stack(counts), idf), CENTROIDS)
+        least = least_cosines(lettered, counts, centres, idf).tolist()
+        return pd.DataFrame({"lang": texts["lang"].iloc[0], "centroid": [c.tolist() for c in centres], "least": [least] * len(centres)})
 
-    found = sample.groupBy("lang").applyInPandas(cluster, "lang string, centroid array<float>, least double").collect()
+    found = sample.groupBy("lang").applyInPandas(cluster, "lang string, centroid array<float>, least array<double>").collect()
     found.sort(key=lambda r: (r["lang"], r["centroid"]))
     if not found:
-        return Model(idf, [], np.zeros((0, FEATURES), np.float32), np.zeros(0))
+        return Model(idf, [], np.zeros((0, FEATURES), np.float32), np.zeros((0, LENGTHS)))
     return Model(idf, [r["lang"] for r in found], np.array([r["centroid"] for r in found], np.float32),
                  np.array([r["least"] for r in found]))
 
@@ -161,7 +189,7 @@ def identify(docs: DataFrame, model: Model, text_column: str = "text") -> DataFr
             best = cosines.argmax(axis=1)
             score = np.where(lettered, cosines.max(axis=1), 0).clip(0, 1).astype(float)
             names = np.array(m.languages or [UNDETERMINED], object)[best]
-            least = m.least[best] if m.languages else np.ones(len(counts))
+            least = m.least[best, length_class(counts)] if m.languages else np.ones(len(counts))
             parts.append(pd.DataFrame({"lang": np.where(lettered, names, UNDETERMINED), "score": score,
                                        "rejected": ~lettered | (score < MARGIN * least)}))
         return pd.concat(parts) if parts else pd.DataFrame({"lang": [], "score": [], "rejected": []})
