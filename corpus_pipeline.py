@@ -23,12 +23,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id.
 
-    Of rows that repeat an id and a text one stays; different texts under one id all stay,
-    as do rows without an id."""
-    groups = near_duplicates.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return named.unionByName(docs.where("doc_id is null"))
+    Rows are told apart by a stored number, so that one stays of rows that repeat an id or
+    have none; a row without an id stays only where its group has no other."""
+    numbered = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates.near_duplicates(numbered, "row_number").select(F.col("doc_id").alias("row_number"), "component_id")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
+    kept = numbered.select("row_number", "doc_id").join(groups, "row_number").groupBy("component_id")
+    kept = kept.agg(F.min_by("row_number", first).alias("row_number")).select("row_number")
+    # The groups grow with the corpus, so they are joined by a shuffle at every size.
+    return numbered.join(kept.hint("merge"), "row_number", "left_semi").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,6 +30,14 @@ def test_texts_that_share_an_id_stay(spark):
     assert kept.where("doc_id = 4000").count() == 2
 
 
+def test_one_of_each_group_stays_without_ids(spark):
+    text = corpus.prose(8, 300)
+    rows = [corpus.row(None, text), corpus.row(None, text), corpus.row(5001, text), corpus.row(5000, text),
+            corpus.row(None, corpus.prose(9, 300)), corpus.row(None, corpus.prose(9, 300))]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, corpus.SCHEMA), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, corpus.prose(9, 300)), (5000, text)]
+
+
 def test_no_documents(spark):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, corpus.empty(spark), "").count() == 0
