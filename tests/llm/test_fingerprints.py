@@ -30,6 +30,12 @@ def test_likeness_follows_shared_text():
     assert Fingerprint(a).likeness(Fingerprint(b)) < 0.3
 
 
+def test_likeness_of_long_repetitive_texts():
+    short, long = Fingerprint("ab" * 20000), Fingerprint("ab" * 40000)
+    assert abs(long.likeness(short) - 0.8) < 0.01  # 2 * 40 * 20 / (40^2 + 20^2)
+    assert Fingerprint.parse(str(long)).likeness(long + Fingerprint("one more")) > 0.99
+
+
 def test_columns(spark):
     rows = corpus.documents(spark).withColumn("f", fingerprint("text")).withColumn("same", likeness("f", "f"))
     found = rows.collect()

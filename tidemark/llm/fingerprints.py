@@ -3,7 +3,7 @@
 A fingerprint is a wide vector: the sum of one vector hashed from each paragraph.
 Sums don't depend on order, and a paragraph is inserted or deleted by adding or
 subtracting its vector.  The first lanes, modulo 2^64, decide equality.  The others,
-modulo 2^16, count hashed pieces of the paragraphs with random signs; their inner
+modulo 2^32, count hashed pieces of the paragraphs with random signs; their inner
 product estimates how much text two documents share.
 """
 
@@ -52,19 +52,19 @@ class Fingerprint:
     @classmethod
     def parse(cls, text: str) -> Fingerprint:
         data = base64.b64decode(text)
-        return cls._with(np.frombuffer(data[: 8 * EQUALITY_LANES], np.uint64), np.frombuffer(data[8 * EQUALITY_LANES :], np.uint16))
+        return cls._with(np.frombuffer(data[: 8 * EQUALITY_LANES], np.uint64), np.frombuffer(data[8 * EQUALITY_LANES :], np.uint32))
 
     def likeness(self, other: Fingerprint) -> float:
         """About twice the shared pieces over all pieces: 1 for equal multisets of paragraphs, 0 if nothing is shared."""
         if (self.exact == other.exact).all():
             return 1.0
-        a, b = self.pieces.view(np.int16).astype(float), other.pieces.view(np.int16).astype(float)
+        a, b = self.pieces.view(np.int32).astype(float), other.pieces.view(np.int32).astype(float)
         both = a @ a + b @ b
         return float(np.clip(2 * (a @ b) / both, 0, 1)) if both else 0.0
 
 
 def piece_counts(data: bytes) -> np.ndarray:
-    """Signed counts, modulo 2^16, of all ``PIECE_BYTES`` long pieces of each paragraph.
+    """Signed counts, modulo 2^32, of all ``PIECE_BYTES`` long pieces of each paragraph.
 
     Zero bytes after each paragraph keep pieces from crossing into the next one."""
     padded = np.frombuffer(data.replace(BREAK, bytes(PIECE_BYTES)) + bytes(PIECE_BYTES), np.uint8)
@@ -75,7 +75,7 @@ def piece_counts(data: bytes) -> np.ndarray:
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     lanes = (mixed >> np.uint64(55)).astype(np.int64)[padded[:n] != 0]
     signs = np.bincount(lanes, minlength=2 * LIKENESS_LANES).reshape(-1, 2)
-    return (signs[:, 0] - signs[:, 1]).astype(np.uint16)
+    return (signs[:, 0] - signs[:, 1]).astype(np.uint32)
 
 
 def fingerprint(text: str | Column) -> Column:
