@@ -36,6 +36,23 @@ def test_scan_equals_plain_search(spark, scratch):
     assert by_id[1000].score == 1 and by_id[1005].labels == "gpl-3" and by_id[1007].labels == "mit"
 
 
+def test_file_headers(spark):
+    header = """
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {} as published by
+ * the Free Software Foundation, {} of the License, or
+ * (at your option) any later version."""
+    cases = [
+        ("General Public License", "either version 3", "gpl-3"), ("General Public License", "either version 2", "gpl-2"),
+        ("General Public License", "version 2", "gpl-2"), ("Lesser General Public License", "either version 3", "lgpl-3"),
+        ("Lesser General Public License", "either\n * version 2.1", "lgpl-2.1"),
+        ("Library General Public License", "either version 2", "lgpl-2"), ("Affero General Public License", "either version 3", "agpl-3"),
+    ]
+    docs = spark.createDataFrame([corpus.row(i, header.format(name, version)) for i, (name, version, _) in enumerate(cases)], corpus.SCHEMA)
+    found = {r.doc_id: [(m.label, m.score) for m in r.matches] for r in licences.find_licences(docs).collect()}
+    assert found == {i: [(label, 1)] for i, (_, _, label) in enumerate(cases)}
+
+
 def test_no_documents(spark):
     assert licences.find_licences(corpus.empty(spark)).count() == 0
 

@@ -53,6 +53,20 @@ NOTICES = [
      "free and unencumbered software"),
 ]
 
+#: Licences whose file headers put the publisher between name and version: (label, name, version).
+PUBLISHED = [
+    ("gpl-2", "gnu general public license", "version 2"),
+    ("gpl-3", "gnu general public license", "version 3"),
+    ("lgpl-2", "gnu library general public license", "version 2"),
+    ("lgpl-2.1", "gnu lesser general public license", "version 2 1"),
+    ("lgpl-3", "gnu lesser general public license", "version 3"),
+    ("agpl-3", "gnu affero general public license", "version 3"),
+]
+for _label, _name, _version in PUBLISHED:
+    for _either in ("either ", ""):
+        _key = f"{_name} as published by the free software foundation {_either}{_version}"
+        NOTICES.append((_label, f"under the terms of the {_key} of the license", _key))
+
 
 @dataclass(frozen=True)
 class Rule:
