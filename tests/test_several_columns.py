@@ -35,6 +35,12 @@ def test_mode(spark, values, allowed, observed, success):
     assert (row.observed_value, row.success) == (observed, success)
 
 
+def test_mode_of_unique_values_stays_small(spark):
+    df = spark.range(5000).select(F.col("id").cast("string").alias("c"))
+    row = rule_results(df, [Rule("expect_column_most_common_value_to_be_in_set", "c", {"value_set": ["7", "x"]})]).first()
+    assert (row.observed_value, row.success) == ('["0","7"]', False)
+
+
 def test_json_structure(spark):
     good = ['{}', '{"n": 5}', '{"n": 5.5, "x": [1]}', '{"n": null, "l": null}', '{"l": ["a", "b"]}', '{"l": []}', '{"N": "x"}', ' {"s": "a"} ']
     bad = ['{"n": "5"}', '{"l": "a"}', '{"l": [1]}', "[]", "5", "", "{", '{"n": 1} x', '{"n": 1}{}', "{'n': 1}", '{"s": 1}']

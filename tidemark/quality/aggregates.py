@@ -93,25 +93,41 @@ def side_metric(df: DataFrame, rule: Rule) -> DataFrame:
     if name in ORDERED:
         return _ordered(df, rule)
     if name in MODE:
-        found = most_common(df, rule.column, kw["value_set"])
-        return found.select(F.to_json("observed_values").alias("observed_value"), F.col("success").alias("table_success"))
+        return _mode(df, rule)
     return _distribution(df, rule)
 
 
-def most_common(df: DataFrame, column: str, value_set) -> DataFrame:
-    """One row: the most common values of ``column`` (all that tie, in byte order), the
-    rows that hold each, and whether all are in ``value_set``.  NULLs are ignored."""
+def _ranked_first(df: DataFrame, column: str) -> DataFrame:
+    """``value`` and ``n``: the values that most rows hold, and how many do.  NULLs are ignored."""
     counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("value")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    top = counts.agg(F.max("n").alias("n"))
-    return counts.join(F.broadcast(top), "n").agg(
+    return counts.join(F.broadcast(counts.agg(F.max("n").alias("n"))), "n")
+
+
+def most_common(df: DataFrame, column: str, value_set) -> DataFrame:
+    """One row: the most common values of ``column`` (all that tie, in byte order), the
+    rows that hold each, and whether all are in ``value_set``.  NULLs are ignored.
+
+    The row grows with the ties, so this is for columns of few values."""
+    return _ranked_first(df, column).agg(
         F.array_sort(F.collect_list("value")).alias("observed_values"),
         F.coalesce(F.max("n"), F.lit(0)).alias("value_count"),
         F.coalesce(F.min(F.col("value").isin([str(v) for v in value_set])), F.lit(True)).alias("success"),
     )
 
 
+def _mode(df: DataFrame, rule: Rule) -> DataFrame:
+    """Whether all most common values are in the set.  Observed are those of the set, and the
+    smallest other one: bounded by the rule, however many values tie."""
+    listed = F.col("value").isin([str(v) for v in rule.kwargs["value_set"]])
+    found = _ranked_first(df, rule.column).agg(
+        F.collect_set(F.when(listed, F.col("value"))).alias("inside"), F.min(F.when(~listed, F.col("value"))).alias("outside")
+    )
+    observed = F.array_sort(F.concat("inside", F.array_compact(F.array("outside"))))
+    return found.select(F.to_json(observed).alias("observed_value"), F.col("outside").isNull().alias("table_success"))
+
+
 def _quantiles(df: DataFrame, rule: Rule, qs) -> DataFrame:
     """Exact quantiles (nearest rank; the median averages the two middle values)."""
     total = F.col("__total")
