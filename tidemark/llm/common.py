@@ -31,16 +31,22 @@ def remainder(id_column: str, modulus: int) -> Column:
 SEGMENT_BYTES = 1 << 20
 
 
-def word_segments(text: bytes | None) -> Iterator[list[bytes]]:
-    """The words of a whole text between ASCII white space, A-Z in lower case, in
-    lists from about a megabyte of text each, so a huge text needs little memory."""
+def text_segments(text: bytes | None) -> Iterator[bytes]:
+    """A whole text in parts of about a megabyte, cut at ASCII white space, so a huge
+    text needs little memory."""
     text, start = text or b"", 0
     while start < len(text):
         end = start + SEGMENT_BYTES
         if end < len(text):
             while end < len(text) and text[end] not in b" \t\n\r\x0b\x0c":
                 end += 1
-        words = text[start:end].lower().split()
+        yield text[start:end]
+        start = end
+
+
+def word_segments(text: bytes | None) -> Iterator[list[bytes]]:
+    """The words of a whole text between ASCII white space, A-Z in lower case, by segment."""
+    for part in text_segments(text):
+        words = part.lower().split()
         if words:
             yield words
-        start = end
