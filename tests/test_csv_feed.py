@@ -129,3 +129,12 @@ def test_quarantine_summary_accounts_for_every_bad_record(spark, odd):
     summary = feeds.csv_quarantine_summary(spark, odd).collect()
     assert sum(r.records for r in summary) == records - len(want)
     assert all(r.reason for r in summary)
+
+
+def test_a_record_with_very_many_escaped_quotes(spark):
+    text = '"' + '""' * 200_000 + '"'
+    record = ",".join(["5"] + [""] * 21 + [text])
+    lines = spark.createDataFrame([(1, 1, HEADER), (1, 2, record), (1, 3, record + ",one too many")], "file_id long, line_no int, line string")
+    rows = classify_records(assemble_records(lines), lines).orderBy("line_no").collect()
+    assert rows[0].reason is None and rows[0].description_fr == '"' * 200_000
+    assert rows[1].reason == "expected 23 fields, found 24"

@@ -24,7 +24,8 @@ from tidemark.schemas import RAW_LISTING_COLUMNS, RAW_LISTING_FIELDS
 
 CHUNK = 4096
 HEADER = ",".join(RAW_LISTING_COLUMNS)
-QUOTED = r'"[^"]*(?:""[^"]*)*"'
+# Possessive, so that matching takes no stack for each escaped quote.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
