@@ -92,8 +92,8 @@ def _metric(key, element, evaluated, unexpected, observed, success) -> Column:
     )
 
 
-def _value_counts(df: DataFrame, row_rules: Sequence[Rule], unique_rules: Sequence[Rule], pos) -> DataFrame | None:
-    """Row counts per (rule, value text) for the offending values of row rules and
+def _value_counts(df: DataFrame, row_rules: Sequence[Rule], unique_rules: Sequence[Rule], pos, groups: Sequence[str] = ()) -> DataFrame | None:
+    """Row counts per (``groups``, rule, value text) for the offending values of row rules and
     for every non-NULL value of uniqueness rules, from one scan and one
     grouping.  Rows that neither rule kind needs are dropped before the
     values are unpivoted, so a clean table with no uniqueness rule costs
@@ -122,10 +122,10 @@ def _value_counts(df: DataFrame, row_rules: Sequence[Rule], unique_rules: Sequen
         return None
     values = (
         df.where(needed)
-        .select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("__e"))
-        .select("__e.*")
+        .select(*groups, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("__e"))
+        .select(*groups, "__e.*")
     )
-    return values.groupBy("rule_key", "value").agg(F.count(F.lit(1)).alias("count"))
+    return values.groupBy(*groups, "rule_key", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
 def _type_name(dtype: T.DataType) -> str:
