@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import iso_date
+from tidemark.jobs.history import price_validity_intervals
 from tidemark.jobs.silver import raw_listings
+from tidemark.operators.history import as_of
 from tidemark.schemas import LISTING_TABLE_COLUMNS, LISTING_TABLE_DDL
 from tidemark.session import work_folder
 from tidemark.sources.csv_feed import assemble_records, classify_records, records_per_file
@@ -110,6 +112,23 @@ def channel_price_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return price_conflicts(multi_channel_scan(spark, root))
 
 
+def prices_as_of(agency: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Each distinct agency price beside the bulk price valid on its change date.
+
+    ``intervals`` are validity intervals per listing, without gaps until the last, open one."""
+    asked = agency.where((F.col("listing_id") > 0) & F.col("price").isNotNull())
+    asked = asked.select("listing_id", iso_date("change_date").alias("change_date"), "price").where("change_date is not null").distinct()
+    states = intervals.select("listing_id", "valid_from", F.col("price").alias("bulk_price"), F.col("valid_from").alias("bulk_valid_from"))
+    found = as_of(asked, states, "listing_id", "change_date", "valid_from", ["bulk_price", "bulk_valid_from"])
+    gap = F.when(F.col("bulk_price") != 0, F.col("price").cast("double") / F.col("bulk_price").cast("double") - 1)
+    return found.withColumn("price_gap", gap)
+
+
+def agency_prices_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every agency price against the bulk price valid on the same day."""
+    return prices_as_of(csv_feed_ingest(spark, root), price_validity_intervals(spark, root))
+
+
 FEED_RECONCILIATION_SQL = r"""
 WITH l AS (
   SELECT file_id, line_no,

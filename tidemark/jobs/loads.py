@@ -21,6 +21,7 @@ from tidemark.schemas import SILVER_COLUMNS, SILVER_DDL
 from tidemark.session import checkpoint_root, path_exists, work_folder
 from tidemark.sinks.events import write_events
 from tidemark.sinks.parquet import write_partitioned
+from tidemark.sinks.versions import new_version, open_tables, switch_readers, write_tables
 from tidemark.sources.tables import read_table
 
 
@@ -205,6 +206,35 @@ def silver_to_gold(spark: SparkSession, root: str, load_date: str | None = None,
     return publish_gold(spark, snapshot, gold_uri or f"{work}/gold", f"{work}/quality_events", block_on_violations)
 
 
+def publish_star(spark: SparkSession, silver: DataFrame, place: str, only: int | None = None) -> None:
+    """Build the star of ``silver`` and publish its five tables in ``place`` as one unit.
+
+    With ``only`` the publish breaks off after so many tables, as a lost job would; readers
+    keep what they had."""
+    gold = L.build_gold(silver, persist=True)
+    version = new_version(spark, place)
+    try:
+        for written, _ in enumerate(write_tables(gold, place, version), 1):
+            if written == only:
+                return
+    finally:
+        L.release(gold)
+    switch_readers(spark, place, version)
+
+
+def gold_atomic_publish(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """What a reader finds after three publishes to one place: the star of the files of 2024, that
+    of all files stopped halfway, and the latter again to its end."""
+    target = place or work_folder(spark, "published_star")
+    silver = L.to_silver(raw_listings(spark, root), None)
+    first = read_table(spark, root, "feed_file").where(F.year("feed_date") == 2024).select("file_id")
+    counts = []
+    for name, rows, only in [("first", silver.join(first, "file_id", "left_semi"), None), ("stopped", silver, 3), ("repeated", silver, None)]:
+        publish_star(spark, rows, target, only)
+        counts += [(name, table, df.count()) for table, df in open_tables(spark, target, L.GOLD_TABLES).items()]
+    return spark.createDataFrame(counts, "publish string, table_name string, row_count bigint")
+
+
 def listing_daily_run(spark: SparkSession, root: str, load_date: str | None = None, work: str | None = None,
                       enabled: dict | None = None) -> DataFrame:
     """Run the enabled listing jobs in order (raw to silver, then silver to gold)
