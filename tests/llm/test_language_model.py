@@ -51,8 +51,23 @@ def test_levels_are_never_too_low():
     assert (held.levels(grams) == lm.levels_of(counts)).mean() > 0.95
     others = rng.integers(0, 1 << 63, 20000, np.int64).astype(np.uint64)
     assert (held.levels(others) > 0).mean() < 0.03
-    middle = lm.COUNT_OF[lm.levels_of(counts)] / counts
-    assert middle.max() <= 1.5 and middle.min() >= 1 / 1.5
+    levels = lm.levels_of(counts)
+    assert (lm.LEAST_OF[levels] <= counts).all() and (counts <= lm.MOST_OF[levels]).all()
+    assert (lm.MOST_OF[levels] < 1.5 * np.maximum(lm.LEAST_OF[levels], 1)).all()
+
+
+def test_chances_after_any_word_add_up_to_at_most_one():
+    # Words seen 5 times before 5 different words, and others with uneven followers.
+    rng = np.random.default_rng(1)
+    followers = np.where(rng.random((60, 60)) < 0.2, rng.zipf(1.6, (60, 60)).clip(0, 500), 0)
+    followers[0] = followers[:, 0] = np.arange(60) < 5
+    followers = np.triu(followers) + np.triu(followers, 1).T  # as often behind a word as before one
+    counts = np.maximum(followers.sum(axis=0), 1)
+    totals = lm.Totals(int(counts.sum()), 60, 0.2, 10, np.zeros(0), np.zeros(0))
+    own, both = lm.levels_of(counts), np.where(followers > 0, lm.levels_of(followers), 0)
+    for v in range(60):
+        logs = [lm.log_probabilities(totals, np.array([own[v], own[w]]), np.array([0, both[v, w]]), np.array([0]))[1] for w in range(60)]
+        assert 0.3 < (10 ** np.array(logs)).sum() <= 1
 
 
 def test_nothing_to_learn_from(spark):

@@ -33,6 +33,8 @@ FILTER_BYTES = 256 << 20
 #: Words at least this share of all tokens are looked up on the workers; there can't be more than 2^23 of them.
 FREQUENT = 2.0**-23
 CHUNK_TOKENS = 1 << 19
+#: Training text behind a bucket of hashes, at most.
+BUCKET_BYTES = 64 << 20
 CACHED_WORDS = 1 << 19
 
 
@@ -79,8 +81,9 @@ def levels_of(counts: np.ndarray) -> np.ndarray:
     return 1 + np.floor(np.log(np.maximum(counts, 1)) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
 
 
-#: Level -> count: 0, 1, then the middle of the level.
-COUNT_OF = np.array([0, 1, *(LEVEL_BASE ** (j - 0.5) for j in range(2, 200))])
+#: Level -> the smallest and the largest count that it stands for.
+LEAST_OF = np.array([0.0, *(np.ceil(LEVEL_BASE ** (j - 1) - 1e-9) for j in range(1, 200))])
+MOST_OF = np.array([0.0, *(np.ceil(LEVEL_BASE**j - 1e-9) - 1 for j in range(1, 200))])
 
 
 def places(grams: np.ndarray, level: int | np.ndarray, bits: int | np.ndarray) -> Iterator[np.ndarray]:
@@ -132,7 +135,9 @@ def train(texts: DataFrame) -> DataFrame:
 
     One stored row per bucket of hashes: its words with exact counts, its filter
     segment, and totals."""
-    bits = max(3, (4 * default_partitions(texts.sparkSession) - 1).bit_length())
+    size = texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0
+    buckets = max(4 * default_partitions(texts.sparkSession), size // BUCKET_BYTES)
+    bits = max(3, (buckets - 1).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -219,12 +224,14 @@ def log_probabilities(totals: Totals, words: np.ndarray, grams: np.ndarray, begi
     """log10 of each token's probability, from its own level and its pair's.
 
     Pairs get what is left beside the chance of a new pair (the share of pairs seen
-    once), which falls back to the token's own frequency."""
-    own = COUNT_OF[words]
-    before = np.r_[0.0, own[:-1]]
+    once), which falls back to the token's own frequency.  Shares are taken from the
+    smallest count of a level and the largest one of its context, so that the chances of
+    all tokens after any other never add up to more than 1."""
+    own = LEAST_OF[words]
+    before = np.r_[0.0, MOST_OF[words][:-1]]
     before[begins] = totals.texts
     alone = (own + 1) / (totals.tokens + totals.distinct + 1)
-    follows = np.minimum(COUNT_OF[grams] / np.maximum(before, 1), 1)
+    follows = np.minimum(LEAST_OF[grams] / np.maximum(before, 1), 1)
     return np.log10(np.where(before > 0, (1 - totals.unseen) * follows + totals.unseen * alone, alone))
 
 
