@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus
@@ -14,9 +15,7 @@ from tidemark.llm import encode, packing, token_counts, training_order
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(encode.vocabulary_path())
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(encode.vocabulary_path())
 
 
 def ids_of(tokenizer, text):
@@ -27,7 +26,7 @@ def test_encoder_equals_tokenizers(tokenizer):
     with open(encode.vocabulary_path(), encoding="utf-8") as f:
         encoder = encode.encoder_of(f.read())
     texts = [r[1] for r in corpus.ODD] + [chr(i) + "x " + chr(i) * 2 for i in range(0x250)] + [
-        "I'll we're don't 'S it'S '''s", "a1b22c333", "<|endoftext|> <|startoftext|>", "é   x\x0by\x0cz", "$$$--- ##"]
+        "I'll we're don't 'S it'S '''s", "a1b22c333", "<|endoftext|> <|startoftext|>", "hello <|startoftext|> world", "a<|EndOfText|>b", "x <|endoftext|>é", "é   x\x0by\x0cz", "$$$--- ##"]
     for text, ids in zip(texts, encoder.encode(pa.array(texts, pa.string())), strict=True):
         assert ids.tolist() == ids_of(tokenizer, text)[:-1], repr(text)
 
@@ -78,21 +77,29 @@ def test_slots_are_a_permutation(n):
         assert abs(np.corrcoef(np.arange(n), slots)[0, 1]) < 0.35
 
 
-def test_training_shards_round_trip(spark, scratch):
-    pieces = packing.pack(corpus.documents(spark), window=64).cache()
+@pytest.mark.parametrize("width, tasks", [(2, 10**6), (4, 3)])
+def test_training_shards_round_trip(spark, scratch, monkeypatch, width, tasks):
+    monkeypatch.setattr(training_order, "SHARD_TASKS", tasks)
+    pieces = packing.pack(corpus.documents(spark), window=64)
+    if width == 4:  # ids beyond 65,535
+        wide = F.udf(lambda ids: (np.frombuffer(ids, "<u4") + 70_000).astype("<u4").tobytes(), "binary")
+        pieces = pieces.withColumn("ids", wide("ids"))
+        with pytest.raises(Exception, match="needs more than 2 bytes"):
+            training_order.write_in_training_order(pieces, scratch + "/narrow", 9, 64, 10, width=2)
+    pieces = pieces.cache()
     whole = {}
     for r in sorted(pieces.collect(), key=lambda r: (r.sequence_id, r.offset)):
         whole[r.sequence_id] = whole.get(r.sequence_id, b"") + r.ids
-    index = training_order.write_in_training_order(pieces, scratch, key=9, sequence_tokens=64, shard_sequences=10).collect()
+    index = training_order.write_in_training_order(pieces, scratch, key=9, sequence_tokens=64, shard_sequences=10, width=width).collect()
     assert sorted(r.slot for r in index) == list(range(len(whole)))
-    read = list(training_order.read_slots(scratch, 0, len(whole), 64, 10))
+    read = list(training_order.read_slots(scratch, 0, len(whole), 64, 10, width))
     for r in index:
-        ids = np.frombuffer(whole[r.sequence_id], "<u4").astype("<u2").tobytes()
-        assert (r.n_tokens, r.ids_crc32) == (len(ids) // 2, zlib.crc32(ids))
-        assert (r.shard, r.byte_offset) == (r.slot // 10, r.slot % 10 * 128)
-        assert read[r.slot].tobytes() == ids.ljust(128, b"\0")
-    assert [x.tolist() for x in training_order.read_slots(scratch, 7, 9, 64, 10)] == [x.tolist() for x in read[7:16]]
-    assert all(name.startswith("shard-") for name in os.listdir(scratch) if not name.startswith("."))
+        ids = np.frombuffer(whole[r.sequence_id], "<u4").astype(f"<u{width}").tobytes()
+        assert (r.n_tokens, r.ids_crc32) == (len(ids) // width, zlib.crc32(ids))
+        assert (r.shard, r.byte_offset) == (r.slot // 10, r.slot % 10 * 64 * width)
+        assert read[r.slot].tobytes() == ids.ljust(64 * width, b"\0")
+    assert [x.tolist() for x in training_order.read_slots(scratch, 7, 9, 64, 10, width)] == [x.tolist() for x in read[7:16]]
+    assert all(name.startswith("shard-") for name in os.listdir(scratch) if not name.startswith((".", "narrow")))
     pieces.unpersist()
 
 

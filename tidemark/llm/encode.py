@@ -49,9 +49,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.general = Tokenizer.from_str(vocabulary)
-        self.general.encode_special_tokens = True
         spec = json.loads(vocabulary)
         special = {t["id"] for t in spec["added_tokens"]}
+        self.marks = [t["content"].lower() for t in spec["added_tokens"]]
         byte_of, ranks = _byte_of(), {}
         for piece, rank in spec["model"]["vocab"].items():
             if rank not in special:
@@ -68,8 +68,11 @@ class WordEncoder:
         plain = pc.match_substring_regex(texts, PLAIN)
         for start in range(0, len(texts), 256):
             part, simple = texts.slice(start, 256), plain.slice(start, 256)
+            lower = pc.utf8_lower(pc.if_else(simple, part, ""))
+            for mark in self.marks:  # a special token in the text has an id of its own
+                simple = pc.and_not(simple, pc.match_substring(lower, mark))
             marked = pc.replace_substring_regex(
-                pc.utf8_lower(pc.if_else(simple, part, "")), pattern=WORDS, replacement="\\0" + WORD_END
+                lower, pattern=WORDS, replacement="\\0" + WORD_END
             )
             for text, fast, raw in zip(marked, simple.to_pylist(), part):
                 if fast:
@@ -84,6 +87,13 @@ def encoder_of(vocabulary: str) -> WordEncoder:
     return WordEncoder(vocabulary)
 
 
+def id_bytes(path: str | None = None) -> int:
+    """Bytes that hold any id of the vocabulary: 2 or 4."""
+    with open(vocabulary_path(path), encoding="utf-8") as f:
+        spec = json.load(f)
+    return 2 if max(*spec["model"]["vocab"].values(), *(t["id"] for t in spec["added_tokens"])) < 1 << 16 else 4
+
+
 def broadcast_vocabulary(docs: DataFrame, path: str | None = None):
     """The vocabulary file (a few MB, fixed) for every worker, read once by the driver."""
     with open(vocabulary_path(path), encoding="utf-8") as f:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import documents, stored
+from tidemark.llm.encode import id_bytes
 from tidemark.llm.packing import pack
 from tidemark.session import work_folder
 
@@ -28,8 +29,8 @@ SEQUENCE_TOKENS = 4096
 SHARD_SEQUENCES = 1024
 FEISTEL_ROUNDS = 4
 PAD_ID = 0
-#: Bytes of an id in the shards; 2 hold any vocabulary below 65,536.
-SHARD_ID_BYTES = 2
+#: Most tasks that write shards; beyond, each writes a run of them.
+SHARD_TASKS = 20_000
 
 
 def feistel_slots(index: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -53,12 +54,12 @@ def feistel_slots(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def narrow(ids: bytes) -> bytes:
-    """32-bit ids as 16-bit ones."""
+def resized(ids: bytes, width: int) -> bytes:
+    """32-bit ids in ``width`` bytes each."""
     wide = np.frombuffer(ids, "<u4")
-    if len(wide) and wide.max() > 0xFFFF:
-        raise ValueError("shards hold ids below 65,536")
-    return wide.astype("<u2").tobytes()
+    if width < 4 and len(wide) and int(wide.max()) >> 8 * width:
+        raise ValueError(f"id {wide.max()} needs more than {width} bytes")
+    return wide.astype(f"<u{width}").tobytes()
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -72,25 +73,26 @@ def write_in_training_order(
     key: int,
     sequence_tokens: int = SEQUENCE_TOKENS,
     shard_sequences: int = SHARD_SEQUENCES,
+    width: int = 4,
 ) -> DataFrame:
-    """Write packed pieces as shards of raw little-endian 16-bit ids in ``target``.
+    """Write packed pieces as shards of raw little-endian ids of ``width`` bytes (2 or 4) in ``target``.
 
     Sequence ids must be dense from 0, as ``pack`` makes them.  Slot s lies in
     file ``shard-<s // shard_sequences>.bin`` at byte ``s % shard_sequences *
-    sequence_tokens * 2``; a short sequence is padded with ``PAD_ID``.  Returns
+    sequence_tokens * width``; a short sequence is padded with ``PAD_ID``.  Returns
     the stored index: ``slot, sequence_id, shard, byte_offset, n_tokens,
     ids_crc32`` (of the bytes before the padding), one row per sequence.  Each shard
     is written under a name of its own attempt and then moved into place, so a
     repeated task leaves the same file.  An empty input writes nothing.
     """
     n = (pieces.agg(F.max("sequence_id")).first()[0] or 0) + 1
-    stride = sequence_tokens * SHARD_ID_BYTES
+    stride = sequence_tokens * width
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             slots = feistel_slots(batch.column(0).to_numpy(), n, key)
-            ids = [packer.compress(narrow(x.as_py())) for x in batch.column(2)]
+            ids = [packer.compress(resized(x.as_py(), width)) for x in batch.column(2)]
             columns = [batch.column(0), batch.column(1), pa.array(slots), pa.array(slots // shard_sequences), pa.array(ids, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["sequence_id", "offset", "slot", "shard", "ids"])
 
@@ -98,7 +100,8 @@ def write_in_training_order(
         place, "sequence_id long, offset long, slot long, shard long, ids binary"
     )
     shards = -(-n // shard_sequences)
-    ordered = placed.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot", "offset")
+    run = -(-shards // SHARD_TASKS)
+    ordered = placed.repartitionById(-(-shards // run), F.floor(F.col("shard") / run).cast("int")).sortWithinPartitions("slot", "offset")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import uuid
@@ -110,8 +113,8 @@ def write_in_training_order(
 
         def end_sequence():
             blob = b"".join(ids)
-            out.write(blob + PAD_ID.to_bytes(SHARD_ID_BYTES, "little") * ((stride - len(blob)) // SHARD_ID_BYTES))
-            index.append((slot, sequence, shard, slot % shard_sequences * stride, len(blob) // SHARD_ID_BYTES, zlib.crc32(blob)))
+            out.write(blob + PAD_ID.to_bytes(width, "little") * ((stride - len(blob)) // width))
+            index.append((slot, sequence, shard, slot % shard_sequences * stride, len(blob) // width, zlib.crc32(blob)))
 
         def end_shard():
             out.close()
@@ -148,21 +151,21 @@ def write_in_training_order(
 
 
 def read_slots(
-    target: str, first: int, count: int, sequence_tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES
+    target: str, first: int, count: int, sequence_tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES, width: int = 4
 ) -> Iterator[np.ndarray]:
     """The sequences of slots ``first`` to ``first + count - 1``, read sequentially from
     their shards; a training run resumes by naming the next slot."""
     files, folder = open_folder(target)
-    stride, slot, end = sequence_tokens * SHARD_ID_BYTES, first, first + count
+    stride, slot, end = sequence_tokens * width, first, first + count
     while slot < end:
         shard = slot // shard_sequences
         with files.open_input_file(f"{folder}/shard-{shard:08d}.bin") as f:
             f.seek(slot % shard_sequences * stride)
             while slot < min(end, (shard + 1) * shard_sequences):
-                yield np.frombuffer(f.read(stride), "<u2")
+                yield np.frombuffer(f.read(stride), f"<u{width}")
                 slot += 1
 
 
 def training_order(spark: SparkSession, root: str, key: int = 20240229) -> DataFrame:
     """All documents, packed and written as token-id shards in shuffled order; returns the index."""
-    return write_in_training_order(pack(documents(spark, root)), work_folder(spark, "training_order"), key)
+    return write_in_training_order(pack(documents(spark, root)), work_folder(spark, "training_order"), key, width=id_bytes())
