@@ -57,3 +57,10 @@ def test_long_texts_count_like_short_ones(monkeypatch):
     whole = languages.ngram_counts(text)
     monkeypatch.setattr(languages, "SEGMENT", 100)
     assert (languages.ngram_counts(text) == whole).all()
+
+
+def test_a_language_of_equal_rows_is_learned(spark):
+    german = "die straße führt über den hügel und durch den wald nach hause"
+    rows = [corpus.row(1, german, "de")] * 3000 + [corpus.row(i, corpus.prose(i, 40), "en") for i in range(900)]
+    model = languages.fit(spark.createDataFrame(rows, corpus.SCHEMA), F.lit(True))
+    assert set(model.languages) == {"de", "en"}

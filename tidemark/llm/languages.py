@@ -125,11 +125,12 @@ def fit(
     """Learn from the rows where ``training`` holds and text and language are set.
 
     Feature weights come from all of them.  Clustering sees about
-    ``SAMPLE_PER_LANGUAGE`` texts of each language, drawn by a hash of id and text."""
+    ``SAMPLE_PER_LANGUAGE`` texts of each language, drawn row by row, so that equal rows are
+    not all in or all out."""
     rows = docs.where(training).select(
         F.col(text_column).cast("string").alias("text"),
         F.col(lang_column).alias("lang"),
-        (F.pmod(F.xxhash64(id_column, text_column), F.lit(1 << 20)) / (1 << 20)).alias("draw"),
+        (F.pmod(F.xxhash64(id_column, text_column, F.monotonically_increasing_id()), F.lit(1 << 20)) / (1 << 20)).alias("draw"),
     )
     rows = rows.where("text is not null and lang is not null")
 
