@@ -14,10 +14,16 @@ from tidemark.llm import languages, mixing, near_duplicates, packing
 from tidemark.llm.common import documents, stored
 
 
+def whole(docs: DataFrame) -> DataFrame:
+    """Rows as one column ``document`` beside a ``row_number``, so that no column of theirs meets another of the same name."""
+    return docs.select(F.monotonically_increasing_id().alias("row_number"), F.struct(*docs.columns).alias("document"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labels know; texts without letters or far from all languages go."""
     model = languages.fit(docs, F.lit(True))
-    return languages.identify(docs, model).where(~F.col("lang_rejected")).select(*docs.columns)
+    found = languages.identify(whole(docs).select("document", "document.text"), model)
+    return found.where("not lang_rejected").select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,22 +31,24 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Rows are told apart by a stored number, so that one stays of rows that repeat an id or
     have none; a row without an id stays only where its group has no other."""
-    numbered = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates.near_duplicates(numbered, "row_number").select(F.col("doc_id").alias("row_number"), "component_id")
+    numbered = stored(whole(docs), "numbered")
+    groups = near_duplicates.near_duplicates(numbered.select("row_number", "document.text"), "row_number")
+    groups = groups.select(F.col("doc_id").alias("row_number"), "component_id")
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
-    kept = numbered.select("row_number", "doc_id").join(groups, "row_number").groupBy("component_id")
+    kept = numbered.select("row_number", "document.doc_id").join(groups, "row_number").groupBy("component_id")
     kept = kept.agg(F.min_by("row_number", first).alias("row_number")).select("row_number")
     # The groups grow with the corpus, so they are joined by a shuffle at every size.
-    return numbered.join(kept.hint("merge"), "row_number", "left_semi").select(*docs.columns)
+    return numbered.join(kept.hint("merge"), "row_number", "left_semi").select("document.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them; rows that share an id are taken alike."""
-    copies = mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("mix_copies"))
-    copies = copies.where("mix_copies > 0").withColumnRenamed("doc_id", "mix_id")
+    """Documents as often as the mix takes them, each row by itself, with an id or without."""
+    numbered = stored(whole(docs), "numbered")
+    copies = mixing.mix(numbered.select("row_number", "document.text", "document.source"), id_column="row_number")
+    copies = copies.where("copies > 0").select(F.col("doc_id").alias("row_number"), "copies")
     # The copies grow with the corpus, so they are joined by a shuffle at every size.
-    taken = docs.join(copies.hint("merge"), F.col("doc_id").eqNullSafe(F.col("mix_id")))
-    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*docs.columns)
+    taken = numbered.join(copies.hint("merge"), "row_number")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
