@@ -1,5 +1,7 @@
 """The corpus pipeline on small documents with odd rows."""
 
+from pyspark.sql import functions as F
+
 import corpus
 import corpus_pipeline
 
@@ -41,3 +43,25 @@ def test_one_of_each_group_stays_without_ids(spark):
 def test_no_documents(spark):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, corpus.empty(spark), "").count() == 0
+
+
+def words(docs):
+    return sum(len((r.text or "").split()) for r in docs.collect())
+
+
+def test_columns_with_the_names_used_inside(spark):
+    docs = corpus.documents(spark)
+    names = ["row_number", "document", "lang_pred", "lang_score", "lang_rejected", "lang_found", "copies", "mix_copies", "chance", "draw",
+             "component_id", "size", "target", "ids"]
+    for name in names:
+        docs = docs.withColumn(name, F.lit(name))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        columns = docs.columns
+        docs = corpus_pipeline.stored(stage(spark, docs, ""), "stage")
+        assert docs.columns == columns and all(r[n] == n for r in docs.limit(5).collect() for n in names)
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= docs.count() > 30
+
+
+def test_the_mix_has_its_size_without_ids(spark):
+    docs = corpus.documents(spark, 300).withColumn("doc_id", F.lit(None).cast("long")).where("length(text) < 5000")
+    assert abs(words(corpus_pipeline.mixed_sources(spark, docs, "")) / words(docs) - 1.5) < 0.02
