@@ -1,6 +1,6 @@
 """Toxicity of a text by its nearest labelled examples.
 
-Texts are compared by the words that tell the labels apart, as unit TF-IDF vectors: a word
+Texts are compared by the words that toxic ones share, as unit TF-IDF vectors: a word
 counts as itself and by its first letters, since inflected words share those.  Examples lie
 in an inverted index of blocks, with the largest weight of every word in every block.  These
 weights bound the cosine of a whole block, so only blocks that may hold one of the nearest
@@ -27,6 +27,8 @@ EXAMPLES = 8192
 #: Most words that vectors are made of, and the least chi-square that a word needs.
 TERMS = 4096
 LEAST_CHI_SQUARE = 15.0
+#: A telling word is found in toxic texts at least so many times as often as in others.
+LEAST_RATIO = 3.0
 NEIGHBOURS = 25
 #: The weight of the share of toxic texts among those without any telling word.
 PRIOR_WEIGHT = 0.3
@@ -35,6 +37,8 @@ EVIDENCE = 3
 WORD = re.compile(r"[^\W\d_]+")
 SEGMENT_CHARS = 1 << 20
 KNOWN_WORDS = 1 << 18
+#: Answers that a task remembers, for texts with the same telling words.
+RECENT = 1 << 15
 
 
 def terms_of(word: str) -> tuple[str, ...]:
@@ -148,7 +152,7 @@ def index(rows: list, idf: np.ndarray, shares: dict[int, float]) -> Examples:
 
 
 def telling_terms(sample: DataFrame) -> list[str]:
-    """The terms whose presence goes with a label, by chi-square over texts (``toxic, text``)."""
+    """The terms found far more often in toxic texts, by ratio and chi-square over texts (``toxic, text``)."""
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {0: Counter(), 1: Counter()}
@@ -169,7 +173,8 @@ def telling_terms(sample: DataFrame) -> list[str]:
     both, neither = a + b, clean + toxic - a - b
     spread = a * (clean - b) - b * (toxic - a)
     chi = F.when(both * neither > 0, spread * spread * (clean + toxic) / (both * neither * max(clean * toxic, 1.0)))
-    best = counts.withColumn("chi", chi).where((F.col("chi") >= LEAST_CHI_SQUARE) & (both >= 3)).orderBy(F.col("chi").desc(), "term")
+    telling = (a * clean >= LEAST_RATIO * b * toxic) & (both >= 3) & (F.col("chi") >= LEAST_CHI_SQUARE)
+    best = counts.withColumn("chi", chi).where(telling).orderBy(F.col("chi").desc(), "term")
     return sorted(r["term"] for r in best.limit(TERMS).collect())
 
 
@@ -219,15 +224,18 @@ def score(
     model = spark.sparkContext.broadcast((idf, index(examples, idf, shares)))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        idf, known = model.value
+        (idf, known), recent = model.value, {}
         example = pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())])
         for batch in batches:
             scores, nearest = [], []
             for places, counts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                near, cosines = np.zeros(0, int), np.zeros(0)
-                if places:
-                    places = np.array(places)
-                    near, cosines = known.nearest(places, weights(places, np.array(counts), idf))
+                text = tuple(places), tuple(counts)
+                if text not in recent:
+                    if len(recent) >= RECENT:
+                        recent.clear()
+                    at = np.array(places)
+                    recent[text] = known.nearest(at, weights(at, np.array(counts), idf)) if places else (np.zeros(0, int), np.zeros(0))
+                near, cosines = recent[text]
                 votes = cosines**2 * known.shares[near]
                 scores.append(float((votes @ known.toxic[near] + PRIOR_WEIGHT * known.prior) / (votes.sum() + PRIOR_WEIGHT)))
                 nearest.append([{"doc_id": int(known.ids[i]), "cosine": float(c), "toxic": int(known.toxic[i])}
