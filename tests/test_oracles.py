@@ -27,7 +27,7 @@ JOBS = [
     (history, "stable_dimension_ids"), (quality, "repeated_rows_by_feed_month"),
     (history, "suspected_price_typos"), (operations, "load_recovery_times"),
     (market, "relisted_homes"), (market, "repeat_price_index"), (market, "nearby_sale_prices"),
-    (market, "listing_address_repair"), (market, "gold_change_set"),
+    (market, "listing_address_repair"), (market, "gold_change_set"), (market, "misspelt_address_match"),
 ]
 
 

@@ -102,18 +102,24 @@ def nearby_sale_prices(spark: SparkSession, root: str, km: float = 30.0) -> Data
     )
 
 
-def listing_address_repair(spark: SparkSession, root: str) -> DataFrame:
-    """Every delivered (zipcode, city) with the postal area's spelling, where one is certain.
-
-    Both parts may name an area; else the one that is known must name a single partner
-    for the one that isn't."""
+def clean_addresses(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Delivered (zipcode, city) with their ``row_count``, and the postal areas, both with
+    ``clean_zipcode`` and ``clean_city`` to compare them by."""
     zipcode = F.trim("zipcode")
     clean = {
         "clean_zipcode": F.nullif(F.when(zipcode.rlike(r"^[0-9]{4}\z"), F.concat(F.lit("0"), zipcode)).otherwise(zipcode), F.lit("")),
         "clean_city": F.nullif(F.lower(F.trim("city")), F.lit("")),
     }
     pairs = raw_listings(spark, root).groupBy("zipcode", "city").agg(F.count(F.lit(1)).alias("row_count")).withColumns(clean)
-    areas = read_table(spark, root, "postal_area").select("area_id", "zipcode", "city").withColumns(clean)
+    return pairs, read_table(spark, root, "postal_area").select("area_id", "zipcode", "city").withColumns(clean)
+
+
+def listing_address_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered (zipcode, city) with the postal area's spelling, where one is certain.
+
+    Both parts may name an area; else the one that is known must name a single partner
+    for the one that isn't."""
+    pairs, areas = clean_addresses(spark, root)
     area = F.min(F.struct("area_id", "zipcode", "city"))
     both = areas.groupBy("clean_zipcode", "clean_city").agg(area.alias("both"))
     by_city = areas.groupBy("clean_city").agg(area.alias("of_city"), F.count_distinct("clean_zipcode").alias("zipcodes"))
@@ -137,6 +143,40 @@ STATE_COLUMNS = [
 ]
 
 
+def one_left_out(column: str):
+    """The text and all texts with one of its characters left out.  Two texts that are one
+    inserted, removed or replaced character apart have one of these in common."""
+    return F.expr(f"array_distinct(concat(array({column}), if(length({column}) = 0, array(), "
+                  f"transform(sequence(1, length({column})), i -> concat(left({column}, i - 1), substr({column}, i + 1))))))")
+
+
+def within_one_change(left: DataFrame, right: DataFrame, same: str, changed: str) -> DataFrame:
+    """Rows of both tables that are equal in ``same`` and one character apart in ``changed``.
+
+    Texts longer than any of ``right`` (a small reference) by more than one can't match and are left out first."""
+    longest = right.agg(F.max(F.length(changed)).alias("longest"))
+    short = left.join(F.broadcast(longest), F.length(changed) <= F.col("longest") + 1).drop("longest")
+    keyed = short.withColumn("key", F.explode(one_left_out(changed)))
+    other = right.select(F.col(same), F.col(changed).alias("other"), "area", F.explode(one_left_out(changed)).alias("key"))
+    return keyed.join(other, [same, "key"]).where(F.levenshtein(changed, "other") == 1).drop("key", "other")
+
+
+def misspelt_address_match(spark: SparkSession, root: str) -> DataFrame:
+    """The postal area meant by each delivered address that is one typing error away from a known one.
+
+    ``candidates`` counts the different addresses within one error; only a single one is taken."""
+    pairs, areas = clean_addresses(spark, root)
+    named = ["clean_zipcode", "clean_city"]
+    unknown = pairs.where("clean_zipcode is not null and clean_city is not null").join(areas, named, "left_anti")
+    known = areas.groupBy(*named).agg(F.min(F.struct("area_id", "zipcode", "city")).alias("area"))
+    near = within_one_change(unknown, known, *named).unionByName(within_one_change(unknown, known, *named[::-1]))
+    # Stored forms may share a clean one, so rows are told apart by both.
+    found = near.groupBy("zipcode", "city").agg(F.count_distinct("area").alias("n"), F.min("area").alias("area"))
+    only = lambda c: F.when(F.col("n") == 1, F.col(f"area.{c}")).alias(f"fixed_{c}")
+    return unknown.select("zipcode", "city", "row_count").join(found, ["zipcode", "city"], "left").select(
+        "zipcode", "city", "row_count", F.coalesce("n", F.lit(0)).alias("candidates"), only("zipcode"), only("city"))
+
+
 def property_state(spark: SparkSession, root: str, year: int) -> DataFrame:
     """Each listing's latest observation among the files of one feed year, with its labels."""
     files = read_table(spark, root, "feed_file").where(F.year("feed_date") == year).select("file_id")
@@ -267,3 +307,16 @@ j AS (
 SELECT listing_id, action, CASE WHEN action = 'update' THEN names ELSE [] END AS changed_columns
 FROM j WHERE action <> 'update' OR len(names) > 0
 """
+
+MISSPELT_ADDRESS_MATCH_SQL = f"""
+WITH a AS (SELECT area_id, zipcode, city, {CLEAN_ADDRESS_SQL} FROM postal_area),
+p AS (SELECT zipcode, city, count(*) AS row_count, {CLEAN_ADDRESS_SQL} FROM listing_raw GROUP BY zipcode, city),
+u AS (SELECT * FROM p WHERE cz IS NOT NULL AND cc IS NOT NULL AND NOT EXISTS (SELECT 1 FROM a WHERE a.cz = p.cz AND a.cc = p.cc)),
+k AS (SELECT DISTINCT u.cz, u.cc, a.cz AS az, a.cc AS ac, u.cz || '|' || u.cc AS l, a.cz || '|' || a.cc AS r FROM u JOIN a ON a.cz = u.cz OR a.cc = u.cc),
+n AS (SELECT cz, cc, az, ac FROM k WHERE abs(length(l) - length(r)) <= 1
+  AND EXISTS (SELECT 1 FROM range(0, 100) t(i) WHERE left(l, i) = left(r, i)
+    AND substr(l, i + 1 + (length(l) >= length(r))::INT) = substr(r, i + 1 + (length(r) >= length(l))::INT)))
+SELECT u.zipcode, u.city, row_count, (SELECT count(*) FROM n WHERE n.cz = u.cz AND n.cc = u.cc) AS candidates, b.zipcode, b.city
+FROM u LEFT JOIN postal_area b ON (SELECT count(*) FROM n WHERE n.cz = u.cz AND n.cc = u.cc) = 1
+  AND b.area_id = (SELECT min(a.area_id) FROM n JOIN a ON a.cz = n.az AND a.cc = n.ac WHERE n.cz = u.cz AND n.cc = u.cc)
+"""
