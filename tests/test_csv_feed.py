@@ -6,6 +6,7 @@ import re
 from decimal import Decimal
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tidemark.jobs import feeds
 from tidemark.schemas import RAW_LISTING_COLUMNS, RAW_LISTING_FIELDS
@@ -138,3 +139,34 @@ def test_a_record_with_very_many_escaped_quotes(spark):
     rows = classify_records(assemble_records(lines), lines).orderBy("line_no").collect()
     assert rows[0].reason is None and rows[0].description_fr == '"' * 200_000
     assert rows[1].reason == "expected 23 fields, found 24"
+
+
+def test_semicolon_files_leave_the_quarantine(spark, scratch):
+    # Made-up files: semicolons with a comma and a quoted semicolon in texts, a bad price, a short record; another file with commas.
+    row = lambda i, price, text: ";".join([str(i)] + [""] * 5 + [price] + [""] * 15 + [text])
+    one = ["\ufeff" + HEADER.replace(",", ";") + "\r", row(1, "5.50", "a, b"), row(2, "6", '"c; ""d""'), 'e"', row(3, "x", ""), "4;5", row(6, "7", '"open')]
+    two = [HEADER, row(1, "5", "").replace(";", ","), row(2, "5", "")]
+    table = [(f, i + 1, line) for f, file in ((1, one), (2, two)) for i, line in enumerate(file)]
+    lines = spark.createDataFrame(table, "file_id bigint, line_no bigint, line string")
+    lines.write.parquet(f"{scratch}/listing_csv.parquet")
+    want = [(1, Decimal("5.50"), "a, b", 1), (2, Decimal("6.00"), 'c; "d"\ne', 1)]
+    good = feeds.quarantine_replay(spark, scratch, f"{scratch}/records")
+    assert sorted(map(tuple, good.select("listing_id", "price", "description_fr", "file_id").collect())) == want
+    for _ in range(2):
+        stored = feeds.read_classified(spark, f"{scratch}/records").collect()
+        assert {(r.file_id, r.line_no, r.reason) for r in stored} == {
+            (1, 2, None), (1, 3, None), (1, 5, "bad decimal(14,2) in price"), (1, 6, "expected 23 fields, found 2"), (1, 7, "unterminated quote"),
+            (2, 2, None), (2, 3, "expected 23 fields, found 1")}
+        assert len(stored) == 7
+        feeds.replay_quarantine(spark, lines, f"{scratch}/records")
+
+
+def test_replay_equals_reading_with_semicolons(spark, odd):
+    lines = spark.read.parquet(f"{odd}/listing_csv.parquet")
+    # The same files with the two separators exchanged are ordinary ones.
+    swapped = lines.withColumn("line", F.translate("line", ",;", ";,"))
+    want = good_records(classify_records(assemble_records(swapped), swapped))
+    back = [F.translate(c, ",;", ";,").alias(c) if kind == "string" else F.col(c) for c, kind in want.dtypes]
+    got = feeds.quarantine_replay(spark, odd)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*back).collect()))
+    assert got.columns == feeds.csv_feed_ingest(spark, odd).columns

@@ -28,6 +28,7 @@ JOBS = [
     (history, "suspected_price_typos"), (operations, "load_recovery_times"),
     (market, "relisted_homes"), (market, "repeat_price_index"), (market, "nearby_sale_prices"),
     (market, "listing_address_repair"), (market, "gold_change_set"), (market, "misspelt_address_match"),
+    (history, "gold_property_versions"),
 ]
 
 

@@ -12,7 +12,10 @@ from tidemark.jobs.silver import raw_listings
 from tidemark.operators.history import as_of
 from tidemark.schemas import LISTING_TABLE_COLUMNS, LISTING_TABLE_DDL
 from tidemark.session import work_folder
-from tidemark.sources.csv_feed import assemble_records, classify_records, records_per_file
+from tidemark.sinks.parquet import write_partitioned
+from tidemark.sources.csv_feed import (
+    assemble_records, classify_records, clean_lines, good_records, has_header, quarantined_records, records_per_file,
+)
 from tidemark.sources.scan import scan
 from tidemark.sources.tables import read_table
 
@@ -90,6 +93,44 @@ def csv_quarantine_summary(spark: SparkSession, root: str, target: str | None =
     )
 
 
+def replay_quarantine(spark: SparkSession, lines: DataFrame, records_uri: str, separator: str = ";") -> DataFrame:
+    """Read the quarantined records of files whose header uses ``separator`` again, by that separator.
+
+    ``records_uri`` holds classified records partitioned by file.  Records that are good now leave
+    the quarantine, the others stay there with their new reason.  Only files with quarantined
+    records are rewritten, each as a whole, so a record is never in both places and another
+    replay changes nothing.  Returns the ids of the files that use the separator."""
+    headers = clean_lines(lines.where(F.col("line_no") == 1))
+    files = headers.where(has_header(F.col("line"), separator)).select("file_id").distinct()
+    records = read_classified(spark, records_uri)
+    held = records.where("reason is not null").join(files, "file_id", "left_semi").select("file_id").distinct()
+    touched = records.join(held, "file_id", "left_semi")
+    again = classify_records(quarantined_records(touched), lines, separator)
+    rewritten = touched.where("reason is null").unionByName(again)
+    # Stored first, since the write replaces the files that are read here.
+    folder = work_folder(spark, "replayed_records")
+    rewritten.write.parquet(folder)
+    write_partitioned(spark.read.schema(rewritten.schema).parquet(folder), records_uri, ["file_id"], rebalance=True)
+    return files
+
+
+CLASSIFIED_DDL = f"line_no bigint, text string, reason string, {LISTING_TABLE_DDL}"
+
+
+def read_classified(spark: SparkSession, records_uri: str) -> DataFrame:
+    """Good and bad records stored by file, with the declared types."""
+    return spark.read.schema(CLASSIFIED_DDL).parquet(records_uri)
+
+
+def quarantine_replay(spark: SparkSession, root: str, records_uri: str | None = None) -> DataFrame:
+    """Agency records that were in quarantine only because their file uses semicolons."""
+    lines = read_table(spark, root, "listing_csv").withColumn("line_no", F.col("line_no").cast("bigint"))
+    target = records_uri or work_folder(spark, "classified_records")
+    write_partitioned(classify_records(assemble_records(lines), lines), target, ["file_id"], rebalance=True)
+    files = replay_quarantine(spark, lines, target)
+    return good_records(read_classified(spark, target).join(files, "file_id", "left_semi"))
+
+
 def price_conflicts(rows: DataFrame) -> DataFrame:
     """Listings of ``rows`` (both channels) whose current prices differ between the channels.
 

@@ -3,16 +3,18 @@ dimension ids kept stable across loads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import iso_date
 from tidemark.jobs.loads import read_silver, write_silver_by_feed_date
 from tidemark.jobs.silver import raw_listings, silver_rows
-from tidemark.jobs.sql import SILVER_CTE
+from tidemark.jobs.sql import CONFORMED_CTE, SILVER_CTE
+from tidemark.operators.cleansing import conform_types
 from tidemark.operators.dimensions import extend_child_dimension
 from tidemark.operators.history import with_neighbour
 from tidemark.plans import listing as L
+from tidemark.schemas import LABEL_COLUMNS, SILVER_COLUMNS
 from tidemark.session import work_folder
 from tidemark.sources.tables import read_table
 from tidemark.plans.upsert import upsert_days
@@ -116,6 +118,37 @@ def stable_dimension_ids(spark: SparkSession, root: str, table: str | None = Non
     )
 
 
+PROPERTY_STATE = [
+    "start_date", "price", "area", "site_area", "floor", "room_count", "balcony_count", "terrace_count", "has_garden", "city",
+    "zipcode", "has_passenger_lift", "is_new_construction", "build_year", "terrace_area", "has_cellar", *LABEL_COLUMNS,
+]
+
+
+def property_versions(rows: DataFrame) -> DataFrame:
+    """Every state that the property table had for each listing, with the feed dates it held.
+
+    ``rows`` are silver rows with their ``feed_date``.  Each day's rows of a listing are first
+    reduced to the best one, so the window over a listing holds one row per feed date at most."""
+    names = [c for c in SILVER_COLUMNS if c in PROPERTY_STATE or c == "change_date"]
+    best = F.min(F.struct(*L.latest_listing_rank(), *names)).alias("best")
+    days = rows.groupBy("listing_id", "feed_date").agg(best)
+    in_order = Window.partitionBy("listing_id").orderBy("feed_date")
+    so_far = days.withColumn("best", F.min("best").over(in_order))
+    states = conform_types(so_far.select("listing_id", "feed_date", *(f"best.{c}" for c in names)))
+    states = states.select("listing_id", F.col("feed_date").alias("valid_from"), F.struct(*PROPERTY_STATE).alias("state"))
+    in_order = Window.partitionBy("listing_id").orderBy("valid_from")
+    # The first day has no state before it; later ones are never NULL as a whole.
+    changed = states.withColumn("before", F.lag("state").over(in_order)).where(~F.col("state").eqNullSafe(F.col("before")))
+    valid_to = F.lead("valid_from").over(in_order)
+    return changed.select("listing_id", "valid_from", valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"), "state.*")
+
+
+def gold_property_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The property table as it stood on any delivery day: one row per listing and state."""
+    feeds = read_table(spark, root, "feed_file").where("feed_date is not null").select("file_id", "feed_date")
+    return property_versions(silver_rows(spark, root).join(feeds, "file_id"))
+
+
 PRICED_CTE = r"""
 t AS (
   SELECT DISTINCT listing_id, CAST(try_strptime(change_date, '%Y-%m-%d') AS DATE) AS change_date, price
@@ -182,3 +215,25 @@ FROM c WHERE previous_price > 0
   AND (CAST(price AS DOUBLE) / CAST(previous_price AS DOUBLE) >= 50.0
        OR CAST(price AS DOUBLE) / CAST(previous_price AS DOUBLE) <= 1.0 / 50.0)
 """
+
+GOLD_PROPERTY_VERSIONS_SQL = f"""
+WITH {SILVER_CTE}, {CONFORMED_CTE},
+j AS (SELECT s.* EXCLUDE (description_fr), f.feed_date FROM conformed s JOIN feed_file f ON f.file_id = s.file_id WHERE f.feed_date IS NOT NULL),
+r AS (SELECT *, row_number() OVER (ORDER BY change_day IS NULL, change_day DESC, listing_tech_id,
+  transaction_type NULLS FIRST, item_type NULLS FIRST, item_subtype NULLS FIRST, start_date NULLS FIRST,
+  change_date NULLS FIRST, price NULLS FIRST, area NULLS FIRST, site_area NULLS FIRST, floor NULLS FIRST,
+  room_count NULLS FIRST, balcony_count NULLS FIRST, terrace_count NULLS FIRST, has_garden NULLS FIRST,
+  city NULLS FIRST, zipcode NULLS FIRST, has_passenger_lift NULLS FIRST, is_new_construction NULLS FIRST,
+  build_year NULLS FIRST, terrace_area NULLS FIRST, has_cellar NULLS FIRST) AS place FROM j),
+days AS (SELECT listing_id, feed_date, min(min(place)) OVER (PARTITION BY listing_id ORDER BY feed_date) AS place
+  FROM r GROUP BY listing_id, feed_date),
+states AS (SELECT d.listing_id, d.feed_date, {{'start_date': start_day, 'price': price, 'area': area_value, 'site_area': site_area,
+  'floor': floor_value, 'room_count': room_count, 'balcony_count': balcony_count, 'terrace_count': terrace_count,
+  'has_garden': has_garden, 'city': city, 'zipcode': zipcode, 'has_passenger_lift': has_passenger_lift,
+  'is_new_construction': is_new_construction, 'build_year': build_year, 'terrace_area': terrace_area, 'has_cellar': has_cellar,
+  'transaction_type': transaction_type, 'item_type': item_type, 'item_subtype': item_subtype}} AS state
+  FROM days d JOIN r ON r.place = d.place),
+p AS (SELECT *, lag(state) OVER w AS before, row_number() OVER w AS n FROM states WINDOW w AS (PARTITION BY listing_id ORDER BY feed_date))
+SELECT listing_id, feed_date AS valid_from, lead(feed_date) OVER w AS valid_to, lead(feed_date) OVER w IS NULL AS is_current, unnest(state)
+FROM p WHERE n = 1 OR state IS DISTINCT FROM before WINDOW w AS (PARTITION BY listing_id ORDER BY feed_date)
+"""

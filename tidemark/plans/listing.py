@@ -8,7 +8,7 @@ depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import iso_date
@@ -97,6 +97,11 @@ def _with_label_ids(rows: DataFrame, transaction_types, item_types, item_sub_typ
     )
 
 
+def latest_listing_rank() -> list[Column]:
+    """What puts a listing's latest observation first; ties go to the smallest other columns."""
+    return latest_first(iso_date("change_date")) + [F.col("listing_tech_id")]
+
+
 def latest_listing_rows(silver: DataFrame) -> DataFrame:
     """Per listing_id the observation with the latest valid change_date (NULL
     last), ties to the smallest listing_tech_id, then to the smallest other
@@ -105,7 +110,7 @@ def latest_listing_rows(silver: DataFrame) -> DataFrame:
     return latest_per_key(
         silver,
         "listing_id",
-        latest_first(iso_date("change_date")) + [F.col("listing_tech_id")],
+        latest_listing_rank(),
         ["listing_tech_id"] + others,
     )
 

@@ -17,16 +17,16 @@ its file; such a record is never put together, its lines go to quarantine one by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.schemas import RAW_LISTING_COLUMNS, RAW_LISTING_FIELDS
 
 CHUNK = 4096
-HEADER = ",".join(RAW_LISTING_COLUMNS)
 # Possessive, so that matching takes no stack for each escaped quote.
 QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+NOT_CLOSED = "unterminated quote"
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -92,25 +92,30 @@ def _converts(value, kind: str):
     return F.lit(True)
 
 
-def classify_records(records: DataFrame, lines: DataFrame) -> DataFrame:
+def has_header(line: Column, separator: str) -> Column:
+    """Whether a cleaned first line is the declared column names joined by ``separator``."""
+    return line == separator.join(RAW_LISTING_COLUMNS)
+
+
+def classify_records(records: DataFrame, lines: DataFrame, separator: str = ",") -> DataFrame:
     """Parse the records of ``lines`` with the declared schema and mark each good or bad.
 
     Output: file_id, line_no, text, reason (NULL when good) and the 23 typed
     columns.  The file's first record is its header and is dropped; when the
-    first line is not the 23 names joined by ',', all the file's records are bad.
+    first line is not the 23 names joined by ``separator``, all the file's records are bad.
     """
-    headers = clean_lines(lines.where(F.col("line_no") == 1)).select("file_id", (F.col("line") == HEADER).alias("__header_ok"))
+    headers = clean_lines(lines.where(F.col("line_no") == 1)).select("file_id", has_header(F.col("line"), separator).alias("__header_ok"))
     data = records.where(F.col("record_no") > 1).join(headers, "file_id", "left")
     outside = F.regexp_replace(F.col("text"), QUOTED, "")
-    fields = F.length(outside) - F.length(F.regexp_replace(outside, ",", "")) + 1
+    fields = F.length(outside) - F.length(F.translate(outside, separator, "")) + 1
     text_schema = ", ".join(f"`{c}` string" for c in RAW_LISTING_COLUMNS)
-    parsed = data.withColumn("__n", fields).withColumn("__f", F.from_csv(F.col("text"), text_schema, CSV_OPTIONS))
+    parsed = data.withColumn("__n", fields).withColumn("__f", F.from_csv(F.col("text"), text_schema, {**CSV_OPTIONS, "sep": separator}))
     problems = []
     for name, kind in RAW_LISTING_FIELDS:
         value = F.col(f"__f.`{name}`")
         problems.append(F.when(value.isNotNull() & ~_converts(value, kind), F.lit(f"bad {kind} in {name}")))
     reason = (
-        F.when(~F.col("closed"), F.lit("unterminated quote"))
+        F.when(~F.col("closed"), F.lit(NOT_CLOSED))
         .when(~F.coalesce(F.col("__header_ok"), F.lit(False)), F.lit("header mismatch"))
         .when(F.col("__n") != len(RAW_LISTING_COLUMNS), F.concat(F.lit("expected 23 fields, found "), F.col("__n").cast("string")))
         .otherwise(F.coalesce(*problems))
@@ -129,6 +134,13 @@ def quarantine(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("file_id", "line_no", "text", "reason")
 
 
+def quarantined_records(classified: DataFrame) -> DataFrame:
+    """Bad records as they were before they were parsed, to be classified again."""
+    bad = classified.where(F.col("reason").isNotNull())
+    # Headers never get into a quarantine, so none of these is a file's first record.
+    return bad.select("file_id", F.lit(2).alias("record_no"), "line_no", "text", (F.col("reason") != NOT_CLOSED).alias("closed"))
+
+
 def records_per_file(records: DataFrame) -> DataFrame:
     """Data records (header excluded) per file, good and bad together."""
     return records.where(F.col("record_no") > 1).groupBy("file_id").agg(
