@@ -19,6 +19,7 @@ from tidemark.quality.constraints import raise_on_violations, star_violations
 from tidemark.quality.suite import raise_on_failure, rule_events
 from tidemark.schemas import SILVER_COLUMNS, SILVER_DDL
 from tidemark.session import checkpoint_root, path_exists, work_folder
+from tidemark.sinks.clustered import search, write_clustered
 from tidemark.sinks.events import write_events
 from tidemark.sinks.parquet import write_partitioned
 from tidemark.sinks.versions import new_version, open_tables, switch_readers, write_tables
@@ -116,6 +117,24 @@ def silver_layout_write(spark: SparkSession, root: str, load_date: str | None =
     return back.withColumn("transaction_type", F.coalesce("transaction_type", F.lit(""))).select(*LAYOUT_COLUMNS)
 
 
+SEARCHES = {
+    "zipcode": {"zipcode": ("75000", "79999")},
+    "change_date": {"change_date": ("2025-01-01", "2025-03-31")},
+    "both": {"zipcode": ("75000", "79999"), "change_date": ("2025-01-01", "2025-03-31")},
+}
+
+
+def silver_search_layout(spark: SparkSession, root: str, uri: str | None = None, **layout) -> DataFrame:
+    """Silver clustered by zipcode and change date: the rows that three searches find, and how many files they open."""
+    target = uri or work_folder(spark, "clustered_silver")
+    write_clustered(L.to_silver(raw_listings(spark, root), None), target, ["zipcode", "change_date"], **layout)
+    counts = []
+    for name, between in SEARCHES.items():
+        found, files, opened = search(spark, target, between)
+        counts.append((name, found.count(), files, opened))
+    return spark.createDataFrame(counts, "search string, row_count bigint, files bigint, files_read bigint")
+
+
 def load_pending_files(spark: SparkSession, raw: DataFrame, files: DataFrame, journal: DataFrame, journal_uri: str,
                        silver_uri: str, load_date: str, run_id: str | None = None) -> DataFrame:
     """Load the bulk files that have no successful silver load yet; returns their ids.
