@@ -37,13 +37,14 @@ def check(spark, vectors, k, recall, monkeypatch=None):
 def test_recall_with_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "ROWS_PER_BLOCK", 400)
     monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 20)
+    monkeypatch.setattr(neighbours, "QUERIES_AT_ONCE", 7)
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((1500, 8)) * rng.uniform(0.5, 2, (1500, 1))
     vectors[700:900] = vectors[700]  # ties
     check(spark, vectors, 20, 0.9)
 
 
-@pytest.mark.parametrize("n", [500, 2000])
+@pytest.mark.parametrize("n", [500, 2000, 7000])
 def test_recall_in_many_dimensions(spark, n):
     vectors = np.random.default_rng(3).standard_normal((n, 64))
     check(spark, vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 20, 0.97)

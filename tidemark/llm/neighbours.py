@@ -16,7 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BLOCK = 1 << 13
-QUERIES_PER_BLOCK = 1 << 10
+#: Rows travel and are indexed once for each block of queries, so these blocks are large.
+QUERIES_PER_BLOCK = 1 << 16
+#: Queries searched together in an index; bounds the memory beside it.
+QUERIES_AT_ONCE = 1 << 10
 PROJECTIONS = 64
 #: Share of the windows a candidate lies in.
 COLLISIONS = 0.7
@@ -127,8 +130,11 @@ def nearest(vectors: DataFrame, queries: Column, k: int, id_column: str = "vec_i
         out = []
         if left.num_rows and right.num_rows:
             (ids, values), (query_ids, query_values) = arrays(left), arrays(right)
-            for q, (found, scores) in zip(query_ids, Block(ids, values).search(query_ids, query_values, k)):
-                out.append((np.full(len(found), q), found, scores))
+            index = Block(ids, values)
+            for start in range(0, len(query_ids), QUERIES_AT_ONCE):
+                part = slice(start, start + QUERIES_AT_ONCE)
+                found, scores = zip(*index.search(query_ids[part], query_values[part], k))
+                out.append((query_ids[part].repeat([len(f) for f in found]), np.concatenate(found), np.concatenate(scores)))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 
