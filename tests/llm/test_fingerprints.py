@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus
+from tidemark.llm import fingerprints
 from tidemark.llm.fingerprints import Fingerprint, fingerprint, likeness
 
 
@@ -36,6 +37,14 @@ def test_likeness_of_long_repetitive_texts():
     assert Fingerprint.parse(str(long)).likeness(long + Fingerprint("one more")) > 0.99
 
 
+def test_segments_change_nothing(monkeypatch):
+    text = "\n".join(corpus.prose(i, 40) for i in range(50)) + "\n\n"
+    whole = str(Fingerprint(text))
+    for size in (1, 97, len(text)):
+        monkeypatch.setattr(fingerprints, "SEGMENT_BYTES", size)
+        assert str(Fingerprint(text)) == whole
+
+
 def test_columns(spark):
     rows = corpus.documents(spark).withColumn("f", fingerprint("text")).withColumn("same", likeness("f", "f"))
     found = rows.collect()

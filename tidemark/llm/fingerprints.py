@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import SEGMENT_BYTES
+
 EQUALITY_LANES = 8
 LIKENESS_LANES = 256
 PIECE_BYTES = 12
@@ -68,13 +70,18 @@ def piece_counts(data: bytes) -> np.ndarray:
 
     Zero bytes after each paragraph keep pieces from crossing into the next one."""
     padded = np.frombuffer(data.replace(BREAK, bytes(PIECE_BYTES)) + bytes(PIECE_BYTES), np.uint8)
-    n = len(padded) - PIECE_BYTES
-    head = np.ndarray(n, "<u8", padded, strides=(1,))
-    tail = np.ndarray(n, "<u4", padded, offset=8, strides=(1,))
-    mixed = (head ^ (tail * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    lanes = (mixed >> np.uint64(55)).astype(np.int64)[padded[:n] != 0]
-    signs = np.bincount(lanes, minlength=2 * LIKENESS_LANES).reshape(-1, 2)
+    signs = np.zeros(2 * LIKENESS_LANES, np.int64)
+    # By segment, since hashing takes many times the memory of the text.
+    for start in range(0, len(padded) - PIECE_BYTES, SEGMENT_BYTES):
+        part = padded[start : start + SEGMENT_BYTES + PIECE_BYTES]
+        n = len(part) - PIECE_BYTES
+        head = np.ndarray(n, "<u8", part, strides=(1,))
+        tail = np.ndarray(n, "<u4", part, offset=8, strides=(1,))
+        mixed = (head ^ (tail * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        lanes = (mixed >> np.uint64(55)).astype(np.int64)[part[:n] != 0]
+        signs += np.bincount(lanes, minlength=len(signs))
+    signs = signs.reshape(-1, 2)
     return (signs[:, 0] - signs[:, 1]).astype(np.uint32)
 
 
