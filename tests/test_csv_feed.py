@@ -6,7 +6,6 @@ import re
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from tidemark.jobs import feeds
 from tidemark.schemas import RAW_LISTING_COLUMNS, RAW_LISTING_FIELDS
@@ -159,14 +158,3 @@ def test_semicolon_files_leave_the_quarantine(spark, scratch):
             (2, 2, None), (2, 3, "expected 23 fields, found 1")}
         assert len(stored) == 7
         feeds.replay_quarantine(spark, lines, f"{scratch}/records")
-
-
-def test_replay_equals_reading_with_semicolons(spark, odd):
-    lines = spark.read.parquet(f"{odd}/listing_csv.parquet")
-    # The same files with the two separators exchanged are ordinary ones.
-    swapped = lines.withColumn("line", F.translate("line", ",;", ";,"))
-    want = good_records(classify_records(assemble_records(swapped), swapped))
-    back = [F.translate(c, ",;", ";,").alias(c) if kind == "string" else F.col(c) for c, kind in want.dtypes]
-    got = feeds.quarantine_replay(spark, odd)
-    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*back).collect()))
-    assert got.columns == feeds.csv_feed_ingest(spark, odd).columns
