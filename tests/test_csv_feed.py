@@ -3,9 +3,11 @@
 import csv
 import io
 import re
+from collections import Counter
 from decimal import Decimal
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tidemark.jobs import feeds
 from tidemark.schemas import RAW_LISTING_COLUMNS, RAW_LISTING_FIELDS
@@ -158,3 +160,14 @@ def test_semicolon_files_leave_the_quarantine(spark, scratch):
             (2, 2, None), (2, 3, "expected 23 fields, found 1")}
         assert len(stored) == 7
         feeds.replay_quarantine(spark, lines, f"{scratch}/records")
+
+
+def test_replay_reads_what_the_ingest_reads_with_other_separators(spark, odd, scratch):
+    # Commas and semicolons are exchanged to make semicolon files of all comma files.
+    lines = spark.read.parquet(f"{odd}/listing_csv.parquet")
+    lines.withColumn("line", F.translate("line", ",;", ";,")).write.parquet(f"{scratch}/listing_csv.parquet")
+    ingested = feeds.csv_feed_ingest(spark, odd)
+    texts = {name: F.translate(name, ",;", ";,") for name, kind in ingested.dtypes if kind == "string"}
+    replayed = feeds.quarantine_replay(spark, scratch, f"{scratch}/records")
+    want = Counter(map(tuple, ingested.withColumns(texts).select(*replayed.columns).collect()))
+    assert len(want) > 1000 and Counter(map(tuple, replayed.collect())) == want
