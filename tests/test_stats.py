@@ -20,6 +20,13 @@ def test_exact_median_matches_pandas(spark, limit):
     assert got == want
 
 
+def test_values_counted_beforehand(spark):
+    rows = [("a", 1.0, 3), ("a", 5.0, 2), ("a", 5.0, 1), ("b", 2.0, 1), ("b", 9.0, 4), ("b", None, 50)]
+    df = spark.createDataFrame(rows, "g string, v double, n long")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", times="n").collect()}
+    assert got == {"a": 3.0, "b": 9.0}
+
+
 def test_exact_median_needs_a_group(spark):
     df = spark.createDataFrame([(1.0,)], "v double")
     with pytest.raises(ValueError):

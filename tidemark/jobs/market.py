@@ -84,18 +84,20 @@ def near_areas(postal: DataFrame, km: float) -> DataFrame:
 
 
 def nearby_sale_prices(spark: SparkSession, root: str, km: float = 30.0) -> DataFrame:
-    """Per postal area the sales in it and within ``km``, and their median price per square metre."""
+    """Per postal area the sales in it and within ``km``, and their median price per square metre.
+
+    Sales are counted per area and price before they are copied to the areas near by."""
     postal = read_table(spark, root, "postal_area")
     properties = conform_types(L.latest_listing_rows(silver_rows(spark, root)))
     sales = match_postal_area(properties, postal).where(
         "transaction_type = 'SELL' and price > 0 and area > 0 and area_id is not null"
     ).select(F.col("area_id").alias("near_id"), (F.col("price").cast("double") / F.col("area").cast("double")).alias("price_per_sqm"))
-    near = near_areas(postal, km)
-    around = near.join(sales, "near_id")
+    sales = sales.groupBy("near_id", "price_per_sqm").agg(F.count(F.lit(1)).alias("sales"))
+    around = near_areas(postal, km).join(sales, "near_id")
     counts = around.groupBy("area_id").agg(
-        F.count(F.when(F.col("area_id") == F.col("near_id"), 1)).alias("own_sales"), F.count(F.lit(1)).alias("nearby_sales")
+        F.sum(F.when(F.col("area_id") == F.col("near_id"), F.col("sales"))).alias("own_sales"), F.sum("sales").alias("nearby_sales")
     )
-    medians = exact_median(around, ["area_id"], "price_per_sqm", "median_price_per_sqm")
+    medians = exact_median(around, ["area_id"], "price_per_sqm", "median_price_per_sqm", times="sales")
     zero = lambda name: F.coalesce(name, F.lit(0)).alias(name)
     return postal.select("area_id").join(counts, "area_id", "left").join(medians, "area_id", "left").select(
         "area_id", zero("own_sales"), zero("nearby_sales"), "median_price_per_sqm"

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from tidemark.operators.ids import dense_ids
 
 
-def _ranked(df: DataFrame, groups: Sequence[str], value: str, **kwargs) -> DataFrame:
+def _ranked(df: DataFrame, groups: Sequence[str], value: str, times: str | None = None, **kwargs) -> DataFrame:
     """Distinct (group, value) with ``__n`` rows, ``__start`` (1-based rank of the
-    value's first row within its group) and ``__total`` (the group's rows)."""
+    value's first row within its group) and ``__total`` (the group's rows).  Each row
+    of ``df`` stands for as many as its column ``times`` says."""
     if not groups:
         raise ValueError("at least one group column is needed; use a constant column for the whole table")
-    counted = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
+    counted = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg((F.sum(times) if times else F.count(F.lit(1))).alias("__n"))
     numbered = dense_ids(counted, [*groups, value], "__pos", weight="__n", **kwargs)
     firsts = numbered.groupBy(*groups).agg(F.min("__pos").alias("__first"), F.sum("__n").alias("__total"))
     joined = numbered.join(firsts, [numbered[g].eqNullSafe(firsts[g]) for g in groups])
@@ -37,11 +38,12 @@ def _value_at(rank: Column, value: str) -> Column:
     return F.max(F.when(inside, F.col(value)))
 
 
-def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "median", **kwargs) -> DataFrame:
+def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "median", times: str | None = None, **kwargs) -> DataFrame:
     """Median of the non-NULL ``value`` per group, as double: the middle value, or
     the mean of the two middle values when the count is even.  Groups without
-    a value are absent; join back with a left join to keep them as NULL."""
-    ranked = _ranked(df, groups, value, **kwargs)
+    a value are absent; join back with a left join to keep them as NULL.  ``times``
+    names a column with how often each row counts, for values counted beforehand."""
+    ranked = _ranked(df, groups, value, times, **kwargs)
     lo = _value_at(F.floor((F.col("__total") + 1) / 2), value)
     hi = _value_at(F.floor(F.col("__total") / 2) + 1, value)
     return ranked.groupBy(*groups).agg(((lo.cast("double") + hi.cast("double")) / 2).alias(out))
