@@ -171,3 +171,18 @@ def test_replay_reads_what_the_ingest_reads_with_other_separators(spark, odd, sc
     replayed = feeds.quarantine_replay(spark, scratch, f"{scratch}/records")
     want = Counter(map(tuple, ingested.withColumns(texts).select(*replayed.columns).collect()))
     assert len(want) > 1000 and Counter(map(tuple, replayed.collect())) == want
+
+
+def test_replay_moves_no_records_to_find_those_of_a_file(spark, scratch):
+    # A made-up file with semicolons.
+    table = [(1, 1, HEADER.replace(",", ";")), (1, 2, "5" + ";" * 22)]
+    spark.createDataFrame(table, "file_id bigint, line_no bigint, line string").write.parquet(f"{scratch}/listing_csv.parquet")
+    # Joins are shuffled here as they are for large tables, which would gather each file's records in one task.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        replayed = feeds.quarantine_replay(spark, scratch, f"{scratch}/records")
+        assert "SortMergeJoin" not in replayed._jdf.queryExecution().executedPlan().toString()
+        assert [r.listing_id for r in replayed.collect()] == [5]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -14,7 +14,8 @@ from tidemark.schemas import LISTING_TABLE_COLUMNS, LISTING_TABLE_DDL
 from tidemark.session import work_folder
 from tidemark.sinks.parquet import write_partitioned
 from tidemark.sources.csv_feed import (
-    assemble_records, classify_records, clean_lines, good_records, has_header, quarantined_records, records_per_file,
+    assemble_records, classify_records, clean_lines, good_records, has_header, quarantined_records, records_of_files,
+    records_per_file,
 )
 from tidemark.sources.scan import scan
 from tidemark.sources.tables import read_table
@@ -103,8 +104,8 @@ def replay_quarantine(spark: SparkSession, lines: DataFrame, records_uri: str, s
     headers = clean_lines(lines.where(F.col("line_no") == 1))
     files = headers.where(has_header(F.col("line"), separator)).select("file_id").distinct()
     records = read_classified(spark, records_uri)
-    held = records.where("reason is not null").join(files, "file_id", "left_semi").select("file_id").distinct()
-    touched = records.join(held, "file_id", "left_semi")
+    held = records_of_files(records.where("reason is not null"), files).select("file_id").distinct()
+    touched = records_of_files(records, held)
     again = classify_records(quarantined_records(touched), lines, separator)
     rewritten = touched.where("reason is null").unionByName(again)
     # Stored first, since the write replaces the files that are read here.
@@ -128,7 +129,7 @@ def quarantine_replay(spark: SparkSession, root: str, records_uri: str | None =
     target = records_uri or work_folder(spark, "classified_records")
     write_partitioned(classify_records(assemble_records(lines), lines), target, ["file_id"], rebalance=True)
     files = replay_quarantine(spark, lines, target)
-    return good_records(read_classified(spark, target).join(files, "file_id", "left_semi"))
+    return good_records(records_of_files(read_classified(spark, target), files))
 
 
 def price_conflicts(rows: DataFrame) -> DataFrame:

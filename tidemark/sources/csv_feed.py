@@ -105,7 +105,8 @@ def classify_records(records: DataFrame, lines: DataFrame, separator: str = ",")
     first line is not the 23 names joined by ``separator``, all the file's records are bad.
     """
     headers = clean_lines(lines.where(F.col("line_no") == 1)).select("file_id", has_header(F.col("line"), separator).alias("__header_ok"))
-    data = records.where(F.col("record_no") > 1).join(headers, "file_id", "left")
+    # Headers are one short row per file; a shuffled join would gather a file's records in one task.
+    data = records.where(F.col("record_no") > 1).join(F.broadcast(headers), "file_id", "left")
     outside = F.regexp_replace(F.col("text"), QUOTED, "")
     fields = F.length(outside) - F.length(F.translate(outside, separator, "")) + 1
     text_schema = ", ".join(f"`{c}` string" for c in RAW_LISTING_COLUMNS)
@@ -124,6 +125,11 @@ def classify_records(records: DataFrame, lines: DataFrame, separator: str = ",")
     return parsed.select("file_id", "line_no", "text", reason.alias("reason"), *typed)
 
 
+def records_of_files(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The records of the files whose ids are in ``files``, without moving any record."""
+    return records.join(F.broadcast(files), "file_id", "left_semi")
+
+
 def good_records(classified: DataFrame) -> DataFrame:
     """Good records as typed raw rows with their file_id."""
     return classified.where(F.col("reason").isNull()).select(*RAW_LISTING_COLUMNS, "file_id")
