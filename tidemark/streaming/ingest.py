@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidemark.plans.listing import to_silver
 from tidemark.schemas import EVENT_SCHEMA, LISTING_TABLE_COLUMNS, LISTING_TABLE_DDL, SILVER_COLUMNS, SILVER_DDL
@@ -24,22 +25,21 @@ def _trigger(writer, once: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
-def listing_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """New listing files under ``landing`` (one folder per delivery), oldest first."""
-    return (
-        spark.readStream.schema(LISTING_TABLE_DDL)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{landing.rstrip('/')}/*")
-    )
+def file_stream(spark: SparkSession, landing: str, schema: str | StructType, batch_bytes: int = 1 << 30) -> DataFrame:
+    """New files under ``landing`` (one folder per delivery), oldest first.
+
+    A micro-batch takes files up to ``batch_bytes`` together, and at least one, so that
+    they are read in parallel and the number of batches follows the size, not the files."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(f"{landing.rstrip('/')}/*")
 
 
 def start_silver_ingest(spark: SparkSession, landing: str, feed_files: DataFrame, target: str, checkpoint: str,
-                        once: bool = True, interval: str | None = None) -> StreamingQuery:
+                        once: bool = True, interval: str | None = None, batch_bytes: int = 1 << 30) -> StreamingQuery:
     """Silver rows of arriving listing files, stamped with their file's feed date and
     appended to a Parquet table partitioned by eventdate.  The file sink's
     commit log makes each batch visible exactly once."""
     feeds = feed_files.select("file_id", F.date_format("feed_date", "yyyy-MM-dd").alias("eventdate"))
-    rows = to_silver(listing_stream(spark, landing), None).join(feeds, "file_id").select(*SILVER_COLUMNS)
+    rows = to_silver(file_stream(spark, landing, LISTING_TABLE_DDL, batch_bytes), None).join(feeds, "file_id").select(*SILVER_COLUMNS)
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("eventdate")
     return _trigger(writer, once, interval).start(target)
 
@@ -57,7 +57,7 @@ def start_null_counts(spark: SparkSession, landing: str, target: str, checkpoint
     ``target/batch=<id>``; a batch replayed after a restart rewrites only its
     own folder with the same counts, so readers, which take the newest
     complete folder, never see a half-written result."""
-    stream = listing_stream(spark, landing)
+    stream = file_stream(spark, landing, LISTING_TABLE_DDL)
     counts = stream.agg(
         F.count(F.lit(1)).alias("element_count"),
         *[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in LISTING_TABLE_COLUMNS],
@@ -110,7 +110,7 @@ def start_quality_alerts(spark: SparkSession, landing: str, target: str, checkpo
 
     De-duplication keeps the keys seen so far in the checkpointed state, so an
     event arriving again, however late, is dropped, also across restarts."""
-    events = spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{landing.rstrip('/')}/*")
+    events = file_stream(spark, landing, EVENT_SCHEMA)
     alerts = events.where(~F.col("success")).dropDuplicates(ALERT_KEY).select(
         "run_id", "checked_at", "dataset", "expectation_type", "column_name", "unexpected_count", "unexpected_percent"
     )
